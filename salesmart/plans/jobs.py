@@ -433,3 +433,80 @@ def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
         "WHERE f.status = :status AND d.full_date >= :since GROUP BY d.full_date",
         {"status": "Completed", "since": dt.date(2025, 1, 1)},
     )
+
+
+# -- feeds out and in -----------------------------------------------------------------
+
+def export_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log (without load times) written as feed CSV and read back."""
+    from salesmart.session import scratch_path
+    from salesmart.sources import files
+
+    path = scratch_path(spark, "sales-csv")
+    files.write_sales_csv(_sales(spark, folder).drop("created_at"), path)
+    return files.read_sales_csv(spark, path)
+
+
+def export_customers_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer feed (without load times) written as JSON records and read back."""
+    from salesmart.session import scratch_path
+    from salesmart.sources import files
+
+    path = scratch_path(spark, "customers-json")
+    files.write_customers_json(read_input(spark, folder, "customer_feed").drop("created_at"), path)
+    return files.read_customers_json(spark, path)
+
+
+# The marts are published to an embedded (in-process) Derby database.
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+MART_TABLES = {
+    "analytics.daily_sales_summary": "DAILY_SALES_SUMMARY",
+    "analytics.product_performance": "PRODUCT_PERFORMANCE",
+    "analytics.customer_metrics": "CUSTOMER_METRICS",
+}
+
+
+def export_marts_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the three marts over JDBC and read the customer mart back in parallel range scans."""
+    import uuid
+
+    from salesmart.sources import jdbc
+
+    wh = sales_warehouse(spark, folder)
+    url = f"jdbc:derby:memory:salesmart_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": DERBY_DRIVER}
+    for table, target in MART_TABLES.items():
+        jdbc.write_jdbc(wh.read(table), url, target, "overwrite", props)
+    metrics = wh.read("analytics.customer_metrics")
+    lo, hi = jdbc.numeric_bounds(metrics, "total_purchases")
+    back = jdbc.read_jdbc(spark, url, MART_TABLES["analytics.customer_metrics"], props,
+                          partitioning=("total_purchases", lo, hi + 1, 4))
+    return clean.conform_schema(back, schemas.CUSTOMER_METRICS)
+
+
+# -- generators -----------------------------------------------------------------------
+
+GENERATOR_SEED = 42
+
+
+def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily-profile feed as large as the raw log, dated in the day before the run."""
+    from salesmart.sources import generate
+
+    n = _sales(spark, folder).count()
+    return generate.generate_sales(spark, n, GENERATOR_SEED, NOW - dt.timedelta(days=1), NOW, "daily")
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """A customer feed as large as the received one."""
+    from salesmart.sources import generate
+
+    n = read_input(spark, folder, "customer_feed").count()
+    return generate.generate_customers(spark, n, GENERATOR_SEED, AS_OF)
+
+
+def generate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue row for every product id sold."""
+    from salesmart.sources import generate
+
+    return generate.generate_products(_sales(spark, folder).select("product_id"), GENERATOR_SEED)
