@@ -20,7 +20,9 @@ from salesmart.functions.money import half_up_mean, half_up_percent
 from salesmart.operators.clean import as_date, date_literal
 from salesmart.operators.star import star_join
 
-N = F.count(F.lit(1))
+def _n() -> Column:
+    """count(*)."""
+    return F.count(F.lit(1))
 
 
 def _rev(c: str = "total_amount") -> Column:
@@ -64,7 +66,7 @@ def sales_overview(fact: DataFrame, as_of: dt.date | str, days: int = 30) -> Dat
         F.count("transaction_id").alias("total_transactions"),
         F.countDistinct("customer_key").alias("total_customers"),
         _rev().alias("total_revenue"),
-        half_up_mean(F.sum("total_amount"), N).alias("avg_transaction_value"),
+        half_up_mean(F.sum("total_amount"), _n()).alias("avg_transaction_value"),
         _qty().alias("total_items_sold"),
     )
 
@@ -77,7 +79,7 @@ def daily_sales(fact: DataFrame, dates: DataFrame, as_of: dt.date | str, days: i
     j = star_join(f, dates=d)
     return (
         j.groupBy("full_date")
-        .agg(N.alias("transactions"), _rev().alias("revenue"), half_up_mean(F.sum("total_amount"), N).alias("avg_value"))
+        .agg(_n().alias("transactions"), _rev().alias("revenue"), half_up_mean(F.sum("total_amount"), _n()).alias("avg_value"))
         .orderBy(F.col("full_date").asc())
     )
 
@@ -89,7 +91,7 @@ def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
     meets the product join.
     """
     per_key = fact.groupBy("product_key").agg(
-        N.alias("n"), F.sum("quantity").alias("q"), F.sum("total_amount").alias("r")
+        _n().alias("n"), F.sum("quantity").alias("q"), F.sum("total_amount").alias("r")
     )
     j = per_key.join(products.select("product_key", "product_name", "category"), "product_key", "inner")
     g = j.groupBy("product_name", "category").agg(
@@ -102,7 +104,7 @@ def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
 
 def sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     per_key = fact.groupBy("product_key").agg(
-        N.alias("n"), F.sum("quantity").alias("q"), F.sum("total_amount").alias("r")
+        _n().alias("n"), F.sum("quantity").alias("q"), F.sum("total_amount").alias("r")
     )
     j = per_key.join(products.select("product_key", "category"), "product_key", "inner")
     g = j.groupBy("category").agg(
@@ -119,7 +121,7 @@ def sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_customers(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """Biggest spenders, grouped by customer name, city and state (not id)."""
-    per_key = fact.groupBy("customer_key").agg(N.alias("n"), F.sum("total_amount").alias("r"))
+    per_key = fact.groupBy("customer_key").agg(_n().alias("n"), F.sum("total_amount").alias("r"))
     j = per_key.join(customers.select("customer_key", "customer_name", "city", "state"), "customer_key", "inner")
     g = j.groupBy("customer_name", "city", "state").agg(
         F.sum("n").cast("bigint").alias("purchase_count"),
@@ -132,7 +134,7 @@ def top_customers(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFra
 
 def payment_method_share(fact: DataFrame) -> DataFrame:
     """Per stored payment method, with its share of all fact rows (dated or not)."""
-    g = fact.groupBy("payment_method").agg(N.alias("transaction_count"), _rev().alias("total_revenue"))
+    g = fact.groupBy("payment_method").agg(_n().alias("transaction_count"), _rev().alias("total_revenue"))
     g = g.withColumn("avg_transaction", half_up_mean(F.col("total_revenue"), F.col("transaction_count")))
     g = percent_of_total(g, "transaction_count")
     return g.select("payment_method", "transaction_count", "total_revenue", "avg_transaction", "percentage").orderBy(
@@ -142,7 +144,7 @@ def payment_method_share(fact: DataFrame) -> DataFrame:
 
 def weekend_vs_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
     j = star_join(fact, dates=dates.select("date_key", "is_weekend"))
-    g = j.groupBy("is_weekend").agg(N.alias("transactions"), _rev().alias("revenue"))
+    g = j.groupBy("is_weekend").agg(_n().alias("transactions"), _rev().alias("revenue"))
     return g.select(
         F.when(F.col("is_weekend"), F.lit("Weekend")).otherwise(F.lit("Weekday")).alias("period_type"),
         "transactions", "revenue",
@@ -154,7 +156,7 @@ def monthly_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
     j = star_join(fact, dates=dates.select("date_key", "year", "month", "month_name"))
     return (
         j.groupBy("year", "month", "month_name")
-        .agg(N.alias("transactions"), _rev().alias("revenue"), F.countDistinct("customer_key").alias("unique_customers"))
+        .agg(_n().alias("transactions"), _rev().alias("revenue"), F.countDistinct("customer_key").alias("unique_customers"))
         .orderBy("year", "month")
     )
 
@@ -162,7 +164,7 @@ def monthly_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
 def customer_cohorts(metrics: DataFrame) -> DataFrame:
     """Customers by month of first purchase, with exact means rounded half-up."""
     g = metrics.groupBy(F.trunc("first_purchase_date", "month").alias("cohort_month")).agg(
-        N.alias("customers"),
+        _n().alias("customers"),
         F.sum("total_spent").alias("s"),
         F.sum(F.col("total_purchases").cast("decimal(20,0)")).alias("p"),
         F.sum(F.col("customer_lifetime_days").cast("decimal(20,0)")).alias("d"),
@@ -182,7 +184,7 @@ def category_by_month(fact: DataFrame, dates: DataFrame, products: DataFrame) ->
     j = star_join(fact, dates=dates.select("date_key", "year", "month", "month_name"),
                   products=products.select("product_key", "category"))
     g = j.groupBy("year", "month", "month_name", "category").agg(
-        N.alias("sales_count"), _rev().alias("revenue"), _qty().alias("units_sold")
+        _n().alias("sales_count"), _rev().alias("revenue"), _qty().alias("units_sold")
     )
     return g.orderBy(
         "year", "month", F.col("revenue").desc_nulls_first(), F.col("category").asc_nulls_last()
@@ -190,7 +192,7 @@ def category_by_month(fact: DataFrame, dates: DataFrame, products: DataFrame) ->
 
 
 def status_share(fact: DataFrame) -> DataFrame:
-    g = fact.groupBy("status").agg(N.alias("count"), _rev().alias("total_value"))
+    g = fact.groupBy("status").agg(_n().alias("count"), _rev().alias("total_value"))
     g = percent_of_total(g, "count")
     return g.orderBy(F.col("count").desc_nulls_first(), F.col("status").asc_nulls_last())
 
@@ -201,7 +203,7 @@ def sales_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
     Facts are aggregated per customer first; a customer belongs to exactly one
     state, so counting the customer rows of a state counts distinct buyers.
     """
-    per_key = fact.groupBy("customer_key").agg(N.alias("n"), F.sum("total_amount").alias("r"))
+    per_key = fact.groupBy("customer_key").agg(_n().alias("n"), F.sum("total_amount").alias("r"))
     j = per_key.join(customers.select("customer_key", "state"), "customer_key", "inner")
     g = j.groupBy("state").agg(
         F.count(F.lit(1)).alias("total_customers"),
@@ -217,7 +219,7 @@ def sales_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def monthly_category(star: DataFrame) -> DataFrame:
     g = star.groupBy("year", "month", "month_name", "category").agg(
-        N.alias("transaction_count"), _rev().alias("total_revenue"), _qty().alias("total_quantity"),
+        _n().alias("transaction_count"), _rev().alias("total_revenue"), _qty().alias("total_quantity"),
     )
     return g.withColumn(
         "avg_transaction_value", half_up_mean(F.col("total_revenue"), F.col("transaction_count"))
@@ -226,14 +228,14 @@ def monthly_category(star: DataFrame) -> DataFrame:
 
 def product_ranking(star: DataFrame) -> DataFrame:
     g = star.groupBy("product_id", "product_name", "category").agg(
-        N.alias("sales_count"), _qty().alias("total_quantity_sold"), _rev().alias("total_revenue"),
+        _n().alias("sales_count"), _qty().alias("total_quantity_sold"), _rev().alias("total_revenue"),
     )
     return g.orderBy(F.col("total_revenue").desc_nulls_first(), F.col("product_id").asc_nulls_last())
 
 
 def customer_spending(star: DataFrame) -> DataFrame:
     g = star.groupBy("customer_id", "customer_name", "city", "state").agg(
-        N.alias("purchase_count"),
+        _n().alias("purchase_count"),
         _rev().alias("total_spent"),
         F.min("full_date").alias("first_purchase"),
         F.max("full_date").alias("last_purchase"),
@@ -246,14 +248,14 @@ def customer_spending(star: DataFrame) -> DataFrame:
 
 
 def payment_analysis(star: DataFrame) -> DataFrame:
-    g = star.groupBy("payment_method").agg(N.alias("transaction_count"), _rev().alias("total_revenue"))
+    g = star.groupBy("payment_method").agg(_n().alias("transaction_count"), _rev().alias("total_revenue"))
     return g.withColumn(
         "avg_transaction_value", half_up_mean(F.col("total_revenue"), F.col("transaction_count"))
     ).orderBy(F.col("transaction_count").desc_nulls_first(), F.col("payment_method").asc_nulls_last())
 
 
 def weekend_analysis(star: DataFrame) -> DataFrame:
-    g = star.groupBy("is_weekend").agg(N.alias("transaction_count"), _rev().alias("total_revenue"))
+    g = star.groupBy("is_weekend").agg(_n().alias("transaction_count"), _rev().alias("total_revenue"))
     return g.withColumn(
         "avg_transaction_value", half_up_mean(F.col("total_revenue"), F.col("transaction_count"))
     )

@@ -7,6 +7,8 @@ and stored counts are ``BIGINT``; money is ``DECIMAL(10,2)`` per row and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
@@ -15,12 +17,26 @@ REPORT_SUM = T.DecimalType(20, 2)
 TS = T.TimestampNTZType()
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+STR = T.StringType()
+INT = T.IntegerType()
+LONG = T.LongType()
+DATE = T.DateType()
+BOOL = T.BooleanType()
+
+
+def schema_of(columns: str) -> T.StructType:
+    """A schema from ``"name TYPE, ..."`` using the handful of types the warehouse declares."""
+    types = {"STRING": STR, "INT": INT, "BIGINT": LONG, "DATE": DATE, "BOOLEAN": BOOL, "TIMESTAMP_NTZ": TS,
+             "DECIMAL(10,2)": MONEY, "DECIMAL(15,2)": MONEY_SUM, "DECIMAL(20,2)": REPORT_SUM}
+    fields = []
+    for item in re.split(r",\s*(?![^()]*\))", columns):
+        name, type_name = item.strip().split(" ", 1)
+        fields.append(T.StructField(name, types[type_name.strip()]))
+    return T.StructType(fields)
 
 
 # Columns of a landed sales CSV file, in file order (total_amount is last).
-SALES_FEED = _schema(
+SALES_FEED = schema_of(
     "transaction_id STRING, transaction_date TIMESTAMP_NTZ, customer_id STRING, "
     "product_id STRING, product_name STRING, category STRING, quantity INT, "
     "unit_price DECIMAL(10,2), payment_method STRING, status STRING, "
@@ -28,74 +44,74 @@ SALES_FEED = _schema(
 )
 
 # Objects inside a landed customer JSON array.
-CUSTOMER_FEED = _schema(
+CUSTOMER_FEED = schema_of(
     "customer_id STRING, customer_name STRING, email STRING, phone STRING, "
     "city STRING, state STRING, country STRING, registration_date DATE"
 )
 
-RAW_SALES = _schema(
+RAW_SALES = schema_of(
     "transaction_id STRING, transaction_date TIMESTAMP_NTZ, customer_id STRING, "
     "product_id STRING, product_name STRING, category STRING, quantity INT, "
     "unit_price DECIMAL(10,2), total_amount DECIMAL(10,2), payment_method STRING, "
     "status STRING, created_at TIMESTAMP_NTZ"
 )
 
-RAW_CUSTOMERS = _schema(
+RAW_CUSTOMERS = schema_of(
     "customer_id STRING, customer_name STRING, email STRING, phone STRING, "
     "city STRING, state STRING, country STRING, registration_date DATE, "
     "created_at TIMESTAMP_NTZ"
 )
 
-STAGING_SALES = _schema(
+STAGING_SALES = schema_of(
     "transaction_id STRING, transaction_date TIMESTAMP_NTZ, customer_id STRING, "
     "product_id STRING, product_name STRING, category STRING, quantity INT, "
     "unit_price DECIMAL(10,2), total_amount DECIMAL(10,2), payment_method STRING, "
     "status STRING, processed_at TIMESTAMP_NTZ"
 )
 
-DIM_CUSTOMERS = _schema(
+DIM_CUSTOMERS = schema_of(
     "customer_key BIGINT, customer_id STRING, customer_name STRING, email STRING, "
     "phone STRING, city STRING, state STRING, country STRING, "
     "registration_date DATE, is_active BOOLEAN, created_at TIMESTAMP_NTZ, "
     "updated_at TIMESTAMP_NTZ"
 )
 
-DIM_PRODUCTS = _schema(
+DIM_PRODUCTS = schema_of(
     "product_key BIGINT, product_id STRING, product_name STRING, category STRING, "
     "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 )
 
-DIM_DATE = _schema(
+DIM_DATE = schema_of(
     "date_key INT, full_date DATE, year INT, quarter INT, month INT, "
     "month_name STRING, week INT, day_of_month INT, day_of_week INT, "
     "day_name STRING, is_weekend BOOLEAN"
 )
 
-FACT_SALES = _schema(
+FACT_SALES = schema_of(
     "sale_key BIGINT, transaction_id STRING, date_key INT, customer_key BIGINT, "
     "product_key BIGINT, quantity INT, unit_price DECIMAL(10,2), "
     "total_amount DECIMAL(10,2), payment_method STRING, status STRING, "
     "created_at TIMESTAMP_NTZ"
 )
 
-DAILY_SALES_SUMMARY = _schema(
+DAILY_SALES_SUMMARY = schema_of(
     "summary_date DATE, total_transactions BIGINT, total_revenue DECIMAL(15,2), "
     "total_quantity BIGINT, avg_transaction_value DECIMAL(10,2), "
     "unique_customers BIGINT, created_at TIMESTAMP_NTZ"
 )
 
-PRODUCT_PERFORMANCE = _schema(
+PRODUCT_PERFORMANCE = schema_of(
     "product_id STRING, summary_date DATE, category STRING, total_quantity BIGINT, "
     "total_revenue DECIMAL(15,2), transaction_count BIGINT"
 )
 
-CUSTOMER_METRICS = _schema(
+CUSTOMER_METRICS = schema_of(
     "customer_id STRING, total_purchases BIGINT, total_spent DECIMAL(15,2), "
     "avg_order_value DECIMAL(10,2), first_purchase_date DATE, "
     "last_purchase_date DATE, customer_lifetime_days INT, updated_at TIMESTAMP_NTZ"
 )
 
-PRODUCT_OFFERS = _schema(
+PRODUCT_OFFERS = schema_of(
     "product_id STRING, name STRING, category STRING, price DECIMAL(10,2), "
     "stock INT, supplier STRING, batch_num BIGINT"
 )

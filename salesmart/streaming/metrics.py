@@ -25,7 +25,7 @@ from salesmart.operators.dashboard import COMPLETED
 from salesmart.streaming.state import batch_done, mark_batch, read_or_empty
 
 _ID_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
-_TOTALS_SCHEMA = T.StructType.fromDDL("batch_id BIGINT, n BIGINT, completed_revenue DECIMAL(20,2)")
+_TOTALS_SCHEMA = schemas.schema_of("batch_id BIGINT, n BIGINT, completed_revenue DECIMAL(20,2)")
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> None:
@@ -85,10 +85,10 @@ def current_raw_kpis(spark: SparkSession, state: str) -> DataFrame:
 
 VERSION_COLUMNS = [c for c in schemas.column_names(schemas.RAW_SALES)]
 _LATEST_SCHEMA = T.StructType(list(schemas.RAW_SALES.fields) + [T.StructField("bucket", T.IntegerType())])
-_DAY_TOTALS = T.StructType.fromDDL(
+_DAY_TOTALS = schemas.schema_of(
     "summary_date DATE, total_transactions BIGINT, total_revenue DECIMAL(20,2), total_quantity BIGINT"
 )
-_DAY_CUSTOMERS = T.StructType.fromDDL("customer_id STRING, n BIGINT, summary_date DATE")
+_DAY_CUSTOMERS = schemas.schema_of("customer_id STRING, n BIGINT, summary_date DATE")
 
 
 def _bucket(c: Column, buckets: int) -> Column:
