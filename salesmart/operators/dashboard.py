@@ -31,11 +31,14 @@ def raw_kpis(raw: DataFrame) -> DataFrame:
     )
 
 
-def raw_kpis_approx(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
+def raw_kpis_approx(raw: DataFrame, rsd: float = 0.008) -> DataFrame:
     """``raw_kpis`` with HyperLogLog++ distinct counts (one pass, no distinct shuffle).
 
-    With ``rsd=0.005`` the standard error is 0.5%, so the 2% bound holds at
-    four standard errors; small sets are counted exactly by the sketch.
+    Each task keeps a fixed-size sketch instead of a set of ids, so the
+    distinct counts need no shuffle of ids.  ``rsd=0.008`` gives 2**15
+    registers: a relative standard error of about 0.6%, so a 2% error bound
+    holds at over three standard errors, while the sketch stays small enough
+    to merge quickly.
     """
     return raw.agg(
         F.count(F.lit(1)).alias("total_transactions"),

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A calendar holds one row per day; beyond this many rows it is not broadcast.
-CALENDAR_BROADCAST_ROWS = 1_000_000
-
-
 def calendar_side(dates: DataFrame) -> DataFrame:
-    """The calendar, marked for broadcast once its row count is checked."""
-    n = dates.count()
-    return F.broadcast(dates) if n <= CALENDAR_BROADCAST_ROWS else dates
+    """The calendar as a join side.
+
+    A calendar holds one row per day -- a few kilobytes per year once stored --
+    so the planner broadcasts it on its size statistics
+    (``spark.sql.autoBroadcastJoinThreshold``); no hint is needed, and a fact
+    table never falls under that threshold.
+    """
+    return dates
 
 
 def star_join(
@@ -24,9 +25,10 @@ def star_join(
     """Inner-join the fact to the dimensions given, each on its key.
 
     Only the dimensions passed are joined, so a report that needs no customer
-    attribute does not pay for the customer join.  The calendar is broadcast
-    after a size check; product and customer joins are left to the planner
-    (AQE picks broadcast or sort-merge and splits skewed keys).
+    attribute does not pay for the customer join.  Join strategies are left
+    to the planner: the calendar is broadcast on its stored size, and product
+    and customer joins become broadcast or sort-merge joins by size, with AQE
+    splitting skewed keys.
     """
     out = fact
     if dates is not None:

@@ -24,7 +24,8 @@ from salesmart.plans.warehouse import Warehouse
 def append_raw_sales(wh: Warehouse, batch: DataFrame, now: dt.datetime | str) -> None:
     """Append a sales batch to the raw log by column name, stamping absent load times."""
     rows = conform_schema(batch, schemas.RAW_SALES, {"created_at": ts_literal(as_datetime(now))})
-    wh.append("raw.sales_transactions", rows)
+    # Sorted by sale time within each file, so the staging lookback skips row groups.
+    wh.append("raw.sales_transactions", rows.sortWithinPartitions("transaction_date"))
 
 
 def append_raw_customers(wh: Warehouse, batch: DataFrame, now: dt.datetime | str) -> None:
@@ -56,7 +57,10 @@ def load_facts(wh: Warehouse, staging: DataFrame, now) -> None:
         wh.read("processed.fact_sales"),
         now,
     )
-    wh.append("processed.fact_sales", new)
+    # Each appended file covers one contiguous range of sale dates, so the date cut-offs of
+    # marts and reports skip whole files and row groups by their statistics.
+    n = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    wh.append("processed.fact_sales", new.repartitionByRange(n, "date_key").sortWithinPartitions("date_key"))
 
 
 def refresh_marts(wh: Warehouse, as_of, now, days: int | None = 1) -> None:

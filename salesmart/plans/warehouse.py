@@ -29,6 +29,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Tables known to exist; a table never disappears once written.
+        self._present: set[str] = set()
 
     # -- naming -------------------------------------------------------------
     @staticmethod
@@ -41,11 +43,17 @@ class Warehouse:
 
     # -- reading ------------------------------------------------------------
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table))
+        if table in self._present:
             return True
+        try:
+            reader = self.spark.read
+            if table in schemas.WAREHOUSE_TABLES:
+                reader = reader.schema(self.schema_of(table))
+            reader.parquet(self.path(table))
         except AnalysisException:
             return False
+        self._present.add(table)
+        return True
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema; an absent table reads as empty."""
@@ -68,6 +76,7 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         self._conform(table, df).write.mode("append").parquet(self.path(table))
+        self._present.add(table)
 
     def replace(self, table: str, df: DataFrame, reads_itself: bool = False) -> None:
         """Overwrite the table; ``reads_itself`` cuts the lineage first."""
@@ -76,12 +85,14 @@ class Warehouse:
             checkpoint_dir(self.spark)
             out = out.checkpoint(eager=True)
         out.write.mode("overwrite").parquet(self.path(table))
+        self._present.add(table)
 
     def create_if_absent(self, table: str) -> bool:
         """Create an empty table with its declared schema; True if it was created."""
         if self.exists(table):
             return False
         self.spark.createDataFrame([], self.schema_of(table)).write.mode("ignore").parquet(self.path(table))
+        self._present.add(table)
         return True
 
     def init(self) -> list[str]:

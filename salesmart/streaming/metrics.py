@@ -123,9 +123,10 @@ def update_daily_summary(
         cand = filter_valid_sales(batch.filter(F.col("transaction_id").isNotNull()))
         cand = cand.select(*VERSION_COLUMNS, _bucket(F.col("transaction_id"), buckets).alias("bucket"),
                            F.lit(1).alias("_src"))
-        cand = cand.checkpoint(eager=True)
+        cand = cand.persist()
         touched = [r["bucket"] for r in cand.select("bucket").distinct().collect()]
         if not touched:
+            cand.unpersist()
             mark_batch(spark, f"{state}/_done", batch_id)
             return
         old_all = read_or_empty(spark, latest_path, _LATEST_SCHEMA).filter(F.col("bucket").isin(touched))
@@ -139,7 +140,8 @@ def update_daily_summary(
         retract = old.join(changed_ids, "transaction_id", "left_semi")
         add = winners.filter("_src = 1")
         delta = _contribution(retract, -1).unionByName(_contribution(add, 1))
-        delta = delta.checkpoint(eager=True)
+        # Read twice below, before the state it derives from is rewritten.
+        delta = delta.persist()
 
         # Per-day totals: a handful of rows per year, rewritten whole.
         day_delta = delta.groupBy("summary_date").agg(
@@ -165,6 +167,8 @@ def update_daily_summary(
         totals.write.mode("overwrite").parquet(totals_path)
         (winners.select(*VERSION_COLUMNS, "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(latest_path))
+        delta.unpersist()
+        cand.unpersist()
         mark_batch(spark, f"{state}/_done", batch_id)
 
     _run(stream, fold, checkpoint)
