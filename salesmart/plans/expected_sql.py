@@ -469,3 +469,212 @@ BY_JOB: dict[str, str] = {
     "weekend_analysis": WEEKEND_ANALYSIS,
     "table_preview": TABLE_PREVIEW,
 }
+
+
+# -- two-load statements --------------------------------------------------------------
+#
+# The incremental scenario: load 1 takes the rows received before 2025-01-01
+# (as_of 2025-01-01, now midnight), load 2 everything (as_of 2025-12-31, now noon).
+
+NOW1 = "TIMESTAMP '2025-01-01 00:00:00'"
+AS_OF1 = "DATE '2025-01-01'"
+
+
+def staging_cte(name: str, source: str, now: str) -> str:
+    return f"""
+{name}_valid AS (
+  SELECT * FROM {source}
+  WHERE transaction_id IS NOT NULL AND status <> 'Cancelled' AND quantity > 0 AND total_amount > 0
+),
+{name} AS (
+  SELECT transaction_id, transaction_date, customer_id, product_id,
+         {title(strip('product_name'))} AS product_name, {strip('category')} AS category,
+         quantity, unit_price, total_amount, payment_method, status, {now} AS processed_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+                   ORDER BY {_newest_first(SALES_COLS, 'transaction_id')}) AS rn
+        FROM {name}_valid) WHERE rn = 1
+)"""
+
+
+def new_products_cte(name: str, staging: str, known: str, now: str) -> str:
+    base = f"(SELECT coalesce(max(product_key), 0) FROM {known})" if known else "0"
+    anti = f"AND product_id NOT IN (SELECT product_id FROM {known})" if known else ""
+    return f"""
+{name} AS (
+  SELECT CAST({base} + row_number() OVER (ORDER BY product_id) AS BIGINT) AS product_key, product_id,
+         product_name, category, {now} AS created_at, {now} AS updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+                   ORDER BY transaction_date ASC NULLS LAST, transaction_id ASC NULLS LAST) AS rn
+        FROM {staging} WHERE product_id IS NOT NULL {anti}) WHERE rn = 1
+)"""
+
+
+def new_customers_cte(name: str, staging: str, known: str, as_of: str, now: str) -> str:
+    base = f"(SELECT coalesce(max(customer_key), 0) FROM {known})" if known else "0"
+    anti = f"AND customer_id NOT IN (SELECT customer_id FROM {known})" if known else ""
+    return f"""
+{name} AS (
+  SELECT CAST({base} + row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key, customer_id,
+         'Customer ' || customer_id AS customer_name, customer_id || '@email.com' AS email,
+         CAST(NULL AS VARCHAR) AS phone, 'Sample City' AS city, 'Sample State' AS state, 'Brazil' AS country,
+         CAST({as_of} - CAST(CAST(('0x' || substr(md5(customer_id), 1, 8)) AS BIGINT) % 366 AS INTEGER) AS DATE)
+           AS registration_date,
+         true AS is_active, {now} AS created_at, {now} AS updated_at
+  FROM (SELECT DISTINCT customer_id FROM {staging} WHERE customer_id IS NOT NULL {anti})
+)"""
+
+
+def new_facts_cte(name: str, staging: str, customers: str, products: str, known: str, now: str) -> str:
+    base = f"(SELECT coalesce(max(sale_key), 0) FROM {known})" if known else "0"
+    anti = f"WHERE s.transaction_id NOT IN (SELECT transaction_id FROM {known})" if known else ""
+    return f"""
+{name} AS (
+  SELECT CAST({base} + row_number() OVER (ORDER BY s.transaction_id) AS BIGINT) AS sale_key, s.transaction_id,
+         CAST(strftime(s.transaction_date, '%Y%m%d') AS INTEGER) AS date_key,
+         c.customer_key, c.customer_id, p.product_key, p.product_id,
+         s.quantity, s.unit_price, s.total_amount, s.payment_method, s.status, {now} AS created_at
+  FROM {staging} s JOIN {customers} c ON s.customer_id = c.customer_id
+                   JOIN {products} p ON s.product_id = p.product_id
+  {anti}
+)"""
+
+
+_TWO_LOADS = with_ctes(
+    "raw1 AS (SELECT * FROM sales_transactions WHERE created_at < TIMESTAMP '2025-01-01 00:00:00')",
+    staging_cte("staging1", "raw1", NOW1),
+    new_products_cte("products1", "staging1", "", NOW1),
+    new_customers_cte("customers1", "staging1", "", AS_OF1, NOW1),
+    new_facts_cte("fact1", "staging1", "customers1", "products1", "", NOW1),
+    staging_cte("staging", "sales_transactions", NOW),
+    new_products_cte("products2", "staging", "products1", NOW),
+    "dim_products AS (SELECT * FROM products1 UNION ALL SELECT * FROM products2)",
+    new_customers_cte("customers2", "staging", "customers1", AS_OF, NOW),
+    "dim_customers AS (SELECT * FROM customers1 UNION ALL SELECT * FROM customers2)",
+    new_facts_cte("fact2", "staging", "dim_customers", "dim_products", "fact1", NOW),
+    "fact AS (SELECT * FROM fact1 UNION ALL SELECT * FROM fact2)",
+    CALENDAR_CTE.format(source="sales_transactions"),
+)
+
+INCREMENTAL_SALES_LOAD = _TWO_LOADS + " SELECT * FROM fact"
+
+UNSEEN_TRANSACTIONS = _TWO_LOADS + """
+SELECT * FROM staging WHERE transaction_id NOT IN (SELECT transaction_id FROM fact1)"""
+
+
+def _metrics(fact: str, now: str) -> str:
+    return f"""
+  SELECT {fact}.customer_id, CAST(count(*) AS BIGINT) AS total_purchases,
+         CAST(sum(total_amount) AS DECIMAL(15,2)) AS total_spent,
+         {half_up('sum(total_amount)', 'count(*)')} AS avg_order_value,
+         min(d.full_date) AS first_purchase_date, max(d.full_date) AS last_purchase_date,
+         CAST(max(d.full_date) - min(d.full_date) AS INTEGER) AS customer_lifetime_days, {now} AS updated_at
+  FROM {fact} JOIN dim_date d ON {fact}.date_key = d.date_key GROUP BY {fact}.customer_id"""
+
+
+CUSTOMER_METRICS_TWO_BATCH = _TWO_LOADS + f""",
+m1 AS ({_metrics('fact1', NOW1)}),
+m2 AS ({_metrics('fact', NOW)})
+SELECT m2.customer_id, m2.total_purchases, m2.total_spent, m2.avg_order_value,
+       coalesce(m1.first_purchase_date, m2.first_purchase_date) AS first_purchase_date,
+       m2.last_purchase_date, m2.customer_lifetime_days, m2.updated_at
+FROM m2 LEFT JOIN m1 ON m1.customer_id = m2.customer_id
+UNION ALL
+SELECT * FROM m1 WHERE customer_id NOT IN (SELECT customer_id FROM m2)"""
+
+
+def _performance(fact: str, products: str, since: str) -> str:
+    return f"""
+  SELECT p.product_id, d.full_date AS summary_date, p.category, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+         CAST(sum(total_amount) AS DECIMAL(15,2)) AS total_revenue, CAST(count(*) AS BIGINT) AS transaction_count
+  FROM {fact} JOIN dim_date d ON {fact}.date_key = d.date_key
+              JOIN {products} p ON {fact}.product_key = p.product_key
+  WHERE d.full_date >= {since}
+  GROUP BY p.product_id, d.full_date, p.category"""
+
+
+PRODUCT_PERFORMANCE_TWO_BATCH = _TWO_LOADS + f""",
+p1 AS ({_performance('fact1', 'products1', "DATE '2024-12-31'")}),
+p2 AS ({_performance('fact', 'dim_products', "DATE '2025-12-30'")})
+SELECT p2.product_id, p2.summary_date, CASE WHEN p1.product_id IS NULL THEN p2.category ELSE p1.category END AS category,
+       p2.total_quantity, p2.total_revenue, p2.transaction_count
+FROM p2 LEFT JOIN p1 ON p1.product_id = p2.product_id AND p1.summary_date = p2.summary_date
+UNION ALL
+SELECT * FROM p1 WHERE NOT EXISTS (
+  SELECT 1 FROM p2 WHERE p2.product_id = p1.product_id AND p2.summary_date = p1.summary_date)"""
+
+UPSERT_DIM_CUSTOMERS = with_ctes(
+    STAGING_CTE, DIMENSIONS_CTE,
+    f"""
+recent AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_newest_first(CUSTOMER_COLS, 'customer_id')}) AS rn
+    FROM customer_feed WHERE customer_id IS NOT NULL AND created_at >= TIMESTAMP '2025-12-30 12:00:00') WHERE rn = 1
+)""",
+) + f"""
+SELECT p.customer_key, p.customer_id,
+       CASE WHEN f.customer_id IS NULL THEN p.customer_name ELSE f.customer_name END AS customer_name,
+       CASE WHEN f.customer_id IS NULL THEN p.email ELSE f.email END AS email,
+       CASE WHEN f.customer_id IS NULL THEN p.phone ELSE f.phone END AS phone,
+       CASE WHEN f.customer_id IS NULL THEN p.city ELSE f.city END AS city,
+       CASE WHEN f.customer_id IS NULL THEN p.state ELSE f.state END AS state,
+       CASE WHEN f.customer_id IS NULL THEN p.country ELSE f.country END AS country,
+       p.registration_date, p.is_active, p.created_at,
+       CASE WHEN f.customer_id IS NULL THEN p.updated_at ELSE {NOW} END AS updated_at
+FROM placeholders p LEFT JOIN recent f ON p.customer_id = f.customer_id
+UNION ALL
+SELECT CAST((SELECT coalesce(max(customer_key), 0) FROM placeholders) + row_number() OVER (ORDER BY f.customer_id) AS BIGINT),
+       f.customer_id, f.customer_name, f.email, f.phone, f.city, f.state, f.country, f.registration_date,
+       true, {NOW}, {NOW}
+FROM recent f WHERE f.customer_id NOT IN (SELECT customer_id FROM placeholders)"""
+
+_COUNTS = [
+    ("raw.sales_transactions", "SELECT count(*) FROM sales_transactions"),
+    ("raw.customer_data", "SELECT count(*) FROM customer_feed"),
+    ("staging.sales_clean", "SELECT count(*) FROM staging"),
+    ("processed.dim_customers", "SELECT count(*) FROM dim_customers"),
+    ("processed.dim_products", "SELECT count(*) FROM dim_products"),
+    ("processed.dim_date", "SELECT count(*) FROM dim_date"),
+    ("processed.fact_sales", "SELECT count(*) FROM fact"),
+    ("analytics.daily_sales_summary",
+     "SELECT count(*) FROM (SELECT DISTINCT full_date FROM fact JOIN dim_date ON fact.date_key = dim_date.date_key)"),
+    ("analytics.product_performance",
+     "SELECT count(*) FROM (SELECT DISTINCT product_key, fact.date_key FROM fact JOIN dim_date ON fact.date_key = dim_date.date_key)"),
+    ("analytics.customer_metrics",
+     "SELECT count(*) FROM (SELECT DISTINCT customer_key FROM fact JOIN dim_date ON fact.date_key = dim_date.date_key)"),
+]
+
+LAYER_COUNTS = STANDARD_WAREHOUSE + " " + " UNION ALL ".join(
+    f"SELECT '{t}' AS layer, CAST(({q}) AS BIGINT) AS count" for t, q in _COUNTS
+) + " UNION ALL SELECT 'raw.transactions_raw', CAST(0 AS BIGINT)"
+
+_COLUMN_COUNTS = {
+    "raw.sales_transactions": 12, "raw.customer_data": 9, "staging.sales_clean": 12,
+    "processed.dim_customers": 12, "processed.dim_products": 6, "processed.dim_date": 11,
+    "processed.fact_sales": 11, "analytics.daily_sales_summary": 7, "analytics.product_performance": 6,
+    "analytics.customer_metrics": 8,
+}
+
+INIT_WAREHOUSE = " UNION ALL ".join(
+    f"SELECT '{t.split('.')[0]}' AS layer, '{t.split('.')[1]}' AS table_name, CAST({n} AS INTEGER) AS column_count, "
+    + (
+        "(SELECT CAST(count(*) AS BIGINT) FROM sales_transactions)" if t == "raw.sales_transactions"
+        else "(SELECT CAST(count(*) AS BIGINT) FROM customer_feed)" if t == "raw.customer_data"
+        else "CAST(0 AS BIGINT)"
+    ) + " AS row_count"
+    for t, n in _COLUMN_COUNTS.items()
+)
+
+TRUNCATE_RAW = """
+SELECT 'raw.sales_transactions' AS table_name, CAST(0 AS BIGINT) AS row_count, CAST(12 AS INTEGER) AS column_count
+UNION ALL SELECT 'raw.customer_data', CAST(0 AS BIGINT), CAST(9 AS INTEGER)"""
+
+BY_JOB.update({
+    "incremental_sales_load": INCREMENTAL_SALES_LOAD,
+    "unseen_transactions": UNSEEN_TRANSACTIONS,
+    "customer_metrics_two_batch": CUSTOMER_METRICS_TWO_BATCH,
+    "product_performance_two_batch": PRODUCT_PERFORMANCE_TWO_BATCH,
+    "upsert_dim_customers": UPSERT_DIM_CUSTOMERS,
+    "layer_counts_job": LAYER_COUNTS,
+    "init_warehouse": INIT_WAREHOUSE,
+    "truncate_raw": TRUNCATE_RAW,
+})
