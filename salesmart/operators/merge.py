@@ -100,17 +100,15 @@ def assign_keys(
     prefix offsets, and key = start + offset(partition) + position.  The
     order columns must be unique in ``new``; the key column is added first.
     """
-    spark = new.sparkSession
-    from salesmart.session import checkpoint_dir
+    from salesmart.session import materialize
 
-    checkpoint_dir(spark)
+    spark = new.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_last() for c in order_cols]
-    ranked = (
+    ranked = materialize(
         new.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     pid = F.shiftright(F.col("_mid"), 33)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))

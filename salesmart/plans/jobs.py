@@ -30,6 +30,7 @@ from salesmart.plans.scenarios import (
     two_batch_warehouse,
 )
 from salesmart.plans.warehouse import Warehouse, layer_counts, layer_sizes
+from salesmart.session import materialize
 
 REPORT_DAYS = 30
 
@@ -97,12 +98,12 @@ def load_dim_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The placeholder dimension after the last 24 hours of the customer feed."""
-    placeholders = load_placeholder_customers(spark, folder).checkpoint(eager=True)
+    placeholders = materialize(load_placeholder_customers(spark, folder))
     return dimensions.upsert_dim_customers(read_input(spark, folder, "customer_feed"), placeholders, NOW, hours=24)
 
 
 def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    staging = _staging(spark, folder).checkpoint(eager=True)
+    staging = materialize(_staging(spark, folder))
     customers = dimensions.load_placeholder_customers(staging, _empty(spark, schemas.DIM_CUSTOMERS), AS_OF, NOW)
     products = dimensions.load_dim_products(staging, _empty(spark, schemas.DIM_PRODUCTS), NOW)
     return facts.load_fact_sales(staging, customers, products, _empty(spark, schemas.FACT_SALES), NOW)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators.clean import conform_schema
-from salesmart.session import checkpoint_dir
+from salesmart.session import materialize
 
 
 class Warehouse:
@@ -82,8 +82,7 @@ class Warehouse:
         """Overwrite the table; ``reads_itself`` cuts the lineage first."""
         out = self._conform(table, df)
         if reads_itself:
-            checkpoint_dir(self.spark)
-            out = out.checkpoint(eager=True)
+            out = materialize(out)
         out.write.mode("overwrite").parquet(self.path(table))
         self._present.add(table)
 

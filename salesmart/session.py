@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every salesmart job expects; AQE re-plans joins and splits skewed
 # partitions (one customer can hold a large share of all sales).
@@ -62,3 +62,18 @@ def local_path(path: str) -> str:
     if "://" in path or path.startswith("file:"):
         return path
     return os.path.abspath(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a frame that reads it back.
+
+    The result no longer depends on the tables ``df`` was computed from, and a
+    lost executor re-reads the saved files instead of recomputing (possibly
+    differently sampled) shuffles.  The frame is cached while it is saved, so
+    the plan runs once rather than once for the count and once for the write.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

@@ -22,6 +22,7 @@ from salesmart import schemas
 from salesmart.functions.money import half_up_mean
 from salesmart.operators.clean import filter_valid_sales, tie_break_order
 from salesmart.operators.dashboard import COMPLETED
+from salesmart.session import materialize
 from salesmart.streaming.state import batch_done, mark_batch, read_or_empty
 
 _ID_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
@@ -135,7 +136,7 @@ def update_daily_summary(
         order = tie_break_order(both.drop("bucket", "_src"), [F.col("created_at").desc_nulls_last()],
                                 ["transaction_id", "created_at"]) + [F.col("_src").asc()]
         ranked = both.withColumn("_rn", F.row_number().over(Window.partitionBy("transaction_id").orderBy(*order)))
-        winners = ranked.filter("_rn = 1").drop("_rn").checkpoint(eager=True)
+        winners = materialize(ranked.filter("_rn = 1").drop("_rn"))
         changed_ids = winners.filter("_src = 1").select("transaction_id")
         retract = old.join(changed_ids, "transaction_id", "left_semi")
         add = winners.filter("_src = 1")
@@ -148,11 +149,11 @@ def update_daily_summary(
             F.sum("dn").alias("total_transactions"), F.sum("drev").alias("total_revenue"),
             F.sum("dqty").alias("total_quantity"))
         totals = read_or_empty(spark, totals_path, _DAY_TOTALS).unionByName(day_delta, allowMissingColumns=True)
-        totals = totals.groupBy("summary_date").agg(
+        totals = materialize(totals.groupBy("summary_date").agg(
             F.sum("total_transactions").cast("bigint").alias("total_transactions"),
             F.sum("total_revenue").cast(schemas.REPORT_SUM).alias("total_revenue"),
             F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-        ).filter(F.col("total_transactions") != 0).checkpoint(eager=True)
+        ).filter(F.col("total_transactions") != 0))
 
         # Per-day customer counts: only the touched days' partitions are rewritten.
         days = [r["summary_date"] for r in delta.select("summary_date").distinct().collect()]
@@ -160,7 +161,7 @@ def update_daily_summary(
         cust_old = read_or_empty(spark, cust_path, _DAY_CUSTOMERS).filter(F.col("summary_date").isin(days))
         cust = cust_old.unionByName(cust_delta).groupBy("summary_date", "customer_id").agg(
             F.sum("n").cast("bigint").alias("n"))
-        cust = cust.filter(F.col("n") != 0).checkpoint(eager=True)
+        cust = materialize(cust.filter(F.col("n") != 0))
         if days:
             (cust.select("customer_id", "n", "summary_date").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("summary_date").parquet(cust_path))
