@@ -23,10 +23,16 @@ def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataF
     """Source rows whose key is not in the target (``NOT IN`` as a ``left_anti`` join).
 
     NULL source keys are dropped first, so one NULL can never block later
-    inserts the way ``NOT IN`` would.
+    inserts the way ``NOT IN`` would.  The target (a whole fact table or
+    dimension) is first reduced to the keys the source mentions with a
+    semi-join, which the planner runs as a broadcast of the source keys when
+    the incoming batch is small; only that reduced set meets the anti-join, so
+    a daily batch never shuffles the whole target.
     """
     keys = list(keys)
-    return source.filter(_not_null(keys)).join(target.select(*keys), keys, "left_anti")
+    src = source.filter(_not_null(keys))
+    present = target.select(*keys).join(src.select(*keys), keys, "left_semi")
+    return src.join(present, keys, "left_anti")
 
 
 def upsert(

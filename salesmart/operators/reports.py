@@ -216,46 +216,94 @@ def sales_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 # -- star aggregations ----------------------------------------------------------
-
-def monthly_category(star: DataFrame) -> DataFrame:
-    g = star.groupBy("year", "month", "month_name", "category").agg(
-        _n().alias("transaction_count"), _rev().alias("total_revenue"), _qty().alias("total_quantity"),
+#
+# These aggregate the wide sales frame (fact joined to all three dimensions).
+# The load only inserts facts whose customer and product keys were looked up
+# in the dimensions and extends the calendar first, so every dated fact has
+# its three dimension rows: a dimension whose attributes are not grouped on
+# adds nothing and is not joined.  Facts are pre-aggregated per dimension key
+# before a dimension join, so the join sees one row per key instead of one per
+# sale.
+
+def dated(fact: DataFrame) -> DataFrame:
+    """Fact rows with a sale date (the rows of the wide sales frame)."""
+    return fact.filter(F.col("date_key").isNotNull())
+
+
+def key_to_date(c: Column) -> Column:
+    """The date of a yyyyMMdd key."""
+    return F.make_date((c / 10000).cast("int"), (c / 100).cast("int") % 100, c % 100)
+
+
+def monthly_category(fact: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
+    """Per year, month and product category: count, revenue, quantity, mean value."""
+    per_product = star_join(
+        dated(fact), dates=dates.select("date_key", "year", "month", "month_name")
+    ).groupBy("year", "month", "month_name", "product_key").agg(
+        _n().alias("n"), F.sum("total_amount").alias("r"), F.sum("quantity").alias("q")
+    )
+    g = star_join(per_product, products=products.select("product_key", "category")).groupBy(
+        "year", "month", "month_name", "category"
+    ).agg(
+        F.sum("n").cast("bigint").alias("transaction_count"),
+        F.sum("r").cast(schemas.REPORT_SUM).alias("total_revenue"),
+        F.sum("q").cast("bigint").alias("total_quantity"),
     )
     return g.withColumn(
         "avg_transaction_value", half_up_mean(F.col("total_revenue"), F.col("transaction_count"))
     ).orderBy("year", "month", F.col("total_revenue").desc_nulls_first(), F.col("category").asc_nulls_last())
 
 
-def product_ranking(star: DataFrame) -> DataFrame:
-    g = star.groupBy("product_id", "product_name", "category").agg(
-        _n().alias("sales_count"), _qty().alias("total_quantity_sold"), _rev().alias("total_revenue"),
+def product_ranking(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product by id: sales count, units and revenue, highest revenue first."""
+    per_product = dated(fact).groupBy("product_key").agg(
+        _n().alias("n"), F.sum("quantity").alias("q"), F.sum("total_amount").alias("r")
+    )
+    j = star_join(per_product, products=products.select("product_key", "product_id", "product_name", "category"))
+    g = j.groupBy("product_id", "product_name", "category").agg(
+        F.sum("n").cast("bigint").alias("sales_count"),
+        F.sum("q").cast("bigint").alias("total_quantity_sold"),
+        F.sum("r").cast(schemas.REPORT_SUM).alias("total_revenue"),
     )
     return g.orderBy(F.col("total_revenue").desc_nulls_first(), F.col("product_id").asc_nulls_last())
 
 
-def customer_spending(star: DataFrame) -> DataFrame:
-    g = star.groupBy("customer_id", "customer_name", "city", "state").agg(
-        _n().alias("purchase_count"),
-        _rev().alias("total_spent"),
-        F.min("full_date").alias("first_purchase"),
-        F.max("full_date").alias("last_purchase"),
+def customer_spending(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every customer: purchases, spend, mean order, first and last purchase date."""
+    per_customer = dated(fact).groupBy("customer_key").agg(
+        _n().alias("n"), F.sum("total_amount").alias("r"),
+        F.min("date_key").alias("first_key"), F.max("date_key").alias("last_key"),
+    )
+    j = star_join(per_customer, customers=customers.select("customer_key", "customer_id", "customer_name", "city", "state"))
+    g = j.groupBy("customer_id", "customer_name", "city", "state").agg(
+        F.sum("n").cast("bigint").alias("purchase_count"),
+        F.sum("r").cast(schemas.REPORT_SUM).alias("total_spent"),
+        F.min("first_key").alias("first_key"),
+        F.max("last_key").alias("last_key"),
     )
     return g.select(
         "customer_id", "customer_name", "city", "state", "purchase_count", "total_spent",
         half_up_mean(F.col("total_spent"), F.col("purchase_count")).alias("avg_order_value"),
-        "first_purchase", "last_purchase",
+        key_to_date(F.col("first_key")).alias("first_purchase"),
+        key_to_date(F.col("last_key")).alias("last_purchase"),
     ).orderBy(F.col("total_spent").desc_nulls_first(), F.col("customer_id").asc_nulls_last())
 
 
-def payment_analysis(star: DataFrame) -> DataFrame:
-    g = star.groupBy("payment_method").agg(_n().alias("transaction_count"), _rev().alias("total_revenue"))
+def payment_analysis(fact: DataFrame) -> DataFrame:
+    """Per payment method over dated facts, most used first."""
+    g = dated(fact).groupBy("payment_method").agg(_n().alias("transaction_count"), _rev().alias("total_revenue"))
     return g.withColumn(
         "avg_transaction_value", half_up_mean(F.col("total_revenue"), F.col("transaction_count"))
     ).orderBy(F.col("transaction_count").desc_nulls_first(), F.col("payment_method").asc_nulls_last())
 
 
-def weekend_analysis(star: DataFrame) -> DataFrame:
-    g = star.groupBy("is_weekend").agg(_n().alias("transaction_count"), _rev().alias("total_revenue"))
+def weekend_analysis(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Split by the calendar's weekend flag; facts are first summed per day."""
+    per_day = dated(fact).groupBy("date_key").agg(_n().alias("n"), F.sum("total_amount").alias("r"))
+    g = star_join(per_day, dates=dates.select("date_key", "is_weekend")).groupBy("is_weekend").agg(
+        F.sum("n").cast("bigint").alias("transaction_count"),
+        F.sum("r").cast(schemas.REPORT_SUM).alias("total_revenue"),
+    )
     return g.withColumn(
         "avg_transaction_value", half_up_mean(F.col("total_revenue"), F.col("transaction_count"))
     )

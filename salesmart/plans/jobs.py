@@ -271,23 +271,29 @@ def sales_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_category(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_category(_star(_wh(spark, folder)))
+    wh = _wh(spark, folder)
+    return reports.monthly_category(
+        wh.read("processed.fact_sales"), wh.read("processed.dim_date"), wh.read("processed.dim_products")
+    )
 
 
 def product_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_ranking(_star(_wh(spark, folder)))
+    wh = _wh(spark, folder)
+    return reports.product_ranking(wh.read("processed.fact_sales"), wh.read("processed.dim_products"))
 
 
 def customer_spending(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_spending(_star(_wh(spark, folder)))
+    wh = _wh(spark, folder)
+    return reports.customer_spending(wh.read("processed.fact_sales"), wh.read("processed.dim_customers"))
 
 
 def payment_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_analysis(_star(_wh(spark, folder)))
+    return reports.payment_analysis(_wh(spark, folder).read("processed.fact_sales"))
 
 
 def weekend_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekend_analysis(_star(_wh(spark, folder)))
+    wh = _wh(spark, folder)
+    return reports.weekend_analysis(wh.read("processed.fact_sales"), wh.read("processed.dim_date"))
 
 
 # -- dashboard ------------------------------------------------------------------------
