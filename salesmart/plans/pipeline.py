@@ -58,9 +58,11 @@ def load_facts(wh: Warehouse, staging: DataFrame, now) -> None:
         now,
     )
     # Each appended file covers one contiguous range of sale dates, so the date cut-offs of
-    # marts and reports skip whole files and row groups by their statistics.
+    # marts and reports skip whole files and row groups by their statistics.  The id is a
+    # second range key, so a single busy day is still split across several files.
     n = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
-    wh.append("processed.fact_sales", new.repartitionByRange(n, "date_key").sortWithinPartitions("date_key"))
+    clustered = new.repartitionByRange(n, "date_key", "transaction_id").sortWithinPartitions("date_key")
+    wh.append("processed.fact_sales", clustered)
 
 
 def refresh_marts(wh: Warehouse, as_of, now, days: int | None = 1) -> None:

@@ -28,9 +28,10 @@ _CSV_OPTIONS = {
 
 
 def _write_days(df: DataFrame, root: str) -> None:
+    # No shuffle by day: a busy day is written by every task that holds its rows,
+    # so one day holding a large share of the feed never lands on a single task.
     (
         df.select(*FEED_COLUMNS, *PARTITIONS)
-        .repartition(*PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_CSV_OPTIONS)
