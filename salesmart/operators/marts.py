@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.functions.dates import date_key
 from salesmart.functions.money import half_up_mean
 from salesmart.operators.clean import as_date, as_datetime, ts_literal
 from salesmart.operators.merge import upsert
@@ -159,7 +158,6 @@ def mart_fact_reconciliation(summary: DataFrame, fact: DataFrame, dates: DataFra
 __all__ = [
     "customer_metrics",
     "daily_sales_summary",
-    "date_key",
     "mart_fact_reconciliation",
     "merge_customer_metrics",
     "merge_daily_summary",

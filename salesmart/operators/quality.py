@@ -162,3 +162,37 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# A plain shape check for e-mail addresses: something@domain.tld, no spaces.
+EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+
+
+def customer_feed_report(feed: DataFrame) -> DataFrame:
+    """One row of findings over the raw customer log, in one pass plus a per-id aggregate.
+
+    ``total_records``; ``distinct_customers`` (non-NULL ids); ``duplicate_customer_ids``
+    (ids sent more than once); ``null_customer_ids``; ``null_emails``;
+    ``invalid_emails`` (non-NULL and not shaped like an address);
+    ``registered_after_load`` (registration date later than the load day);
+    ``non_canonical_country`` (non-NULL and not exactly ``Brazil``).
+    """
+    email = F.col("email")
+    per_id = feed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(email.isNull()).alias("null_email"),
+        F.count_if(email.isNotNull() & ~email.rlike(EMAIL_SHAPE)).alias("bad_email"),
+        F.count_if(F.col("registration_date") > F.to_date("created_at")).alias("late"),
+        F.count_if(F.col("country").isNotNull() & (F.col("country") != F.lit("Brazil"))).alias("country"),
+    )
+    known = F.col("customer_id").isNotNull()
+    return per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_records"),
+        F.count_if(known).cast("bigint").alias("distinct_customers"),
+        F.count_if(known & (F.col("n") > 1)).cast("bigint").alias("duplicate_customer_ids"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).cast("bigint").alias("null_customer_ids"),
+        F.coalesce(F.sum("null_email"), F.lit(0)).cast("bigint").alias("null_emails"),
+        F.coalesce(F.sum("bad_email"), F.lit(0)).cast("bigint").alias("invalid_emails"),
+        F.coalesce(F.sum("late"), F.lit(0)).cast("bigint").alias("registered_after_load"),
+        F.coalesce(F.sum("country"), F.lit(0)).cast("bigint").alias("non_canonical_country"),
+    )

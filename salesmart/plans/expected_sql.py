@@ -678,3 +678,18 @@ BY_JOB.update({
     "init_warehouse": INIT_WAREHOUSE,
     "truncate_raw": TRUNCATE_RAW,
 })
+
+CUSTOMER_FEED_QUALITY = """
+SELECT CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS distinct_customers,
+       CAST((SELECT count(*) FROM (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL
+                                   GROUP BY customer_id HAVING count(*) > 1)) AS BIGINT) AS duplicate_customer_ids,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS null_customer_ids,
+       CAST(count(*) FILTER (WHERE email IS NULL) AS BIGINT) AS null_emails,
+       CAST(count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'))
+            AS BIGINT) AS invalid_emails,
+       CAST(count(*) FILTER (WHERE registration_date > CAST(created_at AS DATE)) AS BIGINT) AS registered_after_load,
+       CAST(count(*) FILTER (WHERE country IS NOT NULL AND country <> 'Brazil') AS BIGINT) AS non_canonical_country
+FROM customer_feed"""
+
+BY_JOB["customer_feed_quality"] = CUSTOMER_FEED_QUALITY

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators import clean, dashboard, dimensions, facts, marts, quality, reports, segments
-from salesmart.operators.merge import insert_ignore
+from salesmart.operators.merge import insert_ignore, new_rows
 from salesmart.operators.star import sales_star as star_frame
 from salesmart.plans import pipeline
 from salesmart.plans.scenarios import (
@@ -118,9 +118,8 @@ def first_product_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unseen_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged transactions (whole log) that the first of the two loads did not insert."""
     wh = first_batch_warehouse(spark, folder)
-    from salesmart.operators.merge import new_rows
-
     return new_rows(_staging(spark, folder), wh.read("processed.fact_sales"), ["transaction_id"])
 
 
@@ -367,11 +366,6 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- warehouse administration -------------------------------------------------------
 
-def _loaded_raw(spark: SparkSession, folder: str, label: str) -> Warehouse:
-    wh = Warehouse(spark, new_warehouse(spark, label).root)
-    return wh
-
-
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Layers and tables created around raw tables that already hold rows."""
     from salesmart.session import scratch_path
@@ -397,7 +391,7 @@ def _table_facts(wh: Warehouse, tables: list[str]) -> DataFrame:
 
 
 def truncate_raw(spark: SparkSession, folder: str) -> DataFrame:
-    wh = standard_like_raw(spark, folder)
+    wh = _raw_only(spark, folder)
     tables = ["raw.sales_transactions", "raw.customer_data"]
     wh.truncate(tables)
     counts = layer_counts(wh, tables)
@@ -407,7 +401,8 @@ def truncate_raw(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def standard_like_raw(spark: SparkSession, folder: str) -> Warehouse:
+def _raw_only(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse whose raw tables hold the sales and customer feeds as received."""
     wh = new_warehouse(spark, "raw-only")
     wh.append("raw.sales_transactions", _sales(spark, folder))
     wh.append("raw.customer_data", read_input(spark, folder, "customer_feed"))
@@ -417,18 +412,14 @@ def standard_like_raw(spark: SparkSession, folder: str) -> Warehouse:
 LAYER_COUNT_TABLES = list(schemas.WAREHOUSE_TABLES) + ["raw.transactions_raw"]
 
 
-def _raw_loaded_standard(spark: SparkSession, folder: str) -> Warehouse:
-    """The standard warehouse, whose raw tables hold both feeds as received."""
-    wh = _wh(spark, folder)
-    return wh
-
-
 def layer_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return layer_counts(_raw_loaded_standard(spark, folder), LAYER_COUNT_TABLES)
+    """Row counts of the standard warehouse's tables (raw tables hold both feeds as received)."""
+    return layer_counts(_wh(spark, folder), LAYER_COUNT_TABLES)
 
 
 def layer_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return layer_sizes(_raw_loaded_standard(spark, folder), list(schemas.WAREHOUSE_TABLES))
+    """Row counts and stored bytes of the standard warehouse's tables."""
+    return layer_sizes(_wh(spark, folder), list(schemas.WAREHOUSE_TABLES))
 
 
 def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,3 +508,8 @@ def generate_products(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.sources import generate
 
     return generate.generate_products(_sales(spark, folder).select("product_id"), GENERATOR_SEED)
+
+
+def customer_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings over the raw customer log: duplicates, missing and malformed values."""
+    return quality.customer_feed_report(read_input(spark, folder, "customer_feed"))

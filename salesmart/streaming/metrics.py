@@ -6,7 +6,7 @@ batch), plus one row of batch totals per micro-batch id.
 
 ``daily_summary`` keeps the newest valid version of every transaction as
 state (bucketed by a hash of the id, so a micro-batch rewrites only the
-buckets it touches) and applies each change to per-day totals and per-day
+buckets it touches; size ``buckets`` so a typical micro-batch touches few) and applies each change to per-day totals and per-day
 customer counts as a retraction of the old version plus an insertion of the
 new one.  Late rows and newer versions therefore correct the summary as they
 arrive.
@@ -89,7 +89,7 @@ _LATEST_SCHEMA = T.StructType(list(schemas.RAW_SALES.fields) + [T.StructField("b
 _DAY_TOTALS = schemas.schema_of(
     "summary_date DATE, total_transactions BIGINT, total_revenue DECIMAL(20,2), total_quantity BIGINT"
 )
-_DAY_CUSTOMERS = schemas.schema_of("customer_id STRING, n BIGINT, summary_date DATE")
+_DAY_CUSTOMERS = schemas.schema_of("customer_id STRING, n BIGINT, summary_date DATE, summary_month DATE")
 
 
 def _bucket(c: Column, buckets: int) -> Column:
@@ -112,7 +112,7 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
 
 
 def update_daily_summary(
-    spark: SparkSession, stream: DataFrame, state: str, checkpoint: str, buckets: int = 64
+    spark: SparkSession, stream: DataFrame, state: str, checkpoint: str, buckets: int = 32
 ) -> None:
     """Fold every available micro-batch of raw sales into the daily-summary state."""
     state = state.rstrip("/")
@@ -155,16 +155,18 @@ def update_daily_summary(
             F.sum("total_quantity").cast("bigint").alias("total_quantity"),
         ).filter(F.col("total_transactions") != 0))
 
-        # Per-day customer counts: only the touched days' partitions are rewritten.
-        days = [r["summary_date"] for r in delta.select("summary_date").distinct().collect()]
+        # Per-day customer counts, stored by month: only the touched months are rewritten.
+        # Rows whose count drops to zero are kept, so a touched month always has rows to
+        # overwrite its folder with; readers count only positive rows.
+        months = [r[0] for r in delta.select(F.trunc("summary_date", "month")).distinct().collect()]
         cust_delta = delta.groupBy("summary_date", "customer_id").agg(F.sum("dn").alias("n"))
-        cust_old = read_or_empty(spark, cust_path, _DAY_CUSTOMERS).filter(F.col("summary_date").isin(days))
-        cust = cust_old.unionByName(cust_delta).groupBy("summary_date", "customer_id").agg(
+        cust_old = read_or_empty(spark, cust_path, _DAY_CUSTOMERS).filter(F.col("summary_month").isin(months))
+        cust = cust_old.drop("summary_month").unionByName(cust_delta).groupBy("summary_date", "customer_id").agg(
             F.sum("n").cast("bigint").alias("n"))
-        cust = materialize(cust.filter(F.col("n") != 0))
-        if days:
-            (cust.select("customer_id", "n", "summary_date").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("summary_date").parquet(cust_path))
+        cust = materialize(cust.withColumn("summary_month", F.trunc("summary_date", "month")))
+        if months:
+            (cust.select("customer_id", "n", "summary_date", "summary_month").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("summary_month").parquet(cust_path))
         totals.write.mode("overwrite").parquet(totals_path)
         (winners.select(*VERSION_COLUMNS, "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(latest_path))

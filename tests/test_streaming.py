@@ -79,3 +79,35 @@ def test_file_ingest_stream_appends_each_file_once(spark, scratch):
     ingest.ingest_landed_sales(spark, root, Warehouse(spark, wh.root), ck, NOW)
     got = sorted(r.transaction_id for r in wh.read("raw.sales_transactions").collect())
     assert got == ["id1", "id1", "id2", "id2", "id3", "id3"]
+
+
+def test_daily_summary_moves_a_corrected_sale_to_its_new_day(spark, scratch):
+    cols = ",".join(f"{c} string" for c in schemas.column_names(schemas.RAW_SALES))
+    # Made-up versions of two sales for the test: T1 is re-sent with a corrected date,
+    # T2 gets a later cancellation, which must not remove its earlier valid version.
+    first = [
+        ("T1", "2025-12-01 10:00:00", "C1", "P1", "n", "c", "1", "5.00", "5.00", "Cash", "Completed", "2025-12-01 11:00:00"),
+        ("T2", "2025-12-01 12:00:00", "C2", "P1", "n", "c", "2", "5.00", "10.00", "Cash", "Pending", "2025-12-01 13:00:00"),
+    ]
+    second = [
+        ("T1", "2025-12-03 10:00:00", "C1", "P1", "n", "c", "1", "7.00", "7.00", "Cash", "Completed", "2025-12-04 11:00:00"),
+        ("T2", "2025-12-01 12:00:00", "C2", "P1", "n", "c", "2", "5.00", "10.00", "Cash", "Cancelled", "2025-12-04 13:00:00"),
+    ]
+    root, state, ck = scratch + "/in", scratch + "/state", scratch + "/ck"
+
+    def typed(data):
+        df = spark.createDataFrame(data, cols)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_SALES.fields])
+
+    typed(first).write.parquet(root + "/a")
+    metrics.update_daily_summary(spark, _stream(spark, root), state, ck, buckets=4)
+    typed(second).write.parquet(root + "/b")
+    metrics.update_daily_summary(spark, _stream(spark, root), state, ck, buckets=4)
+    got = {r.summary_date: (r.total_transactions, r.total_revenue, r.unique_customers)
+           for r in metrics.current_daily_summary(spark, state).collect()}
+    from decimal import Decimal
+
+    assert got == {
+        dt.date(2025, 12, 1): (1, Decimal("10.00"), 1),
+        dt.date(2025, 12, 3): (1, Decimal("7.00"), 1),
+    }
