@@ -137,7 +137,6 @@ def resume_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after its dimensions, then rerun from the start (raw batch replayed)."""
     wh = new_warehouse(spark, "resume")
     batch = _sales(spark, folder)
-    wh.init()
     pipeline.append_raw_sales(wh, batch, NOW)
     staging = pipeline.stage_sales(wh, AS_OF, NOW, days=None)
     pipeline.load_dimensions(wh, staging, AS_OF, NOW)
@@ -374,8 +373,14 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     wh.append("raw.sales_transactions", _sales(spark, folder))
     wh.append("raw.customer_data", read_input(spark, folder, "customer_feed"))
     wh.init()
-    wh.init()
-    return _table_facts(wh, list(schemas.WAREHOUSE_TABLES))
+    # A second run, as a fresh job would see the warehouse, creates nothing; attaching
+    # registers the layers and tables in the session catalog.
+    again = Warehouse(spark, wh.root)
+    created = again.init()
+    if created:
+        raise RuntimeError(f"a second initialisation created {created}")
+    again.attach()
+    return _table_facts(again, list(schemas.WAREHOUSE_TABLES))
 
 
 def _table_facts(wh: Warehouse, tables: list[str]) -> DataFrame:

@@ -90,8 +90,10 @@ def run_sales_pipeline(
     staging_days: int | None = 2,
     mart_days: int | None = 1,
 ) -> Warehouse:
-    """One incremental sales load (``batch=None`` loads what raw already holds)."""
-    wh.init()
+    """One incremental sales load (``batch=None`` loads what raw already holds).
+
+    Tables that do not exist yet read as empty and are created by their first write.
+    """
     if batch is not None:
         append_raw_sales(wh, batch, now)
     staging = stage_sales(wh, as_of, now, staging_days)
@@ -108,7 +110,6 @@ def run_customer_pipeline(
     hours: int | None = 24,
 ) -> Warehouse:
     """Append a customer batch to raw, then type-1 update the customer dimension."""
-    wh.init()
     if batch is not None:
         append_raw_customers(wh, batch, now)
     dim = dimensions.upsert_dim_customers(

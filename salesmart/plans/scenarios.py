@@ -40,9 +40,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    wh = Warehouse(spark, scratch_path(spark, label))
-    wh.init()
-    return wh
+    return Warehouse(spark, scratch_path(spark, label))
 
 
 def _cached(spark: SparkSession, folder: str, label: str, build: Callable[[], Warehouse]) -> Warehouse:
