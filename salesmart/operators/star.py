@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 def calendar_side(dates: DataFrame) -> DataFrame:
     """The calendar as a join side.

@@ -21,7 +21,6 @@ from salesmart.plans import pipeline
 from salesmart.plans.scenarios import (
     AS_OF,
     NOW,
-    SPLIT_AT,
     first_batch_warehouse,
     new_warehouse,
     read_input,
