@@ -147,6 +147,14 @@ def clean_sales(
     return tidy.select(*cols, ts_literal(as_datetime(now)).alias("processed_at"))
 
 
+def strict_cast(c: Column, data_type: T.DataType, name: str) -> Column:
+    """Cast that fails the job on a value that does not fit, whatever the session's ANSI setting."""
+    fitted = c.try_cast(data_type)
+    return F.when(c.isNotNull() & fitted.isNull(),
+                  F.raise_error(F.concat(F.lit(f"value does not fit {name} {data_type.simpleString()}: "),
+                                         c.cast("string")))).otherwise(fitted)
+
+
 def conform_schema(
     df: DataFrame,
     schema: T.StructType,
@@ -161,11 +169,14 @@ def conform_schema(
     """
     defaults = dict(defaults or {})
     present = {c.lower(): c for c in df.columns}
+    types = dict(df.dtypes)
     out = []
     for f in schema.fields:
         src = present.get(f.name.lower())
-        if src is not None:
-            out.append(F.col(src).cast(f.dataType).alias(f.name))
+        if src is not None and types[src] == f.dataType.simpleString():
+            out.append(F.col(src).alias(f.name))
+        elif src is not None:
+            out.append(strict_cast(F.col(src), f.dataType, f.name).alias(f.name))
         elif f.name in defaults:
             out.append(defaults[f.name].cast(f.dataType).alias(f.name))
         else:

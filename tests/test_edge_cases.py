@@ -91,3 +91,16 @@ def test_placeholder_customers(loaded):
     assert (c1.customer_name, c1.email, c1.city, c1.state, c1.country, c1.is_active) == (
         "Customer C1", "C1@email.com", "Sample City", "Sample State", "Brazil", True)
     assert AS_OF - dt.timedelta(days=365) <= c1.registration_date <= AS_OF
+
+
+def test_conform_schema_fails_on_values_that_do_not_fit(spark):
+    from pyspark.errors import PySparkException
+    from salesmart.operators.clean import conform_schema
+
+    ok = spark.createDataFrame([("T9", "3", "2.50")], "transaction_id string, quantity string, unit_price string")
+    row = conform_schema(ok, schemas.RAW_SALES, {"created_at": F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")}).first()
+    assert (row.quantity, row.unit_price, row.created_at) == (3, Decimal("2.50"), dt.datetime(2025, 1, 1))
+    assert row.customer_id is None
+    bad = spark.createDataFrame([("T9", "three")], "transaction_id string, quantity string")
+    with pytest.raises(PySparkException):
+        conform_schema(bad, schemas.RAW_SALES).collect()
