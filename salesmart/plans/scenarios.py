@@ -46,7 +46,8 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def _cached(spark: SparkSession, folder: str, label: str, build: Callable[[], Warehouse]) -> Warehouse:
     key = (spark.sparkContext.applicationId, folder, label)
     wh = _BUILT.get(key)
-    if wh is not None and wh.exists("processed.fact_sales"):
+    # A fresh handle checks storage itself, in case the folder was cleared since.
+    if wh is not None and Warehouse(spark, wh.root).exists("processed.fact_sales"):
         return wh
     wh = build()
     _BUILT[key] = wh
