@@ -693,3 +693,81 @@ SELECT CAST(count(*) AS BIGINT) AS total_records,
 FROM customer_feed"""
 
 BY_JOB["customer_feed_quality"] = CUSTOMER_FEED_QUALITY
+
+# -- constraint checks over the standard warehouse --------------------------------------
+
+_LIMITS = {
+    "customer_name": 255, "product_name": 255, "email": 255, "transaction_id": 100, "customer_id": 100,
+    "product_id": 100, "category": 100, "city": 100, "state": 100, "country": 100, "phone": 50,
+    "payment_method": 50, "status": 50, "month_name": 20, "day_name": 20,
+}
+_STRING_COLUMNS = {
+    "raw.sales_transactions": ("sales_transactions", ["transaction_id", "customer_id", "product_id", "product_name",
+                                                      "category", "payment_method", "status"]),
+    "raw.customer_data": ("customer_feed", ["customer_id", "customer_name", "email", "phone", "city", "state",
+                                            "country"]),
+    "staging.sales_clean": ("staging", ["transaction_id", "customer_id", "product_id", "product_name", "category",
+                                        "payment_method", "status"]),
+    "processed.dim_customers": ("dim_customers", ["customer_id", "customer_name", "email", "phone", "city", "state",
+                                                  "country"]),
+    "processed.dim_products": ("dim_products", ["product_id", "product_name", "category"]),
+    "processed.dim_date": ("dim_date", ["month_name", "day_name"]),
+    "processed.fact_sales": ("fact", ["transaction_id", "payment_method", "status"]),
+    "analytics.daily_sales_summary": ("daily_mart", []),
+    "analytics.product_performance": ("product_mart", ["product_id", "category"]),
+    "analytics.customer_metrics": ("customer_mart", ["customer_id"]),
+}
+_KEYS = {
+    "staging.sales_clean": ["transaction_id"],
+    "processed.dim_customers": ["customer_key"],
+    "processed.dim_products": ["product_key"],
+    "processed.dim_date": ["date_key"],
+    "processed.fact_sales": ["sale_key"],
+    "analytics.daily_sales_summary": ["summary_date"],
+    "analytics.product_performance": ["product_id", "summary_date"],
+    "analytics.customer_metrics": ["customer_id"],
+}
+_UNIQUE = {
+    "processed.dim_customers": "customer_id",
+    "processed.dim_products": "product_id",
+    "processed.fact_sales": "transaction_id",
+}
+_PARENTS = [("date_key", "dim_date"), ("customer_key", "dim_customers"), ("product_key", "dim_products")]
+
+
+def _pk(view: str, keys: list[str]) -> str:
+    null = " OR ".join(f"{k} IS NULL" for k in keys)
+    cols = ", ".join(keys)
+    return (f"(SELECT count(*) FILTER (WHERE {null}) FROM {view}) + "
+            f"(SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM {view} WHERE NOT ({null}) GROUP BY {cols}))")
+
+
+def _constraint_rows() -> list[str]:
+    out = []
+    for table, (view, cols) in _STRING_COLUMNS.items():
+        if table in _KEYS:
+            out.append(f"SELECT '{table}' AS table_name, 'pk' AS rule, CAST({_pk(view, _KEYS[table])} AS BIGINT) AS violations")
+        if table in _UNIQUE:
+            c = _UNIQUE[table]
+            out.append(f"SELECT '{table}' AS table_name, 'unique:{c}' AS rule, CAST((SELECT coalesce(sum(n - 1), 0) "
+                       f"FROM (SELECT count(*) AS n FROM {view} WHERE {c} IS NOT NULL GROUP BY {c})) AS BIGINT) AS violations")
+        if table == "processed.fact_sales":
+            for c, parent in _PARENTS:
+                out.append(f"SELECT '{table}' AS table_name, 'fk:{c}' AS rule, CAST((SELECT count(*) FROM fact "
+                           f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {parent} WHERE {c} IS NOT NULL)) "
+                           f"AS BIGINT) AS violations")
+        for c in cols:
+            out.append(f"SELECT '{table}' AS table_name, 'length:{c}' AS rule, CAST((SELECT count(*) FROM {view} "
+                       f"WHERE length({c}) > {_LIMITS[c]}) AS BIGINT) AS violations")
+    return out
+
+
+CONSTRAINT_VIOLATIONS = STANDARD_WAREHOUSE + f""",
+daily_mart AS (SELECT DISTINCT full_date AS summary_date FROM {DATED_FACT}),
+product_mart AS (
+  SELECT DISTINCT p.product_id, full_date AS summary_date, p.category
+  FROM {DATED_FACT} JOIN dim_products p ON fact.product_key = p.product_key),
+customer_mart AS (SELECT DISTINCT fact.customer_id FROM {DATED_FACT})
+""" + " UNION ALL ".join(_constraint_rows())
+
+BY_JOB["constraint_violations"] = CONSTRAINT_VIOLATIONS

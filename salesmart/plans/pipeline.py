@@ -11,6 +11,7 @@ tables as an uninterrupted run, even when the raw batch is replayed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from salesmart import schemas
 from salesmart.operators import dimensions, facts, marts
 from salesmart.operators.clean import as_datetime, clean_sales, conform_schema, ts_literal
 from salesmart.plans.warehouse import Warehouse
+from salesmart.session import checkpoint_dir
 
 
 def append_raw_sales(wh: Warehouse, batch: DataFrame, now: dt.datetime | str) -> None:
@@ -39,14 +41,30 @@ def stage_sales(wh: Warehouse, as_of, now, days: int | None = 2) -> DataFrame:
     return wh.read("staging.sales_clean")
 
 
+def _run_together(*steps) -> None:
+    """Run independent table writes as concurrent Spark jobs and wait for all of them.
+
+    Each step writes a different table, so their jobs share the cluster's
+    cores instead of queueing one behind another; an error in any step is
+    raised here.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def load_dimensions(wh: Warehouse, staging: DataFrame, as_of, now) -> None:
-    """Add missing calendar days, products and placeholder customers."""
+    """Add missing calendar days, products and placeholder customers (independent writes)."""
     spark = wh.spark
-    wh.append("processed.dim_date", dimensions.extend_dim_date(spark, wh.read("processed.dim_date"), staging))
-    wh.append("processed.dim_products",
-              dimensions.load_dim_products(staging, wh.read("processed.dim_products"), now))
-    wh.append("processed.dim_customers",
-              dimensions.load_placeholder_customers(staging, wh.read("processed.dim_customers"), as_of, now))
+    _run_together(
+        lambda: wh.append("processed.dim_date",
+                          dimensions.extend_dim_date(spark, wh.read("processed.dim_date"), staging)),
+        lambda: wh.append("processed.dim_products",
+                          dimensions.load_dim_products(staging, wh.read("processed.dim_products"), now)),
+        lambda: wh.append("processed.dim_customers",
+                          dimensions.load_placeholder_customers(staging, wh.read("processed.dim_customers"),
+                                                                as_of, now)),
+    )
 
 
 def load_facts(wh: Warehouse, staging: DataFrame, now) -> None:
@@ -66,20 +84,31 @@ def load_facts(wh: Warehouse, staging: DataFrame, now) -> None:
 
 
 def refresh_marts(wh: Warehouse, as_of, now, days: int | None = 1) -> None:
-    """Upsert the daily and product marts for recent dates and the customer mart for all."""
+    """Upsert the daily and product marts for recent dates and the customer mart for all.
+
+    The three marts read the same facts and write different tables, so they
+    are refreshed concurrently.
+    """
     fact = wh.read("processed.fact_sales")
     dates = wh.read("processed.dim_date")
-    daily = marts.daily_sales_summary(fact, dates, as_of, now, days)
-    wh.replace("analytics.daily_sales_summary",
-               marts.merge_daily_summary(wh.read("analytics.daily_sales_summary"), daily), reads_itself=True)
-    products = marts.product_performance(fact, dates, wh.read("processed.dim_products"), as_of, days)
-    wh.replace("analytics.product_performance",
-               marts.merge_product_performance(wh.read("analytics.product_performance"), products),
-               reads_itself=True)
-    customers = marts.customer_metrics(fact, dates, wh.read("processed.dim_customers"), now)
-    wh.replace("analytics.customer_metrics",
-               marts.merge_customer_metrics(wh.read("analytics.customer_metrics"), customers),
-               reads_itself=True)
+
+    def daily() -> None:
+        new = marts.daily_sales_summary(fact, dates, as_of, now, days)
+        wh.replace("analytics.daily_sales_summary",
+                   marts.merge_daily_summary(wh.read("analytics.daily_sales_summary"), new), reads_itself=True)
+
+    def products() -> None:
+        new = marts.product_performance(fact, dates, wh.read("processed.dim_products"), as_of, days)
+        wh.replace("analytics.product_performance",
+                   marts.merge_product_performance(wh.read("analytics.product_performance"), new),
+                   reads_itself=True)
+
+    def customers() -> None:
+        new = marts.customer_metrics(fact, dates, wh.read("processed.dim_customers"), now)
+        wh.replace("analytics.customer_metrics",
+                   marts.merge_customer_metrics(wh.read("analytics.customer_metrics"), new), reads_itself=True)
+
+    _run_together(daily, products, customers)
 
 
 def run_sales_pipeline(
@@ -94,6 +123,7 @@ def run_sales_pipeline(
 
     Tables that do not exist yet read as empty and are created by their first write.
     """
+    checkpoint_dir(wh.spark)
     if batch is not None:
         append_raw_sales(wh, batch, now)
     staging = stage_sales(wh, as_of, now, staging_days)
