@@ -77,9 +77,9 @@ def load_facts(wh: Warehouse, staging: DataFrame, now) -> None:
     )
     # Each appended file covers one contiguous range of sale dates, so the date cut-offs of
     # marts and reports skip whole files and row groups by their statistics.  The id is a
-    # second range key, so a single busy day is still split across several files.
-    n = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = new.repartitionByRange(n, "date_key", "transaction_id").sortWithinPartitions("date_key")
+    # second range key, so a single busy day is still split across several files.  No
+    # partition count is fixed, so AQE merges the ranges of a small daily append into few files.
+    clustered = new.repartitionByRange("date_key", "transaction_id").sortWithinPartitions("date_key")
     wh.append("processed.fact_sales", clustered)
 
 
