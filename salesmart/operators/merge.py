@@ -108,11 +108,12 @@ def assign_keys(
     """
     from salesmart.session import materialize
 
-    spark = new.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_last() for c in order_cols]
+    # Without a fixed count the ranges follow spark.sql.shuffle.partitions and AQE may
+    # merge neighbouring ranges of a small batch; merged ranges stay in key order.
+    by_range = new.repartitionByRange(num_partitions, *order) if num_partitions else new.repartitionByRange(*order)
     ranked = materialize(
-        new.repartitionByRange(n, *order)
+        by_range
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
