@@ -46,3 +46,18 @@ def test_latest_version_uses_partial_group_limit(wh):
     raw = wh.read("raw.sales_transactions")
     p = plan(clean.dedup_latest(raw, ["transaction_id"]))
     assert "WindowGroupLimit" in p
+
+
+def test_calendar_is_broadcast_on_its_size(wh):
+    fact, dates = wh.read("processed.fact_sales"), wh.read("processed.dim_date")
+    p = plan(reports.monthly_trend(fact, dates))
+    assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+
+
+def test_new_rows_reduces_the_target_before_the_anti_join(wh):
+    from salesmart.operators.merge import new_rows
+
+    staging = wh.read("staging.sales_clean")
+    fact = wh.read("processed.fact_sales")
+    p = new_rows(staging, fact, ["transaction_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in p and "LeftAnti" in p
