@@ -12,14 +12,13 @@ reachable over links.
 2. Documents with equal sets become one node, however many copies there are.
 3. Bands of four registers propose candidates: nodes with an equal band meet in a
    bin.  At a similarity of 0.75 a pair misses all 32 bands about once in 200,000.
-4. In each bin all nodes are compared with a pivot, not with each other.  The
+4. In each bin all nodes are compared with one pivot, not with each other.  The
    registers estimate the similarity, corrected for registers that agree by
    chance after compression; only likely pairs are confirmed on their full sets.
-   Nodes that are already in one group need no more comparing.  Bins that still
-   hold several groups are taken up again with new pivots, twice as many each
-   time, until every remaining pair has been compared.  So a bin of a million
-   copies costs a million comparisons, and no pair that could join two groups is
-   left out.
+   This joins the copies of a text into one group, however many there are.
+5. In bins that still hold several groups, registers are compared across groups,
+   in blocks and without writing the pairs down; likely pairs are confirmed as
+   before.  So no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
@@ -41,7 +40,8 @@ BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BAND = 4
-PIVOTS = 4
+FIRST = 32  # registers that are compared first
+PART = 4096  # nodes of a bin that are compared in one step
 SET = ["n_shingles", "set1", "set2"]
 
 
@@ -140,6 +140,11 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return np.clip((equal - chance) / (1 - chance), 0, 1)
 
 
+def _least(similarity: float, registers: int = BUCKETS) -> float:
+    """The estimate from which a pair is looked at closely: four standard errors below the threshold."""
+    return max(0.0, similarity - 4 * (similarity * (1 - similarity) / registers) ** 0.5)
+
+
 def _likely(least: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,39 +183,82 @@ def _shingle_sets(keyed: DataFrame, nodes: DataFrame, bins: DataFrame, shingle:
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) that are similar enough: first by their registers, then by their full sets."""
-    # four standard errors of the estimate below the threshold
-    least = max(0.0, similarity - 4 * (similarity * (1 - similarity) / BUCKETS) ** 0.5)
     percent = round(similarity * 100)
     a, b = (nodes.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("registers").alias(f"r_{k}")) for k in "ab")
     # sets of too different sizes can't be similar enough
     near = pairs.join(a, "a").join(b, "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    likely = near.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(_likely(least), "a bigint, b bigint")
+    likely = near.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(_likely(_least(similarity)), "a bigint, b bigint")
     shared = F.size(F.array_intersect("s_a", "s_b"))
     both = likely.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
     return both.where(100 * shared >= percent * (F.size("s_a") + F.size("s_b") - shared)).select("a", "b")
 
 
+def _whole_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup ordered batches so that none ends inside a bin (a value of the first column)."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        name = batch.column(0).to_numpy()
+        if held and held[-1].column(0)[0].as_py() != name[0]:
+            yield pa.concat_batches(held)
+            held = []
+        last = int(np.append(0, np.flatnonzero(name != name[-1]) + 1)[-1])
+        if last:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _across(similarity: float):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Likely pairs of nodes in one bin and different groups; nodes come ordered by bin and group."""
+        percent, equal = round(similarity * 100), int(_least(similarity, FIRST) * FIRST)
+        ones = np.ones(FIRST, np.int8)
+        for rows in _whole_bins(batches):
+            unit, part, group, node, size = (rows.column(k).to_numpy() for k in range(5))
+            registers = np.frombuffer(b"".join(rows.column(5).to_pylist()), np.uint16).reshape(-1, BUCKETS)
+            first = np.ascontiguousarray(registers[:, :FIRST])  # enough to rule most pairs out
+            ends = np.flatnonzero(np.append(unit[1:] != unit[:-1], True)) + 1
+            turns = np.flatnonzero(np.append((unit[1:] != unit[:-1]) | (group[1:] != group[:-1]), True)) + 1
+            end = ends[np.searchsorted(ends, np.arange(len(unit)), "right")]
+            after = turns[np.searchsorted(turns, np.arange(len(unit)), "right")]  # where the next group begins
+            found = []
+            for k in np.flatnonzero(after < end):
+                other = after[k] + np.flatnonzero((first[after[k] : end[k]] == first[k]).view(np.int8) @ ones >= equal)
+                other = other[(part[other] != part[k]) | (part[k] < 0)]
+                other = other[100 * np.minimum(size[other], size[k]) >= percent * np.maximum(size[other], size[k])]
+                if len(other):
+                    similar = estimated_similarity(registers[other], registers[k], size[other], size[k]) >= _least(similarity)
+                    found.append(np.stack([np.full(similar.sum(), node[k]), node[other[similar]]]))
+            if found:
+                a, b = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    return run
+
+
 def _groups(nodes: DataFrame, sets: DataFrame, bins: DataFrame, similarity: float) -> DataFrame:
     """(node, group) of every node that is linked to another."""
     pairs = bins.where("pivot < node").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    bins = bins.where("pivot < node").select("bin", "node")
-    links, groups, pivots = None, None, PIVOTS
-    while True:
-        found = saved(_confirmed(pairs, nodes, sets, similarity), "near-links")
-        if groups is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = saved(components(links).selectExpr("id AS node", "component AS group"), "near-groups")
-        # a bin is open while its nodes belong to several groups
-        named = bins.select("bin", "node").join(groups, "node", "left").select("bin", "node", F.coalesce("group", "node").alias("group"))
-        several = named.groupBy("bin").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bin")
-        open_bins = saved(named.join(several, "bin"), "open-bins")
-        if open_bins.isEmpty():
-            return groups
-        place = F.row_number().over(Window.partitionBy("bin").orderBy("node"))
-        chosen = saved(open_bins.withColumn("place", place).where(F.col("place") <= pivots).selectExpr("bin", "node AS pivot", "group AS pivot_group"), "pivots")
-        pairs = open_bins.join(chosen, "bin").where("pivot < node AND group <> pivot_group").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-        bins = open_bins.join(chosen.select("bin", F.col("pivot").alias("node")), ["bin", "node"], "left_anti")
-        pivots *= 2
+    stars = saved(_confirmed(pairs, nodes, sets, similarity), "near-links")
+    groups = components(stars).selectExpr("id AS node", "component AS group")
+    # a bin is open while its nodes belong to several groups
+    named = saved(bins.join(groups, "node", "left").select("bin", "node", F.coalesce("group", "node").alias("group")), "near-groups")
+    several = named.groupBy("bin").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high")
+    # a large bin is compared in blocks: parts i and j of it meet in one unit, for every i <= j
+    parts = F.ceil(F.col("n") / PART)
+    part = F.pmod(F.xxhash64("node"), parts)
+    units = F.transform(F.sequence(F.lit(0).cast("bigint"), parts - 1), lambda j: F.struct(F.least(j, part).alias("i"), F.greatest(j, part).alias("j")))
+    spread = named.join(several, "bin").select("node", "group", part.alias("part"), "bin", F.inline(units))
+    # parts i and j are compared with each other only; a part with itself has the unit (i, i)
+    spread = spread.select(F.xxhash64("bin", "i", "j").alias("unit"), F.when(F.col("i") == F.col("j"), -1).otherwise(F.col("part")).alias("part"), "group", "node")
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows, but much work for each
+    full = spread.join(nodes.select("node", "n_shingles", "registers"), "node").select("unit", "part", "group", "node", "n_shingles", "registers")
+    open_pairs = full.repartition(tasks, "unit").sortWithinPartitions("unit", "group").mapInArrow(_across(similarity), "a bigint, b bigint").distinct()
+    return components(stars.unionByName(_confirmed(open_pairs, nodes, sets, similarity))).selectExpr("id AS node", "component AS group")
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75, shingle: int = SHINGLE) -> DataFrame:
