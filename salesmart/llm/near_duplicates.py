@@ -4,13 +4,13 @@ A document is its set of distinct word shingles.  Two documents are linked if
 their sets' Jaccard similarity reaches the threshold, and a group is everything
 reachable over links.
 
-1. Sketch: shingle hashes fall into 128 buckets.  A bucket keeps only its
+1. Sketch: shingle hashes fall into 256 buckets.  A bucket keeps only its
    smallest hash, compressed to 16 bits: the number of leading zeros and the ten
    bits after the first one.  Empty buckets borrow from a filled one, in an order
    that is fixed for each bucket, so registers of short texts agree as often as
    those of long ones.
 2. Documents with equal sets become one node, however many copies there are.
-3. Bands of four registers propose candidates: nodes with an equal band meet in a
+3. 32 bands of four registers propose candidates: nodes with an equal band meet in a
    bin.  At a similarity of 0.75 a pair misses all 32 bands about once in 200,000.
 4. In each bin all nodes are compared with one pivot, not with each other.  The
    registers estimate the similarity, corrected for registers that agree by
@@ -36,10 +36,11 @@ from salesmart.llm.tables import read, saved
 from salesmart.llm.textarrays import constants, mix, ngrams, text_slices, words
 
 SHINGLE = 5
-BUCKET_BITS = 7
+BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BAND = 4
+BANDS = 32
 FIRST = 32  # registers that are compared first
 PART = 4096  # nodes of a bin that are compared in one step
 SET = ["n_shingles", "set1", "set2"]
@@ -124,10 +125,10 @@ def _full_sets(size: int):
 
 def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, bin) for every band of registers."""
-    seeds = constants(BUCKETS // BAND, 71)
+    seeds = constants(BANDS, 71)
     for batch in batches:
         if batch.num_rows:
-            packed = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+            packed = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(batch.num_rows, -1)[:, :BANDS]
             bins = mix(mix(packed) + seeds)
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), bins.shape[1])), pa.array(bins.ravel().view(np.int64))], names=["node", "bin"])
 
@@ -168,10 +169,16 @@ def _sketches(keyed: DataFrame, shingle: int) -> DataFrame:
 
 
 def _candidate_bins(nodes: DataFrame) -> DataFrame:
-    """(bin, node, pivot) of all bins that hold several nodes."""
+    """(bin, node, pivot) of all bins that hold several nodes.
+
+    The pivot is the node that meets most others over all its bins: the original
+    among edited copies, which are closer to it than to each other.
+    """
     bins = nodes.select("node", "registers").mapInArrow(_bands, "node bigint, bin bigint")
-    shared = bins.groupBy("bin").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return saved(bins.join(shared, "bin"), "bins")
+    shared = saved(bins.join(bins.groupBy("bin").agg(F.count("*").alias("n")).where("n > 1"), "bin"), "bins")
+    meets = shared.groupBy("node").agg(F.sum("n").alias("meets"))
+    pivots = shared.join(meets, "node").groupBy("bin").agg(F.max(F.struct("meets", "node")).alias("most")).select("bin", F.col("most.node").alias("pivot"))
+    return saved(shared.drop("n").join(pivots, "bin"), "pivots")
 
 
 def _shingle_sets(keyed: DataFrame, nodes: DataFrame, bins: DataFrame, shingle: int) -> DataFrame:
@@ -181,16 +188,20 @@ def _shingle_sets(keyed: DataFrame, nodes: DataFrame, bins: DataFrame, shingle:
     return saved(texts.select("node", "text").mapInArrow(_full_sets(shingle), "node bigint, shingles array<bigint>"), "shingle-sets")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) that are similar enough: first by their registers, then by their full sets."""
+def _likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose registers allow the similarity."""
     percent = round(similarity * 100)
     a, b = (nodes.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("registers").alias(f"r_{k}")) for k in "ab")
     # sets of too different sizes can't be similar enough
     near = pairs.join(a, "a").join(b, "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    likely = near.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(_likely(_least(similarity)), "a bigint, b bigint")
+    return near.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(_likely(_least(similarity)), "a bigint, b bigint")
+
+
+def _confirmed(likely: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     shared = F.size(F.array_intersect("s_a", "s_b"))
     both = likely.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
-    return both.where(100 * shared >= percent * (F.size("s_a") + F.size("s_b") - shared)).select("a", "b")
+    return both.where(100 * shared >= round(similarity * 100) * (F.size("s_a") + F.size("s_b") - shared)).select("a", "b")
 
 
 def _whole_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,8 +253,8 @@ def _across(similarity: float):
 
 def _groups(nodes: DataFrame, sets: DataFrame, bins: DataFrame, similarity: float) -> DataFrame:
     """(node, group) of every node that is linked to another."""
-    pairs = bins.where("pivot < node").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    stars = saved(_confirmed(pairs, nodes, sets, similarity), "near-links")
+    pairs = bins.where("pivot <> node").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
+    stars = saved(_confirmed(_likely_pairs(pairs, nodes, similarity), sets, similarity), "near-links")
     groups = components(stars).selectExpr("id AS node", "component AS group")
     # a bin is open while its nodes belong to several groups
     named = saved(bins.join(groups, "node", "left").select("bin", "node", F.coalesce("group", "node").alias("group")), "near-groups")
@@ -258,7 +269,7 @@ def _groups(nodes: DataFrame, sets: DataFrame, bins: DataFrame, similarity: floa
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows, but much work for each
     full = spread.join(nodes.select("node", "n_shingles", "registers"), "node").select("unit", "part", "group", "node", "n_shingles", "registers")
     open_pairs = full.repartition(tasks, "unit").sortWithinPartitions("unit", "group").mapInArrow(_across(similarity), "a bigint, b bigint").distinct()
-    return components(stars.unionByName(_confirmed(open_pairs, nodes, sets, similarity))).selectExpr("id AS node", "component AS group")
+    return components(stars.unionByName(_confirmed(open_pairs, sets, similarity))).selectExpr("id AS node", "component AS group")
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75, shingle: int = SHINGLE) -> DataFrame:
