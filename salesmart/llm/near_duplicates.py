@@ -17,8 +17,8 @@ reachable over links.
    chance after compression; only likely pairs are confirmed on their full sets.
    This joins the copies of a text into one group, however many there are.
 5. In bins that still hold several groups, registers are compared across groups,
-   in blocks and without writing the pairs down; likely pairs are confirmed as
-   before.  So no link that could join two groups is left out.
+   in blocks and without writing the pairs down: first a few, then those of a
+   larger sketch that only candidates get.  Likely pairs are confirmed as before.  So no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ MANTISSA_BITS = 10
 BAND = 4
 BANDS = 32
 FIRST = 32  # registers that are compared first
+FINE = 512  # buckets of the larger sketches that candidates get
 PART = 4096  # nodes of a bin that are compared in one step
 SET = ["n_shingles", "set1", "set2"]
 
@@ -118,7 +119,11 @@ def _full_sets(size: int):
         for part in text_slices(batches, "text"):
             owner, hashes = _shingles(part.data, part.offsets, size)
             ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=part.rows.num_rows))])
-            yield pa.RecordBatch.from_arrays([part.rows.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))], names=["node", "shingles"])
+            fine = np.zeros((part.rows.num_rows, FINE), np.uint16)
+            bucket = (hashes >> np.uint64(64 - FINE.bit_length() + 1)).astype(np.int64)
+            fine[owner[::-1], bucket[::-1]] = (hashes[::-1] | np.uint64(1)).astype(np.uint16)  # the smallest hash is written last
+            yield pa.RecordBatch.from_arrays([part.rows.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64))), pa.array([r.tobytes() for r in fine], pa.binary())],
+                                             names=["node", "shingles", "fine"])
 
     return run
 
@@ -185,7 +190,7 @@ def _shingle_sets(keyed: DataFrame, nodes: DataFrame, bins: DataFrame, shingle:
     """(node, shingles) of the nodes that stand in a bin with others, made again from one text each."""
     wanted = nodes.select("node", "source.*").join(bins.select("node").distinct(), "node").withColumnRenamed("id", "of")
     texts = keyed.join(wanted, ["k1", "k2"]).where("id <=> of").dropDuplicates(["k1", "k2"])
-    return saved(texts.select("node", "text").mapInArrow(_full_sets(shingle), "node bigint, shingles array<bigint>"), "shingle-sets")
+    return saved(texts.select("node", "text").mapInArrow(_full_sets(shingle), "node bigint, shingles array<bigint>, fine binary"), "shingle-sets")
 
 
 def _likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
@@ -200,6 +205,7 @@ def _likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> Data
 def _confirmed(likely: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     shared = F.size(F.array_intersect("s_a", "s_b"))
+    sets = sets.select("node", "shingles")
     both = likely.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
     return both.where(100 * shared >= round(similarity * 100) * (F.size("s_a") + F.size("s_b") - shared)).select("a", "b")
 
@@ -230,8 +236,8 @@ def _across(similarity: float):
         ones = np.ones(FIRST, np.int8)
         for rows in _whole_bins(batches):
             unit, part, group, node, size = (rows.column(k).to_numpy() for k in range(5))
-            registers = np.frombuffer(b"".join(rows.column(5).to_pylist()), np.uint16).reshape(-1, BUCKETS)
-            first = np.ascontiguousarray(registers[:, :FIRST])  # enough to rule most pairs out
+            first = np.frombuffer(b"".join(rows.column(5).to_pylist()), np.uint16).reshape(-1, FIRST)  # enough to rule most pairs out
+            fine = np.frombuffer(b"".join(rows.column(6).to_pylist()), np.uint16).reshape(-1, FINE)
             ends = np.flatnonzero(np.append(unit[1:] != unit[:-1], True)) + 1
             turns = np.flatnonzero(np.append((unit[1:] != unit[:-1]) | (group[1:] != group[:-1]), True)) + 1
             end = ends[np.searchsorted(ends, np.arange(len(unit)), "right")]
@@ -242,7 +248,8 @@ def _across(similarity: float):
                 other = other[(part[other] != part[k]) | (part[k] < 0)]
                 other = other[100 * np.minimum(size[other], size[k]) >= percent * np.maximum(size[other], size[k])]
                 if len(other):
-                    similar = estimated_similarity(registers[other], registers[k], size[other], size[k]) >= _least(similarity)
+                    filled = (fine[other] > 0) | (fine[k] > 0)
+                    similar = ((fine[other] == fine[k]) & filled).sum(axis=1) >= _least(similarity, FINE) * filled.sum(axis=1)
                     found.append(np.stack([np.full(similar.sum(), node[k]), node[other[similar]]]))
             if found:
                 a, b = np.concatenate(found, axis=1)
@@ -267,7 +274,8 @@ def _groups(nodes: DataFrame, sets: DataFrame, bins: DataFrame, similarity: floa
     # parts i and j are compared with each other only; a part with itself has the unit (i, i)
     spread = spread.select(F.xxhash64("bin", "i", "j").alias("unit"), F.when(F.col("i") == F.col("j"), -1).otherwise(F.col("part")).alias("part"), "group", "node")
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows, but much work for each
-    full = spread.join(nodes.select("node", "n_shingles", "registers"), "node").select("unit", "part", "group", "node", "n_shingles", "registers")
+    first = nodes.select("node", "n_shingles", F.substring("registers", 1, 2 * FIRST).alias("first"))
+    full = spread.join(first, "node").join(sets.select("node", "fine"), "node").select("unit", "part", "group", "node", "n_shingles", "first", "fine")
     open_pairs = full.repartition(tasks, "unit").sortWithinPartitions("unit", "group").mapInArrow(_across(similarity), "a bigint, b bigint").distinct()
     return components(stars.unionByName(_confirmed(open_pairs, sets, similarity))).selectExpr("id AS node", "component AS group")
 
