@@ -31,23 +31,23 @@ def raw_kpis(raw: DataFrame) -> DataFrame:
     )
 
 
-def raw_kpis_approx(raw: DataFrame, rsd: float = 0.008) -> DataFrame:
-    """``raw_kpis`` with HyperLogLog++ distinct counts (one pass, no distinct shuffle).
-
-    Each task keeps a fixed-size sketch instead of a set of ids, so the
-    distinct counts need no shuffle of ids.  ``rsd=0.008`` gives 2**15
-    registers: a relative standard error of about 0.6%, so a 2% error bound
-    holds at over three standard errors, while the sketch stays small enough
-    to merge quickly.
+def raw_kpis_approx(raw: DataFrame, log2_registers: int = 18) -> DataFrame:
+    """``raw_kpis`` with distinct counts from HyperLogLog sketches: one pass, no shuffle of ids.
+
+    With 2**18 registers the standard error is about 0.2%, so an error of 2% is
+    some ten of them away.
     """
+    def distinct(name: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(name, log2_registers)), F.lit(0)).cast("bigint").alias(f"unique_{name.removesuffix('_id')}s")
+
     return raw.agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.coalesce(
             F.sum(F.when(F.col("status") == F.lit(COMPLETED), F.col("total_amount"))),
             F.lit(0),
         ).cast(schemas.REPORT_SUM).alias("completed_revenue"),
-        F.approx_count_distinct("customer_id", rsd).alias("unique_customers"),
-        F.approx_count_distinct("product_id", rsd).alias("unique_products"),
+        distinct("customer_id"),
+        distinct("product_id"),
     )
 
 

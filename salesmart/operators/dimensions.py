@@ -99,16 +99,13 @@ def load_dim_products(clean: DataFrame, dim: DataFrame, now: dt.datetime | str)
     ``transaction_date`` (NULL dates last), ties by the smallest
     ``transaction_id``.
     """
-    candidates = new_rows(
-        clean.select("product_id", "product_name", "category", "transaction_date", "transaction_id"),
-        dim,
-        ["product_id"],
-    )
+    # one row per product first: a best seller's sales are thinned before any shuffle
     first = dedup_latest(
-        candidates,
+        clean.select("product_id", "product_name", "category", "transaction_date", "transaction_id"),
         ["product_id"],
         order_by=[F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()],
     )
+    first = new_rows(first, dim, ["product_id"])
     now_ts = ts_literal(as_datetime(now))
     rows = first.select(
         "product_id", "product_name", "category", now_ts.alias("created_at"), now_ts.alias("updated_at")

@@ -31,7 +31,7 @@ def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataF
     """
     keys = list(keys)
     src = source.filter(_not_null(keys))
-    present = target.select(*keys).join(src.select(*keys), keys, "left_semi")
+    present = target.select(*keys).join(src.select(*keys).distinct(), keys, "left_semi")
     return src.join(present, keys, "left_anti")
 
 

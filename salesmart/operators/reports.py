@@ -181,10 +181,12 @@ def customer_cohorts(metrics: DataFrame) -> DataFrame:
 
 
 def category_by_month(fact: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
-    j = star_join(fact, dates=dates.select("date_key", "year", "month", "month_name"),
-                  products=products.select("product_key", "category"))
-    g = j.groupBy("year", "month", "month_name", "category").agg(
-        _n().alias("sales_count"), _rev().alias("revenue"), _qty().alias("units_sold")
+    """Sales, revenue and units per month and category; facts are summed per product before they meet the products."""
+    per_product = star_join(fact, dates=dates.select("date_key", "year", "month", "month_name")).groupBy("year", "month", "month_name", "product_key").agg(
+        _n().alias("n"), F.sum("total_amount").alias("r"), F.sum("quantity").alias("q")
+    )
+    g = star_join(per_product, products=products.select("product_key", "category")).groupBy("year", "month", "month_name", "category").agg(
+        F.sum("n").cast("bigint").alias("sales_count"), F.sum("r").cast(schemas.REPORT_SUM).alias("revenue"), F.sum("q").cast("bigint").alias("units_sold")
     )
     return g.orderBy(
         "year", "month", F.col("revenue").desc_nulls_first(), F.col("category").asc_nulls_last()

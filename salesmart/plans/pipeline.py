@@ -95,18 +95,17 @@ def refresh_marts(wh: Warehouse, as_of, now, days: int | None = 1) -> None:
     def daily() -> None:
         new = marts.daily_sales_summary(fact, dates, as_of, now, days)
         wh.replace("analytics.daily_sales_summary",
-                   marts.merge_daily_summary(wh.read("analytics.daily_sales_summary"), new), reads_itself=True)
+                   marts.merge_daily_summary(wh.read("analytics.daily_sales_summary"), new))
 
     def products() -> None:
         new = marts.product_performance(fact, dates, wh.read("processed.dim_products"), as_of, days)
         wh.replace("analytics.product_performance",
-                   marts.merge_product_performance(wh.read("analytics.product_performance"), new),
-                   reads_itself=True)
+                   marts.merge_product_performance(wh.read("analytics.product_performance"), new))
 
     def customers() -> None:
         new = marts.customer_metrics(fact, dates, wh.read("processed.dim_customers"), now)
         wh.replace("analytics.customer_metrics",
-                   marts.merge_customer_metrics(wh.read("analytics.customer_metrics"), new), reads_itself=True)
+                   marts.merge_customer_metrics(wh.read("analytics.customer_metrics"), new))
 
     _run_together(daily, products, customers)
 
@@ -145,7 +144,7 @@ def run_customer_pipeline(
     dim = dimensions.upsert_dim_customers(
         wh.read("raw.customer_data"), wh.read("processed.dim_customers"), now, hours
     )
-    wh.replace("processed.dim_customers", dim, reads_itself=True)
+    wh.replace("processed.dim_customers", dim)
     return wh
 
 

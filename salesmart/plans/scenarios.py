@@ -2,7 +2,7 @@
 
 Many reports read the same warehouse, so each build is kept for the session:
 building it once and reading it many times is how a data team runs reports
-after a nightly load.  A build lives in its own folder below the session's
+after a nightly load.  New input files lead to a new build.  A build lives in its own folder below the session's
 checkpoint folder.
 """
 
@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators.clean import conform_schema
@@ -25,7 +26,7 @@ NOW = dt.datetime(2025, 12, 31, 12, 0, 0)
 # The incremental scenario splits the log at the turn of the year.
 SPLIT_AT = dt.datetime(2025, 1, 1, 0, 0, 0)
 
-_BUILT: dict[tuple[str, str, str], Warehouse] = {}
+_BUILT: dict[tuple, Warehouse] = {}
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,11 +44,18 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, label))
 
 
+def _state(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Changes whenever an input file is added, removed or written again."""
+    files = [f"{folder.rstrip('/')}/{name}.parquet" for name in ("sales_transactions", "customer_feed")]
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(files)
+    return tuple(listed.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first())
+
+
 def _cached(spark: SparkSession, folder: str, label: str, build: Callable[[], Warehouse]) -> Warehouse:
-    key = (spark.sparkContext.applicationId, folder, label)
+    key = (spark.sparkContext.applicationId, folder, label, *_state(spark, folder))
     wh = _BUILT.get(key)
-    # A fresh handle checks storage itself, in case the folder was cleared since.
-    if wh is not None and Warehouse(spark, wh.root).exists("processed.fact_sales"):
+    # Storage is checked, in case the folder was cleared since.
+    if wh is not None and wh.exists("processed.fact_sales"):
         return wh
     wh = build()
     _BUILT[key] = wh

@@ -6,9 +6,11 @@ Parquet folders ``<root>/<layer>/<table>`` read with their declared schema, so
 several warehouses can live side by side in one session.  ``attach`` also
 registers them in the session catalog for ad hoc SQL.
 
-Writes are not transactional: one writer at a time is assumed.  A table whose
-new contents are computed from itself (an upsert) is checkpointed first, so
-overwriting its files cannot pull the rug from under the running plan.
+A table's rows lie in a numbered version folder, ``<root>/<layer>/<table>/v000001``.
+Replacing a table writes the next version, which becomes current by a marker file
+once it is complete: a write that fails half-way leaves the old rows readable, and
+a plan that reads the table while it is replaced keeps its files.  Older versions
+stay until someone removes them.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -16,57 +18,66 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators.clean import conform_schema
-from salesmart.session import materialize
+
+
+CURRENT = "_COMPLETE"
+COMMENT = "salesmart warehouse table"
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Tables known to exist; a table never disappears once written.
-        self._present: set[str] = set()
 
     # -- naming -------------------------------------------------------------
     @staticmethod
     def schema_of(table: str):
         return schemas.WAREHOUSE_TABLES[table]
 
-    def path(self, table: str) -> str:
+    def _base(self, table: str) -> str:
         layer, name = table.split(".", 1)
         return f"{self.root}/{layer}/{name}"
 
+    def _files(self, path: str):
+        """The Hadoop file system of ``path`` and the path as it names it."""
+        at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return at.getFileSystem(self.spark._jsc.hadoopConfiguration()), at
+
+    def _versions(self, table: str) -> tuple[list[int], int | None]:
+        """(all version numbers, the newest complete one)."""
+        fs, base = self._files(self._base(table))
+        if not fs.exists(base):
+            return [], None
+        names = [f.getPath().getName() for f in fs.listStatus(base)]
+        found = sorted(int(n[1:]) for n in names if n[0] == "v" and n[1:].isdigit())
+        for v in reversed(found):
+            if fs.exists(self._files(f"{self._base(table)}/v{v:06d}/{CURRENT}")[1]):
+                return found, v
+        # files put there by hand are version 0
+        return found, 0 if not found and any(n[0] not in "_." for n in names) else None
+
+    def path(self, table: str) -> str:
+        """The folder with the table's current rows."""
+        version = self._versions(table)[1]
+        return f"{self._base(table)}/v{version:06d}" if version else self._base(table)
+
     # -- reading ------------------------------------------------------------
     def exists(self, table: str) -> bool:
-        if table in self._present:
-            return True
-        try:
-            reader = self.spark.read
-            if table in schemas.WAREHOUSE_TABLES:
-                reader = reader.schema(self.schema_of(table))
-            reader.parquet(self.path(table))
-        except AnalysisException:
-            return False
-        self._present.add(table)
-        return True
+        return self._versions(table)[1] is not None
 
     def read(self, table: str) -> DataFrame:
-        """The table with its declared schema; an absent table reads as empty."""
-        schema = self.schema_of(table) if table in schemas.WAREHOUSE_TABLES else None
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            return reader.parquet(self.path(table))
-        except AnalysisException:
-            if schema is None:
-                raise
+        """The table with its declared schema; one that was never created reads as empty."""
+        schema = schemas.WAREHOUSE_TABLES.get(table)
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        if not self.exists(table):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     # -- writing ------------------------------------------------------------
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
@@ -75,23 +86,24 @@ class Warehouse:
         return df
 
     def append(self, table: str, df: DataFrame) -> None:
-        self._conform(table, df).write.mode("append").parquet(self.path(table))
-        self._present.add(table)
+        if self.exists(table):
+            self._conform(table, df).write.mode("append").parquet(self.path(table))
+        else:
+            self.replace(table, df)
 
-    def replace(self, table: str, df: DataFrame, reads_itself: bool = False) -> None:
-        """Overwrite the table; ``reads_itself`` cuts the lineage first."""
-        out = self._conform(table, df)
-        if reads_itself:
-            out = materialize(out)
-        out.write.mode("overwrite").parquet(self.path(table))
-        self._present.add(table)
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Write the new contents beside the old ones and switch over once they are complete."""
+        version = max(self._versions(table)[0], default=0) + 1
+        folder = f"{self._base(table)}/v{version:06d}"
+        self._conform(table, df).write.parquet(folder)
+        fs, marker = self._files(f"{folder}/{CURRENT}")
+        fs.createNewFile(marker)
 
     def create_if_absent(self, table: str) -> bool:
         """Create an empty table with its declared schema; True if it was created."""
         if self.exists(table):
             return False
-        self.spark.createDataFrame([], self.schema_of(table)).write.mode("ignore").parquet(self.path(table))
-        self._present.add(table)
+        self.replace(table, self.spark.createDataFrame([], self.schema_of(table)))
         return True
 
     def init(self) -> list[str]:
@@ -101,23 +113,26 @@ class Warehouse:
     def truncate(self, tables: Iterable[str]) -> None:
         """Empty the tables, keeping their schemas."""
         for t in tables:
-            self.spark.createDataFrame([], self.schema_of(t)).write.mode("overwrite").parquet(self.path(t))
+            self.replace(t, self.spark.createDataFrame([], self.schema_of(t)))
 
     # -- catalog ------------------------------------------------------------
     def attach(self) -> None:
         """Register the layer tables in the session catalog as ``layer.table``.
 
         The catalog entries are external tables over this warehouse's folders;
-        attaching another warehouse re-points them.
+        attaching another warehouse re-points them.  A table of the same name that
+        no warehouse registered is left alone, and raises an error.
         """
+        catalog = self.spark.catalog
         for layer in schemas.LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        taken = [t for t in schemas.WAREHOUSE_TABLES if catalog.tableExists(t) and (catalog.getTable(t).tableType, catalog.getTable(t).description) != ("EXTERNAL", COMMENT)]
+        if taken:
+            raise ValueError(f"the catalog has other tables of these names: {', '.join(taken)}")
         for table in schemas.WAREHOUSE_TABLES:
             self.create_if_absent(table)
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.createTable(
-                table, path=self.path(table), source="parquet", schema=self.schema_of(table)
-            )
+            catalog.createTable(table, path=self.path(table), source="parquet", schema=self.schema_of(table), description=COMMENT)
 
     def sql(self, query: str, params: Mapping[str, Any] | None = None) -> DataFrame:
         """Run parameterised Spark SQL over the attached layers (``:name`` markers)."""
@@ -154,7 +169,7 @@ def layer_counts(wh: Warehouse, tables: Iterable[str]) -> DataFrame:
     spark = wh.spark
     frames = []
     for t in tables:
-        if t in schemas.WAREHOUSE_TABLES and wh.exists(t):
+        if wh.exists(t):
             frames.append(wh.read(t).agg(F.count(F.lit(1)).alias("count"))
                           .select(F.lit(t).alias("layer"), F.col("count").cast("bigint")))
         else:

@@ -26,11 +26,11 @@ PAYMENT_METHODS = ["Credit Card", "Debit Card", "PayPal", "Bank Transfer"]
 ALL_PAYMENT_METHODS = PAYMENT_METHODS + ["Cash"]
 # Status shares of the daily profile: Completed 80%, Pending 15%, Cancelled 5%.
 STATUS_SHARES = [("Completed", Decimal("0.80")), ("Pending", Decimal("0.95")), ("Cancelled", Decimal("1"))]
-MODEL_SUFFIXES = ["Pro", "Max", "Ultra", "Plus", "Standard"]
+MODEL_SUFFIXES = ["Aurora", "Breeze", "Cedar", "Delta", "Ember"]
 
 # Invented words for generated product names, customer names and places.
 ADJECTIVES = ["bright", "compact", "classic", "urban", "silent", "smart", "rapid", "solid", "prime", "vivid"]
-NOUNS = ["Lamp", "Jacket", "Novel", "Chair", "Racket", "Robot", "Kettle", "Backpack", "Speaker", "Puzzle"]
+NOUNS = ["Lantern", "Cardigan", "Almanac", "Trellis", "Kayak", "Marionette", "Teapot", "Satchel", "Barometer", "Yo-yo"]
 SYLLABLES = ["la", "mo", "ri", "ta", "ne", "so", "vi", "ca", "du", "pe", "zo", "ge"]
 CITIES = ["Porto Verde", "Vila Nova", "Campo Alto", "Rio Claro", "Serra Azul", "Lagoa Funda"]
 STATES = ["Norte", "Sul", "Leste", "Oeste", "Centro"]
