@@ -129,7 +129,7 @@ def identify(documents: DataFrame, profiles: dict[str, np.ndarray], text: str =
     alphabetical order.  Columns of these names are replaced.
     """
     names = np.array(sorted(profiles), object)
-    matrix = np.array([profiles[n] / (np.linalg.norm(profiles[n]) or 1) for n in names], np.float32).reshape(len(names), -1)
+    matrix = np.array([profiles[n] / (np.linalg.norm(profiles[n]) or 1) for n in names], np.float32).reshape(len(names), DIMENSIONS)
     documents = documents.drop("lang_pred", "score")
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
