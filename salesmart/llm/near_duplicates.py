@@ -128,13 +128,17 @@ def _full_sets(size: int):
     return run
 
 
+def _bins(bands: np.ndarray) -> np.ndarray:
+    """The bin of each band; equal registers in another band have another bin."""
+    return mix(mix(bands) + constants(BANDS, 71))
+
+
 def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, bin) for every band of registers."""
-    seeds = constants(BANDS, 71)
     for batch in batches:
         if batch.num_rows:
             packed = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(batch.num_rows, -1)[:, :BANDS]
-            bins = mix(mix(packed) + seeds)
+            bins = _bins(packed)
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), bins.shape[1])), pa.array(bins.ravel().view(np.int64))], names=["node", "bin"])
 
 
@@ -236,7 +240,9 @@ def _across(similarity: float):
         ones = np.ones(FIRST, np.int8)
         for rows in _whole_bins(batches):
             unit, part, group, node, size = (rows.column(k).to_numpy() for k in range(5))
-            first = np.frombuffer(b"".join(rows.column(5).to_pylist()), np.uint16).reshape(-1, FIRST)  # enough to rule most pairs out
+            banded = np.frombuffer(b"".join(rows.column(5).to_pylist()), np.uint16).reshape(-1, BAND * BANDS)
+            bands, home = banded.view(np.uint64), rows.column(7).to_numpy().view(np.uint64)
+            first = np.ascontiguousarray(banded[:, :FIRST])  # enough to rule most pairs out
             fine = np.frombuffer(b"".join(rows.column(6).to_pylist()), np.uint16).reshape(-1, FINE)
             ends = np.flatnonzero(np.append(unit[1:] != unit[:-1], True)) + 1
             turns = np.flatnonzero(np.append((unit[1:] != unit[:-1]) | (group[1:] != group[:-1]), True)) + 1
@@ -250,7 +256,11 @@ def _across(similarity: float):
                 if len(other):
                     filled = (fine[other] > 0) | (fine[k] > 0)
                     similar = ((fine[other] == fine[k]) & filled).sum(axis=1) >= _least(similarity, FINE) * filled.sum(axis=1)
-                    found.append(np.stack([np.full(similar.sum(), node[k]), node[other[similar]]]))
+                    other = other[similar]
+                    # a pair that shares several bins is reported by the first of them
+                    band = (bands[other] == bands[k]).argmax(axis=1)
+                    other = other[_bins(bands[k])[band] == home[k]]
+                    found.append(np.stack([np.full(len(other), node[k]), node[other]]))
             if found:
                 a, b = np.concatenate(found, axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
@@ -272,11 +282,11 @@ def _groups(nodes: DataFrame, sets: DataFrame, bins: DataFrame, similarity: floa
     units = F.transform(F.sequence(F.lit(0).cast("bigint"), parts - 1), lambda j: F.struct(F.least(j, part).alias("i"), F.greatest(j, part).alias("j")))
     spread = named.join(several, "bin").select("node", "group", part.alias("part"), "bin", F.inline(units))
     # parts i and j are compared with each other only; a part with itself has the unit (i, i)
-    spread = spread.select(F.xxhash64("bin", "i", "j").alias("unit"), F.when(F.col("i") == F.col("j"), -1).otherwise(F.col("part")).alias("part"), "group", "node")
+    spread = spread.select(F.xxhash64("bin", "i", "j").alias("unit"), "bin", F.when(F.col("i") == F.col("j"), -1).otherwise(F.col("part")).alias("part"), "group", "node")
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows, but much work for each
-    first = nodes.select("node", "n_shingles", F.substring("registers", 1, 2 * FIRST).alias("first"))
-    full = spread.join(first, "node").join(sets.select("node", "fine"), "node").select("unit", "part", "group", "node", "n_shingles", "first", "fine")
-    open_pairs = full.repartition(tasks, "unit").sortWithinPartitions("unit", "group").mapInArrow(_across(similarity), "a bigint, b bigint").distinct()
+    first = nodes.select("node", "n_shingles", F.substring("registers", 1, 2 * BAND * BANDS).alias("banded"))
+    full = spread.join(first, "node").join(sets.select("node", "fine"), "node").select("unit", "part", "group", "node", "n_shingles", "banded", "fine", "bin")
+    open_pairs = full.repartition(tasks, "unit").sortWithinPartitions("unit", "group").mapInArrow(_across(similarity), "a bigint, b bigint")
     return components(stars.unionByName(_confirmed(open_pairs, sets, similarity))).selectExpr("id AS node", "component AS group")
 
 
