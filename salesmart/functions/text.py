@@ -3,7 +3,9 @@
 ``strip_ws`` removes outer Unicode white space (``trim`` removes only spaces).
 ``title_case`` upper-cases the first letter of every run of letters and
 lower-cases the rest, so ``t-shirt pro`` becomes ``T-Shirt Pro`` and
-``o'neil 3rd`` becomes ``O'Neil 3Rd`` (``initcap`` would give ``T-shirt``).
+``o'neil 3rd`` becomes ``O'Neil 3Rd`` (``initcap`` would give ``T-shirt``).  Only
+one-to-one case pairs are used, so a second pass changes nothing: ``ß``, whose capital
+is two letters, stays, and ``İ`` becomes ``i`` without a combining dot.
 """
 
 from __future__ import annotations
@@ -25,8 +27,11 @@ def strip_ws(c: Column | str) -> Column:
 def title_case(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     pieces = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
+
+    def cased_run(p: Column) -> Column:
+        first = F.substring(p, 1, 1)
+        capital = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+        return F.concat(capital, F.lower(F.translate(F.substring(p, 2, 1 << 30), "İ", "i")))
+
+    cased = F.transform(pieces, cased_run)
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))

@@ -29,6 +29,12 @@ CURRENT = "_COMPLETE"
 COMMENT = "salesmart warehouse table"
 
 
+def hadoop_files(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it names it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,9 +50,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def _files(self, path: str):
-        """The Hadoop file system of ``path`` and the path as it names it."""
-        at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return at.getFileSystem(self.spark._jsc.hadoopConfiguration()), at
+        return hadoop_files(self.spark, path)
 
     def _versions(self, table: str) -> tuple[list[int], int | None]:
         """(all version numbers, the newest complete one)."""
@@ -99,6 +103,18 @@ class Warehouse:
         fs, marker = self._files(f"{folder}/{CURRENT}")
         fs.createNewFile(marker)
 
+    def take_in(self, table: str, folder: str) -> None:
+        """Move the data files of ``folder`` into the table.
+
+        Doing it again moves only what is left, so a stop in between neither loses
+        nor doubles rows.  Folder and table must lie in one file system.
+        """
+        self.create_if_absent(table)
+        fs, source = self._files(folder)
+        for path in [f.getPath() for f in fs.listStatus(source)]:
+            if path.getName().startswith("part-") and not fs.rename(path, self._files(f"{self.path(table)}/{path.getName()}")[1]):
+                raise OSError(f"could not move {path.toString()} into {table}")
+
     def create_if_absent(self, table: str) -> bool:
         """Create an empty table with its declared schema; True if it was created."""
         if self.exists(table):

@@ -25,8 +25,12 @@ def write_sales_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**SALES_CSV_OPTIONS).csv(path)
 
 
-def read_sales_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read sales CSV files with the declared feed schema; malformed lines fail the read."""
+def read_sales_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read sales CSV files with the declared feed schema; malformed lines fail the read.
+
+    Values may hold line breaks.  Files known to have none can be read with
+    ``multiline=False``, which lets Spark split large files.
+    """
     return (
         spark.read.schema(schemas.SALES_FEED).options(**SALES_CSV_OPTIONS)
         .option("mode", "FAILFAST").option("multiLine", multiline).csv(path)

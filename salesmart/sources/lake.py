@@ -70,7 +70,7 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType(
         list(schemas.SALES_FEED.fields) + [T.StructField(p, T.IntegerType()) for p in PARTITIONS]
     )
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(root)
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", True).csv(root)  # names may hold line breaks
 
 
 def file_sizes(spark: SparkSession, root: str) -> DataFrame:

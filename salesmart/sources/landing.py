@@ -1,8 +1,8 @@
 """Landed feed files: validation and loading of sales CSV and customer JSON files.
 
 Sales files are daily CSVs with a header, ``"`` quoting and doubled quotes.
-They are read with Spark's CSV source with every field as a string (so the
-reader can split large files) and validated with the same casts the load
+They are read line by line with every field as a string (so large files are
+split and blank lines count) and validated with the same casts the load
 uses: a file is accepted only if its header is the declared one and every
 data line has 11 fields that parse as their declared types.  Customer files
 are single JSON arrays of flat objects, read one document per file.
@@ -42,6 +42,7 @@ def _rel(path_col: Column, root: str) -> Column:
     prefix = local_path(root).rstrip("/") + "/"
     if prefix.startswith("file:"):
         prefix = prefix[len("file:"):]
+    path_col = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))  # Spark reports it URL-encoded
     pos = F.instr(path_col, F.lit(prefix))
     return F.when(pos > 0, F.substring_index(path_col, prefix, -1)).otherwise(path_col)
 
@@ -51,26 +52,30 @@ def _rel(path_col: Column, root: str) -> Column:
 LINE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in SALES_COLUMNS] + [T.StructField(_CORRUPT, T.StringType())]
 )
+FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 LINE_OPTIONS = {
-    "header": "false", "sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT, "recursiveFileLookup": "true", "pathGlobFilter": "*.csv",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "false",
+    "sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def sales_lines(df: DataFrame, root: str) -> DataFrame:
-    """``file_name`` plus the string fields of a CSV line frame read with ``LINE_SCHEMA``."""
-    return df.select(_rel(F.col("_metadata.file_path"), root).alias("file_name"), *SALES_COLUMNS, _CORRUPT)
+    """``file_name`` plus the string fields of every text line in ``value``."""
+    fields = F.from_csv("value", LINE_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " "), LINE_OPTIONS)
+    parsed = df.select(_rel(F.col("_metadata.file_path"), root).alias("file_name"), "value", fields.alias("f"))
+    # a blank line has no fields, which the parser does not report
+    corrupt = F.when(F.trim("value") == "", F.col("value")).otherwise(F.col(f"f.{_CORRUPT}"))
+    return parsed.select("file_name", *[F.col(f"f.{c}").alias(c) for c in SALES_COLUMNS], corrupt.alias(_CORRUPT))
 
 
 def read_sales_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-blank line of the CSV files below ``root`` as 11 string fields.
+    """Every line of the CSV files below ``root`` as 11 string fields.
 
     Columns: ``file_name``, the 11 feed columns as strings, ``_corrupt_line``
     (the raw line when its field count is not 11).  Values are kept verbatim:
     no trimming, and an empty field is NULL.
     """
-    return sales_lines(spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS).csv(root), root)
+    return sales_lines(spark.read.options(**FILE_OPTIONS).text(root), root)
 
 
 def _fits(value: Column, type_name: str) -> Column:
@@ -122,12 +127,12 @@ def validate_sales_files(spark: SparkSession, root: str) -> DataFrame:
 def accepted_sales_lines(lines: DataFrame) -> DataFrame:
     """Data lines of accepted files, typed, in file column order, with ``file_name``.
 
-    The lines are kept with a semi-join on the accepted file names, so no
-    line is shuffled; the input is scanned once for validation and once here.
+    Rejected files are few, so the planner can broadcast their names and no line is
+    shuffled; the input is scanned once for validation and once here.
     """
-    accepted = validate_sales_lines(lines).filter("accepted").select("file_name")
+    rejected = validate_sales_lines(lines).filter("NOT accepted").select("file_name")
     data = sales_line_checks(lines).filter(~F.col("is_header"))
-    kept = data.join(accepted, "file_name", "left_semi")
+    kept = data.join(rejected, "file_name", "left_anti")
     return kept.select("file_name", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SALES_FEED.fields])
 
 
@@ -155,7 +160,10 @@ def read_accepted_sales(spark: SparkSession, root: str) -> DataFrame:
 
 # -- customer JSON --------------------------------------------------------------------
 
-_OBJECTS = "array<map<string,string>>"
+# The document as a field of an object with another field behind it: the parser gets to
+# that one only if nothing else follows the array.
+_WRAPPED = "document array<map<string,string>>, ended boolean"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CUSTOMER_STRINGS = T.ArrayType(
     T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.CUSTOMER_FEED.fields])
 )
@@ -171,14 +179,11 @@ def _bad_date(d: Column) -> Column:
     return d.isNotNull() & ~(d.rlike(_ISO_DATE) & d.try_cast("date").isNotNull())
 
 
-def check_customer_documents(docs: DataFrame) -> DataFrame:
-    """Per document: ``file_name, valid_json, records, bad_dates, accepted``.
-
-    Valid means one JSON array whose elements are all objects.
-    """
-    n = F.json_array_length("content")
-    objects = F.from_json("content", _OBJECTS)
-    valid = n.isNotNull() & objects.isNotNull() & ~F.exists(objects, lambda o: o.isNull())
+def _checked(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns of ``check_customer_documents``."""
+    wrapped = F.from_json(F.concat(F.lit('{"document": '), "content", F.lit(', "ended": true}')), _WRAPPED, _STRICT)
+    objects = wrapped["document"]
+    valid = F.coalesce(wrapped["ended"], F.lit(False)) & objects.isNotNull() & ~F.exists(objects, lambda o: o.isNull())
     parsed = F.from_json("content", _CUSTOMER_STRINGS)
     bad_dates = F.aggregate(
         parsed, F.lit(0).cast("bigint"),
@@ -186,21 +191,30 @@ def check_customer_documents(docs: DataFrame) -> DataFrame:
     )
     out = docs.select(
         "file_name",
+        "content",
         F.coalesce(valid, F.lit(False)).alias("valid_json"),
-        F.when(valid, n.cast("bigint")).alias("records"),
+        F.when(valid, F.size(objects).cast("bigint")).alias("records"),
         F.when(valid, bad_dates).alias("bad_dates"),
     )
     return out.withColumn("accepted", F.col("valid_json") & (F.col("bad_dates") == 0))
 
 
+def check_customer_documents(docs: DataFrame) -> DataFrame:
+    """Per document: ``file_name, valid_json, records, bad_dates, accepted``.
+
+    Valid means one JSON array whose elements are all objects, with nothing
+    before or after it.
+    """
+    return _checked(docs).drop("content")
+
+
 def validate_customer_files(spark: SparkSession, root: str) -> DataFrame:
     return check_customer_documents(read_json_documents(spark, root))
 
 
 def customer_rows(docs: DataFrame) -> DataFrame:
     """Every element of every accepted document, typed, with its ``file_name``."""
-    checked = check_customer_documents(docs).select("file_name", "accepted")
-    elems = docs.join(checked, "file_name").filter("accepted").select(
+    elems = _checked(docs).filter("accepted").select(
         "file_name", F.explode(F.from_json("content", _CUSTOMER_STRINGS)).alias("o")
     )
     cols = [

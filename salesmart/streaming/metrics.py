@@ -4,17 +4,16 @@
 ids seen so far as tables and adding only unseen ones (an anti-join per
 batch), plus one row of batch totals per micro-batch id.
 
-``daily_summary`` keeps the newest valid version of every transaction as
-state (bucketed by a hash of the id, so a micro-batch rewrites only the
-buckets it touches; size ``buckets`` so a typical micro-batch touches few) and applies each change to per-day totals and per-day
-customer counts as a retraction of the old version plus an insertion of the
-new one.  Late rows and newer versions therefore correct the summary as they
-arrive.
+``daily_summary`` keeps the newest valid version of every transaction and, per
+day and customer, the changes each micro-batch made: a retraction of the old
+version plus an insertion of the new one.  Late rows and newer versions therefore
+correct the summary as they arrive.  A batch writes only its own changes, to
+folders of its own, so a stop at any point loses and doubles nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +21,7 @@ from salesmart import schemas
 from salesmart.functions.money import half_up_mean
 from salesmart.operators.clean import filter_valid_sales, tie_break_order
 from salesmart.operators.dashboard import COMPLETED
-from salesmart.session import materialize
-from salesmart.streaming.state import batch_done, mark_batch, read_or_empty
+from salesmart.streaming.state import batch_done, mark_batch, read_batches, read_or_empty, write_batch
 
 _ID_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
 _TOTALS_SCHEMA = schemas.schema_of("batch_id BIGINT, n BIGINT, completed_revenue DECIMAL(20,2)")
@@ -84,16 +82,10 @@ def current_raw_kpis(spark: SparkSession, state: str) -> DataFrame:
 
 # -- daily summary ----------------------------------------------------------------------
 
-VERSION_COLUMNS = [c for c in schemas.column_names(schemas.RAW_SALES)]
-_LATEST_SCHEMA = T.StructType(list(schemas.RAW_SALES.fields) + [T.StructField("bucket", T.IntegerType())])
-_DAY_TOTALS = schemas.schema_of(
-    "summary_date DATE, total_transactions BIGINT, total_revenue DECIMAL(20,2), total_quantity BIGINT"
+VERSION_COLUMNS = schemas.column_names(schemas.RAW_SALES)
+_CHANGES = schemas.schema_of(
+    "summary_date DATE, customer_id STRING, n BIGINT, revenue DECIMAL(20,2), quantity BIGINT"
 )
-_DAY_CUSTOMERS = schemas.schema_of("customer_id STRING, n BIGINT, summary_date DATE, summary_month DATE")
-
-
-def _bucket(c: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
@@ -105,89 +97,57 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
     return counted.select(
         F.to_date("transaction_date").alias("summary_date"),
         "customer_id",
-        s.cast("bigint").alias("dn"),
-        (F.col("total_amount") * s).alias("drev"),
-        (F.col("quantity").cast("bigint") * s).alias("dqty"),
+        s.cast("bigint").alias("n"),
+        (F.col("total_amount") * s).alias("revenue"),
+        (F.col("quantity").cast("bigint") * s).alias("quantity"),
     )
 
 
-def update_daily_summary(
-    spark: SparkSession, stream: DataFrame, state: str, checkpoint: str, buckets: int = 32
-) -> None:
+def update_daily_summary(spark: SparkSession, stream: DataFrame, state: str, checkpoint: str) -> None:
     """Fold every available micro-batch of raw sales into the daily-summary state."""
-    state = state.rstrip("/")
-    latest_path, totals_path, cust_path = f"{state}/latest", f"{state}/day_totals", f"{state}/day_customers"
+    versions, changes = f"{state.rstrip('/')}/versions", f"{state.rstrip('/')}/changes"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, f"{state}/_done", batch_id):
-            return
-        cand = filter_valid_sales(batch.filter(F.col("transaction_id").isNotNull()))
-        cand = cand.select(*VERSION_COLUMNS, _bucket(F.col("transaction_id"), buckets).alias("bucket"),
-                           F.lit(1).alias("_src"))
-        cand = cand.persist()
-        touched = [r["bucket"] for r in cand.select("bucket").distinct().collect()]
-        if not touched:
-            cand.unpersist()
-            mark_batch(spark, f"{state}/_done", batch_id)
-            return
-        old_all = read_or_empty(spark, latest_path, _LATEST_SCHEMA).filter(F.col("bucket").isin(touched))
-        old = old_all.select(*VERSION_COLUMNS, "bucket", F.lit(0).alias("_src"))
-        both = old.unionByName(cand)
-        order = tie_break_order(both.drop("bucket", "_src"), [F.col("created_at").desc_nulls_last()],
+        new = filter_valid_sales(batch.filter(F.col("transaction_id").isNotNull())).select(*VERSION_COLUMNS)
+        # What this batch itself stored before a stop is not part of the old state.
+        stored = read_batches(spark, versions, schemas.RAW_SALES, before=batch_id)
+        stored = stored.join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        old = stored.groupBy("transaction_id").agg(
+            F.max_by(F.struct(*VERSION_COLUMNS), "batch").alias("v")).select("v.*")
+        both = old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
+        order = tie_break_order(old, [F.col("created_at").desc_nulls_last()],
                                 ["transaction_id", "created_at"]) + [F.col("_src").asc()]
         ranked = both.withColumn("_rn", F.row_number().over(Window.partitionBy("transaction_id").orderBy(*order)))
-        winners = materialize(ranked.filter("_rn = 1").drop("_rn"))
-        changed_ids = winners.filter("_src = 1").select("transaction_id")
-        retract = old.join(changed_ids, "transaction_id", "left_semi")
-        add = winners.filter("_src = 1")
-        delta = _contribution(retract, -1).unionByName(_contribution(add, 1))
-        # Read twice below, before the state it derives from is rewritten.
-        delta = delta.persist()
-
-        # Per-day totals: a handful of rows per year, rewritten whole.
-        day_delta = delta.groupBy("summary_date").agg(
-            F.sum("dn").alias("total_transactions"), F.sum("drev").alias("total_revenue"),
-            F.sum("dqty").alias("total_quantity"))
-        totals = read_or_empty(spark, totals_path, _DAY_TOTALS).unionByName(day_delta, allowMissingColumns=True)
-        totals = materialize(totals.groupBy("summary_date").agg(
-            F.sum("total_transactions").cast("bigint").alias("total_transactions"),
-            F.sum("total_revenue").cast(schemas.REPORT_SUM).alias("total_revenue"),
-            F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-        ).filter(F.col("total_transactions") != 0))
-
-        # Per-day customer counts, stored by month: only the touched months are rewritten.
-        # Rows whose count drops to zero are kept, so a touched month always has rows to
-        # overwrite its folder with; readers count only positive rows.
-        months = [r[0] for r in delta.select(F.trunc("summary_date", "month")).distinct().collect()]
-        cust_delta = delta.groupBy("summary_date", "customer_id").agg(F.sum("dn").alias("n"))
-        cust_old = read_or_empty(spark, cust_path, _DAY_CUSTOMERS).filter(F.col("summary_month").isin(months))
-        cust = cust_old.drop("summary_month").unionByName(cust_delta).groupBy("summary_date", "customer_id").agg(
-            F.sum("n").cast("bigint").alias("n"))
-        cust = materialize(cust.withColumn("summary_month", F.trunc("summary_date", "month")))
-        if months:
-            (cust.select("customer_id", "n", "summary_date", "summary_month").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("summary_month").parquet(cust_path))
-        totals.write.mode("overwrite").parquet(totals_path)
-        (winners.select(*VERSION_COLUMNS, "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(latest_path))
-        delta.unpersist()
-        cand.unpersist()
-        mark_batch(spark, f"{state}/_done", batch_id)
+        newest = write_batch(ranked.filter("_rn = 1 AND _src = 1").select(*VERSION_COLUMNS), versions, batch_id)
+
+        added = spark.read.schema(schemas.RAW_SALES).parquet(newest)
+        replaced = old.join(added.select("transaction_id"), "transaction_id", "left_semi")
+        change = _contribution(replaced, -1).unionByName(_contribution(added, 1))
+        write_batch(_summed(change, "summary_date", "customer_id"), changes, batch_id)
 
     _run(stream, fold, checkpoint)
 
 
+def _summed(changes: DataFrame, *keys: str) -> DataFrame:
+    return changes.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.sum("revenue").cast(schemas.REPORT_SUM).alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+    )
+
+
 def current_daily_summary(spark: SparkSession, state: str) -> DataFrame:
     """The daily summary from the state: totals per day and distinct customers per day."""
-    state = state.rstrip("/")
-    totals = read_or_empty(spark, f"{state}/day_totals", _DAY_TOTALS)
-    buyers = read_or_empty(spark, f"{state}/day_customers", _DAY_CUSTOMERS).filter("n > 0").groupBy(
-        "summary_date").agg(F.count(F.lit(1)).alias("unique_customers"))
-    return totals.join(buyers, "summary_date", "left").select(
+    changes = read_batches(spark, f"{state.rstrip('/')}/changes", _CHANGES)
+    days = _summed(changes, "summary_date", "customer_id").groupBy("summary_date").agg(
+        F.sum("n").alias("total_transactions"), F.sum("revenue").alias("revenue"),
+        F.sum("quantity").alias("total_quantity"), F.count_if(F.col("n") > 0).alias("unique_customers"),
+    ).filter(F.col("total_transactions") != 0)
+    return days.select(
         "summary_date",
         "total_transactions",
-        F.col("total_revenue").cast(schemas.MONEY_SUM).alias("total_revenue"),
+        F.col("revenue").cast(schemas.MONEY_SUM).alias("total_revenue"),
         "total_quantity",
-        half_up_mean(F.col("total_revenue"), F.col("total_transactions")).alias("avg_transaction_value"),
-        F.coalesce(F.col("unique_customers"), F.lit(0)).cast("bigint").alias("unique_customers"),
+        half_up_mean(F.col("revenue").cast(schemas.REPORT_SUM), F.col("total_transactions")).alias("avg_transaction_value"),
+        "unique_customers",
     )

@@ -1,11 +1,49 @@
-"""Small helpers for state kept in tables by ``foreachBatch`` jobs."""
+"""Small helpers for state kept in tables by ``foreachBatch`` jobs.
+
+``write_batch`` gives every micro-batch a folder of its own and writes it once: a
+batch that is replayed after a stop finds what it completed before, and
+``read_batches`` ignores attempts that did not complete.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from salesmart.plans.warehouse import CURRENT, hadoop_files
+
+
+def _complete(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each completely written batch below ``root``, by batch id."""
+    fs, pattern = hadoop_files(spark, f"{root}/batch=*/try=*/{CURRENT}")
+    folders = sorted(str(f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or [])
+    return {int(f.rsplit("batch=", 1)[1].split("/")[0]): f for f in folders}
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write a micro-batch's rows unless an earlier attempt completed; returns their folder."""
+    spark = df.sparkSession
+    done = _complete(spark, root).get(batch_id)
+    if done:
+        return done
+    folder = f"{root}/batch={batch_id}/try=t{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    fs, marker = hadoop_files(spark, f"{folder}/{CURRENT}")
+    fs.createNewFile(marker)
+    return folder
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of all complete batches (those before ``before``), with their ``batch`` id."""
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
+    folders = [f for b, f in _complete(spark, root).items() if before is None or b < before]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:

@@ -20,7 +20,7 @@ def test_strip_and_title_case(spark):
 
 
 def test_title_case_is_idempotent(spark):
-    df = spark.createDataFrame([("t-shirt pro",), ("o'neil 3rd",)], "s string")
+    df = spark.createDataFrame([("t-shirt pro",), ("o'neil 3rd",), ("ßeta",), ("aİb",), ("ǰab",)], "s string")
     once = df.select(title_case("s").alias("s"))
     twice = once.select(title_case("s").alias("s"))
     assert once.collect() == twice.collect()

@@ -12,7 +12,7 @@ from tests.helpers import rows, same_multiset
 
 # Made-up sales with awkward text for the round trip.
 SALES = [
-    ("t1", dt.datetime(2025, 1, 2, 3, 4, 5, 678901), " C1 ", "P1", '  comma, "quote"  ', "\tToys ", 1, Decimal("1.10"), "Cash", None, Decimal("1.10")),
+    ("t1", dt.datetime(2025, 1, 2, 3, 4, 5, 678901), " C1 ", "P1", '  comma, "quote"\nsecond line  ', "\tToys ", 1, Decimal("1.10"), "Cash", None, Decimal("1.10")),
     ("t2", None, None, None, "x" * 300, "", None, None, None, "Pending", None),
 ]
 

@@ -29,6 +29,7 @@ def test_sales_files_accepted_or_rejected_whole(spark, scratch):
     write(scratch, "sales/2025/12/31/word.csv", "\n".join([HEADER, GOOD.replace(",2,10.50,", ",two,10.50,")]) + "\n")
     write(scratch, "sales/2025/12/31/comma.csv", "\n".join([HEADER, GOOD.replace(",21.00", ',"21,00"')]) + "\n")
     write(scratch, "sales/2025/12/31/header.csv", "\n".join([HEADER.replace("status,total_amount", "total_amount,status"), GOOD2]) + "\n")
+    write(scratch, "sales/2025/12/31/blank line.csv", "\n".join([HEADER, GOOD, "", GOOD2]) + "\n")
     val = {r.file_name: (r.data_lines, r.bad_lines, r.accepted) for r in landing.validate_sales_files(spark, scratch).collect()}
     assert val == {
         "sales/2025/12/31/ok.csv": (3, 0, True),
@@ -37,6 +38,7 @@ def test_sales_files_accepted_or_rejected_whole(spark, scratch):
         "sales/2025/12/31/word.csv": (1, 1, False),
         "sales/2025/12/31/comma.csv": (1, 1, False),
         "sales/2025/12/31/header.csv": (1, 1, False),
+        "sales/2025/12/31/blank line.csv": (3, 1, False),
     }
     result = landing.load_sales_files(spark, scratch, NOW)
     got = result.rows.collect()
@@ -59,6 +61,10 @@ def test_customer_files(spark, scratch):
     write(scratch, "customers/date.json", f"[{CUSTOMER.replace('2024-01-02', '02/01/2024')}]")
     write(scratch, "customers/empty.json", "[]")
     write(scratch, "customers/scalars.json", "[1, 2]")
+    write(scratch, "customers/text.json", f"[{CUSTOMER}] and more")
+    write(scratch, "customers/two.json", f"[{CUSTOMER}]\n[{CUSTOMER}]")
+    write(scratch, "customers/quotes.json", "[{'customer_id': 'CUST_3'}]")
+    write(scratch, "customers/object.json", CUSTOMER)
     val = {r.file_name: tuple(r)[1:] for r in landing.validate_customer_files(spark, scratch).collect()}
     assert val == {
         "customers/a.json": (True, 3, 0, True),
@@ -66,6 +72,10 @@ def test_customer_files(spark, scratch):
         "customers/date.json": (True, 1, 1, False),
         "customers/empty.json": (True, 0, 0, True),
         "customers/scalars.json": (False, None, None, False),
+        "customers/text.json": (False, None, None, False),
+        "customers/two.json": (False, None, None, False),
+        "customers/quotes.json": (False, None, None, False),
+        "customers/object.json": (False, None, None, False),
     }
     rows = landing.load_customer_files(spark, scratch, NOW).rows.collect()
     assert len(rows) == 3

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -49,7 +50,7 @@ def test_streaming_daily_summary_equals_batch_mart(spark, sf_small, scratch):
     for i, land in enumerate(_land_in_waves(sales, root, 4)):
         land()
         if i % 2 == 1:
-            metrics.update_daily_summary(spark, _stream(spark, root), state, ck, buckets=8)
+            metrics.update_daily_summary(spark, _stream(spark, root), state, ck)
     got = metrics.current_daily_summary(spark, state)
     wh = Warehouse(spark, scratch + "/wh")
     pipeline.run_sales_pipeline(wh, sales, dt.date(2025, 12, 31), NOW, None, None)
@@ -100,9 +101,9 @@ def test_daily_summary_moves_a_corrected_sale_to_its_new_day(spark, scratch):
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_SALES.fields])
 
     typed(first).write.parquet(root + "/a")
-    metrics.update_daily_summary(spark, _stream(spark, root), state, ck, buckets=4)
+    metrics.update_daily_summary(spark, _stream(spark, root), state, ck)
     typed(second).write.parquet(root + "/b")
-    metrics.update_daily_summary(spark, _stream(spark, root), state, ck, buckets=4)
+    metrics.update_daily_summary(spark, _stream(spark, root), state, ck)
     got = {r.summary_date: (r.total_transactions, r.total_revenue, r.unique_customers)
            for r in metrics.current_daily_summary(spark, state).collect()}
     from decimal import Decimal
@@ -111,3 +112,50 @@ def test_daily_summary_moves_a_corrected_sale_to_its_new_day(spark, scratch):
         dt.date(2025, 12, 1): (1, Decimal("10.00"), 1),
         dt.date(2025, 12, 3): (1, Decimal("7.00"), 1),
     }
+
+
+class Stopped(Exception):
+    pass
+
+
+def _stop_after(monkeypatch, module, name, calls):
+    """Let ``module.name`` work ``calls`` times and fail right after the last of them."""
+    real, left = getattr(module, name), [calls]
+
+    def wrapped(*args, **kwargs):
+        out = real(*args, **kwargs)
+        left[0] -= 1
+        if left[0] == 0:
+            raise Stopped
+        return out
+
+    monkeypatch.setattr(module, name, wrapped)
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_daily_summary_is_exact_after_a_stop_between_writes(spark, scratch, monkeypatch, writes):
+    # One made-up sale for the test.
+    sale = ("T1", "2025-12-01 10:00:00", "C1", "P1", "n", "c", "1", "5.00", "5.00", "Cash", "Completed", "2025-12-01 11:00:00")
+    df = spark.createDataFrame([sale], ",".join(f"{c} string" for c in schemas.column_names(schemas.RAW_SALES)))
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_SALES.fields]).write.parquet(scratch + "/in")
+    with monkeypatch.context() as m:
+        _stop_after(m, metrics, "write_batch", writes)
+        with pytest.raises(Exception):
+            metrics.update_daily_summary(spark, _stream(spark, scratch + "/in"), scratch + "/state", scratch + "/ck")
+    metrics.update_daily_summary(spark, _stream(spark, scratch + "/in"), scratch + "/state", scratch + "/ck")
+    got = metrics.current_daily_summary(spark, scratch + "/state").collect()
+    assert [(r.total_transactions, str(r.total_revenue), r.unique_customers) for r in got] == [(1, "5.00", 1)]
+
+
+@pytest.mark.parametrize("step", ["write_batch", "take_in"])
+def test_file_ingest_is_exact_after_a_stop(spark, scratch, monkeypatch, step):
+    os.makedirs(scratch + "/landing")
+    with open(scratch + "/landing/a b.csv", "w") as fh:  # a made-up sale
+        fh.write(f"{landing.SALES_HEADER}\nid1,2025-12-01 10:00:00,CUST_1,PROD_1,n,c,1,1.00,Cash,Completed,1.00\n")
+    wh = Warehouse(spark, scratch + "/wh")
+    with monkeypatch.context() as m:
+        _stop_after(m, ingest if step == "write_batch" else Warehouse, step, 1)
+        with pytest.raises(Exception):
+            ingest.ingest_landed_sales(spark, scratch + "/landing", wh, scratch + "/ck", NOW)
+    ingest.ingest_landed_sales(spark, scratch + "/landing", wh, scratch + "/ck", NOW)
+    assert [r.transaction_id for r in wh.read("raw.sales_transactions").collect()] == ["id1"]
