@@ -7,10 +7,15 @@ filter does not know stands in one document only, so it never leaves its task.
 Only the other lines are shuffled, to be counted exactly.  The filters grow with
 the number of lines up to a fixed size; beyond it more lines go through to the
 count, which never changes a result.
+
+A line that very many documents hold would put all its rows into one task of a
+join.  Lines with more than a thousandth of the counted rows are fewer than a
+thousand, so those are broadcast, and only the others are joined by a shuffle.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -28,6 +33,8 @@ MIN_DOCUMENTS = 10
 LEAST_BITS, MOST_BITS = 20, 27
 SEGMENT_BITS = 19
 PROBES = 3
+FREQUENT = 1000  # a line with more than this fraction of the rows is joined by broadcast
+LONGEST_NAME = 32
 
 
 def line_keys(text: str) -> list[bytes]:
@@ -35,6 +42,11 @@ def line_keys(text: str) -> list[bytes]:
     return [line.strip(BLANK) for line in text.encode().lower().split(b"\n")]
 
 
+def _name(key: bytes) -> bytes:
+    """What stands for a line in the shuffle: itself if it is short, else a longer mark with its digest."""
+    return key if len(key) <= LONGEST_NAME else b"#" + hashlib.sha256(key).digest()
+
+
 def _few(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of 256 rows with their texts (the column ``text``; null counts as empty) as Python strings."""
     for batch in batches:
@@ -93,7 +105,7 @@ def without_common_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
 
     Lines are compared without outer white space and with A-Z in lower case;
     blank lines always stay.  With ``keep_first`` the document with the smallest
-    id keeps such a line.  The other lines stay as they are, joined by ``\\n``.
+    id (null is the smallest) keeps such a line.  The other lines stay as they are, joined by ``\\n``.
     ``n_lines`` counts a text's lines before, ``n_dropped`` those removed; these
     names replace columns that are called the same.  A null text counts as
     empty and comes back empty.  Each row counts as a document, equal rows too.
@@ -101,7 +113,7 @@ def without_common_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     spark = documents.sparkSession
     documents = documents.drop("n_lines", "n_dropped").withColumn(text, F.coalesce(F.col(text).cast("string"), F.lit("")))
     # rows are recognised by id and content: the input is read more than once
-    key = F.struct(F.xxhash64(text).alias("k1"), F.hash(text).alias("k2"), F.col(doc_id).alias("id"))
+    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("k1"), F.hash(text).alias("k2"))
     texts = documents.select(F.col(text).alias("text"))
     bits, repeats = repeat_filter(texts)
     known = spark.sparkContext.broadcast(repeats)
@@ -114,13 +126,15 @@ def without_common_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
             at = _places(_hashes(flat), bits)
             hit = (table[at >> 3] >> (7 - (at & 7)) & 1).all(axis=1)
             owner = np.repeat(np.arange(len(few)), [len(ks) for ks in keys])
-            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(owner[hit])), pa.array(flat, pa.binary()).filter(pa.array(hit))], names=["of", "line"])
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(owner[hit])), pa.array([_name(flat[k]) for k in np.flatnonzero(hit)], pa.binary())], names=["of", "line"])
 
     keyed = documents.select(key.alias("of"), F.col(text).alias("text"))
     of = keyed.schema["of"].dataType.simpleString()
     found = saved(keyed.mapInArrow(suspects, f"of {of}, line binary"), "repeated-lines")
     common = found.groupBy("line").agg(F.count("*").alias("n"), F.min("of").alias("first")).where(F.col("n") >= min_documents)
-    drops = found.join(common, "line")
+    most = found.count() // FREQUENT
+    frequent, others = F.broadcast(common.where(F.col("n") > most)), common.where(F.col("n") <= most)
+    drops = found.join(frequent, "line").unionByName(found.join(frequent, "line", "left_anti").join(others, "line"))
     if keep_first:
         drops = drops.where(~F.col("of").eqNullSafe(F.col("first")))
     drops = drops.groupBy("of").agg(F.collect_set("line").alias("_drop"))
@@ -134,7 +148,7 @@ def without_common_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
                 lines = t.split("\n")
                 if gone:
                     gone = set(gone)
-                    kept = [line for line, k in zip(lines, line_keys(t), strict=True) if k not in gone]
+                    kept = [line for line, k in zip(lines, line_keys(t), strict=True) if _name(k) not in gone]
                     out.append("\n".join(kept))
                     dropped.append(len(lines) - len(kept))
                 else:

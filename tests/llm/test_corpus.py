@@ -81,6 +81,18 @@ def test_common_lines(docs):
     assert first.count() == 1
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_frequent_and_rare_common_lines(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(lines, "FREQUENT", 10)  # so that 300 rows hold lines of both kinds
+    long = "a long line that many texts share " * 3
+    rows = [(k, "\n".join(["Everywhere", f"own {k}", *[long] * (k < 12), *["in ten"] * (k % 30 == 0), *["in nine"] * (k < 9)])) for k in range(300)]
+    common = {"Everywhere", long, "in ten"}
+    first = {"Everywhere": 0, long: 0, "in ten": 0} if keep_first else {}
+    expected = {k: "\n".join(line for line in t.split("\n") if line not in common or first.get(line) == k) for k, t in rows}
+    out = lines.without_common_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), keep_first=keep_first)
+    assert {r.doc_id: r.text for r in out.collect()} == expected
+
+
 def test_language_of_unseen_texts(spark):
     rnd = random.Random(3)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["sch", "er", "ung"], "cc": ["я", "ко", "ть"]}
