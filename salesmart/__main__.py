@@ -1,4 +1,4 @@
-"""Run one job from the command line: ``python -m salesmart JOB FOLDER [--write PATH] [--show N]``.
+"""Run one job from the command line: ``python -m salesmart JOB FOLDER [--now TIME] [--write PATH] [--show N]``.
 
 ``FOLDER`` holds the input tables as Parquet (``sales_transactions.parquet``,
 ``customer_feed.parquet``, ``product_feed.parquet``).  The result is shown, or
@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 
 from salesmart.plans import jobs
+from salesmart.plans.scenarios import RUN_TIME_SETTING
 from salesmart.session import build_session
 
 
@@ -21,8 +22,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder")
     parser.add_argument("--write", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--now", help="the time at which the job acts, as 2025-12-31T12:00:00")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"salesmart-{args.job}")
+    if args.now:
+        spark.conf.set(RUN_TIME_SETTING, args.now)
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)

@@ -19,11 +19,11 @@ from salesmart.operators.merge import insert_ignore, new_rows
 from salesmart.operators.star import sales_star as star_frame
 from salesmart.plans import pipeline
 from salesmart.plans.scenarios import (
-    AS_OF,
-    NOW,
     first_batch_warehouse,
     new_warehouse,
     read_input,
+    run_day,
+    run_time,
     sales_warehouse,
     standard_warehouse,
     two_batch_warehouse,
@@ -39,7 +39,7 @@ def _sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.clean_sales(_sales(spark, folder), AS_OF, NOW, days=None)
+    return clean.clean_sales(_sales(spark, folder), run_day(spark), run_time(spark), days=None)
 
 
 def _star(wh: Warehouse) -> DataFrame:
@@ -55,7 +55,7 @@ def clean_sales_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staging snapshot of the whole raw log, written and read back."""
     wh = new_warehouse(spark, "staging")
     wh.append("raw.sales_transactions", _sales(spark, folder))
-    return pipeline.stage_sales(wh, AS_OF, NOW, days=None)
+    return pipeline.stage_sales(wh, run_day(spark), run_time(spark), days=None)
 
 
 def filter_valid_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def filter_valid_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_in_lookback(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.filter_recent_days(_sales(spark, folder), "transaction_date", AS_OF, REPORT_DAYS)
+    return clean.filter_recent_days(_sales(spark, folder), "transaction_date", run_day(spark), REPORT_DAYS)
 
 
 def latest_sale_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,25 +87,25 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 
 def load_placeholder_customers(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.load_placeholder_customers(
-        _staging(spark, folder), _empty(spark, schemas.DIM_CUSTOMERS), AS_OF, NOW
+        _staging(spark, folder), _empty(spark, schemas.DIM_CUSTOMERS), run_day(spark), run_time(spark)
     )
 
 
 def load_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.load_dim_products(_staging(spark, folder), _empty(spark, schemas.DIM_PRODUCTS), NOW)
+    return dimensions.load_dim_products(_staging(spark, folder), _empty(spark, schemas.DIM_PRODUCTS), run_time(spark))
 
 
 def upsert_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The placeholder dimension after the last 24 hours of the customer feed."""
     placeholders = materialize(load_placeholder_customers(spark, folder))
-    return dimensions.upsert_dim_customers(read_input(spark, folder, "customer_feed"), placeholders, NOW, hours=24)
+    return dimensions.upsert_dim_customers(read_input(spark, folder, "customer_feed"), placeholders, run_time(spark), hours=24)
 
 
 def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     staging = materialize(_staging(spark, folder))
-    customers = dimensions.load_placeholder_customers(staging, _empty(spark, schemas.DIM_CUSTOMERS), AS_OF, NOW)
-    products = dimensions.load_dim_products(staging, _empty(spark, schemas.DIM_PRODUCTS), NOW)
-    return facts.load_fact_sales(staging, customers, products, _empty(spark, schemas.FACT_SALES), NOW)
+    customers = dimensions.load_placeholder_customers(staging, _empty(spark, schemas.DIM_CUSTOMERS), run_day(spark), run_time(spark))
+    products = dimensions.load_dim_products(staging, _empty(spark, schemas.DIM_PRODUCTS), run_time(spark))
+    return facts.load_fact_sales(staging, customers, products, _empty(spark, schemas.FACT_SALES), run_time(spark))
 
 
 def first_product_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,11 +136,11 @@ def resume_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after its dimensions, then rerun from the start (raw batch replayed)."""
     wh = new_warehouse(spark, "resume")
     batch = _sales(spark, folder)
-    pipeline.append_raw_sales(wh, batch, NOW)
-    staging = pipeline.stage_sales(wh, AS_OF, NOW, days=None)
-    pipeline.load_dimensions(wh, staging, AS_OF, NOW)
+    pipeline.append_raw_sales(wh, batch, run_time(spark))
+    staging = pipeline.stage_sales(wh, run_day(spark), run_time(spark), days=None)
+    pipeline.load_dimensions(wh, staging, run_day(spark), run_time(spark))
     # The rerun starts from scratch, replaying the raw append.
-    pipeline.run_sales_pipeline(wh, batch, AS_OF, NOW, staging_days=None, mart_days=None)
+    pipeline.run_sales_pipeline(wh, batch, run_day(spark), run_time(spark), staging_days=None, mart_days=None)
     return pipeline.fact_rows_with_ids(wh)
 
 
@@ -196,7 +196,7 @@ def mart_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     wh = sales_warehouse(spark, folder)
-    return segments.customer_segments(wh.read("analytics.customer_metrics"), AS_OF)
+    return segments.customer_segments(wh.read("analytics.customer_metrics"), run_day(spark))
 
 
 # -- reports ------------------------------------------------------------------------
@@ -206,12 +206,12 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_overview(_wh(spark, folder).read("processed.fact_sales"), AS_OF, REPORT_DAYS)
+    return reports.sales_overview(_wh(spark, folder).read("processed.fact_sales"), run_day(spark), REPORT_DAYS)
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return reports.daily_sales(wh.read("processed.fact_sales"), wh.read("processed.dim_date"), AS_OF, REPORT_DAYS)
+    return reports.daily_sales(wh.read("processed.fact_sales"), wh.read("processed.dim_date"), run_day(spark), REPORT_DAYS)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,7 +354,7 @@ def sale_date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(_staging(spark, folder), NOW)
+    return quality.quality_report(_staging(spark, folder), run_time(spark))
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,10 +479,8 @@ def export_marts_to_database(spark: SparkSession, folder: str) -> DataFrame:
     props = {"driver": DERBY_DRIVER}
     for table, target in MART_TABLES.items():
         jdbc.write_jdbc(wh.read(table), url, target, "overwrite", props)
-    metrics = wh.read("analytics.customer_metrics")
-    lo, hi = jdbc.numeric_bounds(metrics, "total_purchases")
-    back = jdbc.read_jdbc(spark, url, MART_TABLES["analytics.customer_metrics"], props,
-                          partitioning=("total_purchases", lo, hi + 1, 4))
+    cuts = jdbc.even_cuts(wh.read("analytics.customer_metrics"), "total_spent", 4)
+    back = jdbc.read_ranges(spark, url, MART_TABLES["analytics.customer_metrics"], "total_spent", cuts, props)
     return clean.conform_schema(back, schemas.CUSTOMER_METRICS)
 
 
@@ -496,7 +494,7 @@ def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.sources import generate
 
     n = _sales(spark, folder).count()
-    return generate.generate_sales(spark, n, GENERATOR_SEED, NOW - dt.timedelta(days=1), NOW, "daily")
+    return generate.generate_sales(spark, n, GENERATOR_SEED, run_time(spark) - dt.timedelta(days=1), run_time(spark), "daily")
 
 
 def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,7 +502,7 @@ def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.sources import generate
 
     n = read_input(spark, folder, "customer_feed").count()
-    return generate.generate_customers(spark, n, GENERATOR_SEED, AS_OF)
+    return generate.generate_customers(spark, n, GENERATOR_SEED, run_day(spark))
 
 
 def generate_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ from salesmart.plans import pipeline
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import scratch_path
 
-# The run date of the packaged jobs: the day after the last sale of the log.
+# When the packaged jobs run, unless the session's setting RUN_TIME_SETTING names another time.
+RUN_TIME_SETTING = "salesmart.runTime"
 AS_OF = dt.date(2025, 12, 31)
 NOW = dt.datetime(2025, 12, 31, 12, 0, 0)
 # The incremental scenario splits the log at the turn of the year.
@@ -29,6 +30,16 @@ SPLIT_AT = dt.datetime(2025, 1, 1, 0, 0, 0)
 _BUILT: dict[tuple, Warehouse] = {}
 
 
+def run_time(spark: SparkSession) -> dt.datetime:
+    """The time at which the session's jobs act: load times are stamped with it, lookbacks end at it."""
+    setting = spark.conf.get(RUN_TIME_SETTING, None)
+    return dt.datetime.fromisoformat(setting) if setting else NOW
+
+
+def run_day(spark: SparkSession) -> dt.date:
+    return run_time(spark).date()
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table ``<folder>/<name>.parquet``, cast to its declared schema."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -52,7 +63,7 @@ def _state(spark: SparkSession, folder: str) -> tuple[int, int]:
 
 
 def _cached(spark: SparkSession, folder: str, label: str, build: Callable[[], Warehouse]) -> Warehouse:
-    key = (spark.sparkContext.applicationId, folder, label, *_state(spark, folder))
+    key = (spark.sparkContext.applicationId, folder, label, run_time(spark), *_state(spark, folder))
     wh = _BUILT.get(key)
     # Storage is checked, in case the folder was cleared since.
     if wh is not None and wh.exists("processed.fact_sales"):
@@ -68,7 +79,7 @@ def sales_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     def build() -> Warehouse:
         wh = new_warehouse(spark, "sales")
         wh.append("raw.sales_transactions", read_input(spark, folder, "sales_transactions"))
-        return pipeline.run_sales_pipeline(wh, None, AS_OF, NOW, staging_days=None, mart_days=None)
+        return pipeline.run_sales_pipeline(wh, None, run_day(spark), run_time(spark), staging_days=None, mart_days=None)
 
     return _cached(spark, folder, "sales", build)
 
@@ -79,8 +90,8 @@ def standard_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     def build() -> Warehouse:
         wh = new_warehouse(spark, "standard")
         wh.append("raw.sales_transactions", read_input(spark, folder, "sales_transactions"))
-        pipeline.run_sales_pipeline(wh, None, AS_OF, NOW, staging_days=None, mart_days=None)
-        return pipeline.run_customer_pipeline(wh, read_input(spark, folder, "customer_feed"), NOW, hours=None)
+        pipeline.run_sales_pipeline(wh, None, run_day(spark), run_time(spark), staging_days=None, mart_days=None)
+        return pipeline.run_customer_pipeline(wh, read_input(spark, folder, "customer_feed"), run_time(spark), hours=None)
 
     return _cached(spark, folder, "standard", build)
 
@@ -93,7 +104,7 @@ def two_batch_warehouse(spark: SparkSession, folder: str, mart_days: int | None
         sales = read_input(spark, folder, "sales_transactions")
         first, second = pipeline.raw_batch_before(sales, SPLIT_AT)
         pipeline.run_sales_pipeline(wh, first, SPLIT_AT.date(), SPLIT_AT, staging_days=None, mart_days=mart_days)
-        return pipeline.run_sales_pipeline(wh, second, AS_OF, NOW, staging_days=None, mart_days=mart_days)
+        return pipeline.run_sales_pipeline(wh, second, run_day(spark), run_time(spark), staging_days=None, mart_days=mart_days)
 
     return _cached(spark, folder, f"two-batch-{mart_days}", build)
 

@@ -62,3 +62,15 @@ def test_jdbc_round_trip_with_partitioned_read(spark):
     back = jdbc.read_jdbc(spark, url, "T_ROUND_TRIP", props, partitioning=("n", 1, 101, 4))
     assert back.rdd.getNumPartitions() == 4
     assert same_multiset(rows(back.select("n", "k", "amount", "d")), rows(df))
+
+
+def test_database_read_is_split_evenly_despite_large_values(spark):
+    n = F.when(F.col("id") < 5, None).when(F.col("id") > 395, F.col("id") * 100000).otherwise(F.col("id"))
+    df = spark.range(400).select((n / 4).cast("decimal(12,2)").alias("amount"), F.col("id"))
+    url, props = "jdbc:derby:memory:salesmart_ranges;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.write_jdbc(df, url, "T_RANGES", "overwrite", props)
+    back = jdbc.read_ranges(spark, url, "T_RANGES", "amount", jdbc.even_cuts(df, "amount", 4), props)
+    assert same_multiset(rows(back.select("amount", "id")), rows(df))
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 2 * 400 / 4
+    assert jdbc.even_cuts(df.limit(0), "amount", 4) == []

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import jobs
-from salesmart.plans.scenarios import read_input
+from salesmart.plans.scenarios import RUN_TIME_SETTING, read_input
 from tests.helpers import rows, same_multiset
 
 
@@ -78,3 +78,15 @@ def test_layer_sizes_equal_stored_bytes(spark, sf_small):
             dirs[:] = [x for x in dirs if not x.startswith((".", "_"))]
             total += sum(os.path.getsize(os.path.join(base, x)) for x in files if not x.startswith((".", "_")))
         assert r.size_bytes == total, r.layer
+
+
+def test_jobs_act_at_the_time_that_the_session_names(spark, sf_small):
+    usual = jobs.sales_in_lookback(spark, sf_small).agg(F.max("transaction_date")).first()[0]
+    spark.conf.set(RUN_TIME_SETTING, "2025-06-30T08:00:00")
+    try:
+        first = jobs.sales_in_lookback(spark, sf_small).agg(F.min("transaction_date")).first()[0]
+        stamped = jobs.load_dim_products(spark, sf_small).select("created_at").distinct().collect()
+    finally:
+        spark.conf.unset(RUN_TIME_SETTING)
+    assert first.date() >= dt.date(2025, 5, 31) and first < usual - dt.timedelta(days=60)
+    assert [r[0] for r in stamped] == [dt.datetime(2025, 6, 30, 8)]
