@@ -25,7 +25,7 @@ from salesmart import schemas
 from salesmart.operators.clean import conform_schema
 
 
-CURRENT = "_COMPLETE"
+COMPLETE = "_complete-"  # with a version: its marker, beside the folder, so that overwriting the rows by SQL keeps it
 COMMENT = "salesmart warehouse table"
 
 
@@ -59,9 +59,9 @@ class Warehouse:
             return [], None
         names = [f.getPath().getName() for f in fs.listStatus(base)]
         found = sorted(int(n[1:]) for n in names if n[0] == "v" and n[1:].isdigit())
-        for v in reversed(found):
-            if fs.exists(self._files(f"{self._base(table)}/v{v:06d}/{CURRENT}")[1]):
-                return found, v
+        complete = [v for v in found if f"{COMPLETE}{v:06d}" in names]
+        if complete:
+            return found, complete[-1]
         # files put there by hand are version 0
         return found, 0 if not found and any(n[0] not in "_." for n in names) else None
 
@@ -100,7 +100,7 @@ class Warehouse:
         version = max(self._versions(table)[0], default=0) + 1
         folder = f"{self._base(table)}/v{version:06d}"
         self._conform(table, df).write.parquet(folder)
-        fs, marker = self._files(f"{folder}/{CURRENT}")
+        fs, marker = self._files(f"{self._base(table)}/{COMPLETE}{version:06d}")
         fs.createNewFile(marker)
 
     def take_in(self, table: str, folder: str) -> None:
@@ -155,6 +155,17 @@ class Warehouse:
         self.attach()
         return self.spark.sql(query, args=dict(params or {}))
 
+    def execute(self, statement: str, params: Mapping[str, Any] | None = None) -> int | None:
+        """Run a statement that is not a query; the number of rows it wrote, or None if it writes none.
+
+        Spark has no public call for that number, so it is taken from the metrics of the finished command.
+        """
+        done = self.sql(statement, params)._jdf.queryExecution().commandExecuted()
+        if done.nodeName() != "CommandResult":
+            raise ValueError("the statement is a query; use sql() for its rows")
+        metrics = done.commandPhysicalPlan().metrics()
+        return metrics.apply("numOutputRows").value() if metrics.contains("numOutputRows") else None
+
     # -- sizes --------------------------------------------------------------
     def stored_bytes(self, tables: Iterable[str] | None = None) -> DataFrame:
         """``layer, size_bytes`` summed over the data files of each table.

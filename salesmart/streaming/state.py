@@ -13,12 +13,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salesmart.plans.warehouse import CURRENT, hadoop_files
+from salesmart.plans.warehouse import hadoop_files
+
+WRITTEN = "_COMPLETE"  # marks a finished folder
 
 
 def _complete(spark: SparkSession, root: str) -> dict[int, str]:
     """The folder of each completely written batch below ``root``, by batch id."""
-    fs, pattern = hadoop_files(spark, f"{root}/batch=*/try=*/{CURRENT}")
+    fs, pattern = hadoop_files(spark, f"{root}/batch=*/try=*/{WRITTEN}")
     folders = sorted(str(f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or [])
     return {int(f.rsplit("batch=", 1)[1].split("/")[0]): f for f in folders}
 
@@ -31,7 +33,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
         return done
     folder = f"{root}/batch={batch_id}/try=t{uuid.uuid4().hex}"
     df.write.parquet(folder)
-    fs, marker = hadoop_files(spark, f"{folder}/{CURRENT}")
+    fs, marker = hadoop_files(spark, f"{folder}/{WRITTEN}")
     fs.createNewFile(marker)
     return folder
 

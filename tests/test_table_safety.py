@@ -85,3 +85,16 @@ def test_approximate_counts(spark, ids):
     row = dashboard.raw_kpis_approx(raw).first()
     assert abs(row.unique_customers - ids) <= 0.02 * ids
     assert row.unique_products == 1
+
+
+def test_statements_report_the_rows_they_write(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    insert = "INSERT {} raw.customer_data (customer_id) SELECT concat(:prefix, id) FROM range({})"
+    assert wh.execute(insert.format("INTO", 7), {"prefix": "a"}) == 7
+    assert wh.execute(insert.format("INTO", 2), {"prefix": "b"}) == 2
+    assert wh.read("raw.customer_data").count() == 9
+    assert wh.execute(insert.format("OVERWRITE", 3), {"prefix": "c"}) == 3
+    assert sorted(r[0] for r in wh.read("raw.customer_data").select("customer_id").collect()) == ["c0", "c1", "c2"]
+    assert wh.execute("CREATE DATABASE IF NOT EXISTS raw") is None
+    with pytest.raises(ValueError, match="query"):
+        wh.execute("SELECT 1")
