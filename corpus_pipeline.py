@@ -22,9 +22,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines that ten documents share out of every text; ``n_chars`` follows the text."""
-    kept = lines.without_common_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """Leave lines that ten documents share only where they stand first; ``n_chars`` follows the text.
+
+    Documents that lose all their words by this are dropped.
+    """
+    kept = lines.without_common_lines(docs, keep_first=True)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return kept.where(~emptied).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
