@@ -16,9 +16,9 @@ from salesmart.llm.tables import read, saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: texts that are null or have no letter."""
+    """Drop documents in no language: texts that are null or have no letter, whether or not any document is labelled."""
     found = language.identify(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return found.where("has_letters").select(*docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

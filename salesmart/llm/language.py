@@ -122,15 +122,15 @@ def train(documents: DataFrame, text: str = "text", lang: str = "lang", max_lang
 
 
 def identify(documents: DataFrame, profiles: dict[str, np.ndarray], text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the cosine, 0 to 1) to every row.
+    """Add ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``has_letters`` to every row.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every
-    text if there are no profiles.  Equal cosines go to the first language in
+    text if there are no profiles; ``has_letters`` tells the two apart.  Equal cosines go to the first language in
     alphabetical order.  Columns of these names are replaced.
     """
     names = np.array(sorted(profiles), object)
     matrix = np.array([profiles[n] / (np.linalg.norm(profiles[n]) or 1) for n in names], np.float32).reshape(len(names), DIMENSIONS)
-    documents = documents.drop("lang_pred", "score")
+    documents = documents.drop("lang_pred", "score", "has_letters")
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _small_slices(batches, text):
@@ -141,10 +141,10 @@ def identify(documents: DataFrame, profiles: dict[str, np.ndarray], text: str =
                 best = cosine.argmax(axis=1)
                 pred[has] = names[best[has]]
                 score[has] = np.clip(cosine[np.arange(len(texts)), best][has], 0, 1)
-            columns = [*rows.columns, pa.array(pred, pa.string()), pa.array(score, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, "lang_pred", "score"])
+            columns = [*rows.columns, pa.array(pred, pa.string()), pa.array(score, pa.float64()), pa.array(has)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, "lang_pred", "score", "has_letters"])
 
-    schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("has_letters")).schema
     return documents.mapInArrow(predict, schema)
 
 
@@ -157,4 +157,4 @@ def identified_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones."""
     documents = read(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
     profiles = train(documents.where(~F.col("held_out")))
-    return identify(documents.select("doc_id", "held_out", "text"), profiles).drop("text")
+    return identify(documents.select("doc_id", "held_out", "text"), profiles).drop("text", "has_letters")

@@ -22,3 +22,9 @@ def test_one_of_many_copies_reaches_packing(spark, scratch):
             break
         docs = stage(spark, docs, scratch)
     assert sorted(r.text for r in docs.collect()) == sorted([*others, copied])
+
+
+def test_documents_without_labels_stay(spark, scratch):
+    rows = [(1, "some words", None, "s", 10), (2, "ещё слова", None, "s", 9), (3, "12 ?", None, "s", 4), (4, None, None, "s", None), (5, "", None, "s", 0)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), scratch)
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
