@@ -290,14 +290,8 @@ def _groups(nodes: DataFrame, sets: DataFrame, bins: DataFrame, similarity: floa
     return components(stars.unionByName(_confirmed(open_pairs, sets, similarity))).selectExpr("id AS node", "component AS group")
 
 
-def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75, shingle: int = SHINGLE) -> DataFrame:
-    """(``doc_id``, n_shingles, component_id, kept, k1, k2) for every row of ``documents``.
-
-    ``component_id`` is the smallest id in the row's group (null if all its ids
-    are), and ``kept`` says that the row has that id.  Null and blank texts have
-    no shingles, are linked with nothing and are kept.  ``k1`` and ``k2`` are
-    content hashes of the text.  Other columns are ignored.
-    """
+def _members(documents: DataFrame, doc_id: str, text: str, similarity: float, shingle: int) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``group``, which tells groups apart whatever their ids are."""
     keyed = _keyed(documents, doc_id, text)
     sketches = _sketches(keyed, shingle)
     one = F.min(F.struct("id", "k1", "k2"))
@@ -307,19 +301,31 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     groups = _groups(nodes, _shingle_sets(keyed, nodes, bins, shingle), bins, similarity)
     named = nodes.select(*SET, "node", "least_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = named.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    known = sketches.drop("registers").join(named.join(least, "group").select(*SET, "component_id"), SET, "left")
+    known = sketches.drop("registers").join(named.join(least, "group").select(*SET, "group", "component_id"), SET, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return known.select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"), "k1", "k2")
+    return known.select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"), "k1", "k2", "group")
+
+
+def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75, shingle: int = SHINGLE) -> DataFrame:
+    """(``doc_id``, n_shingles, component_id, kept, k1, k2) for every row of ``documents``.
+
+    ``component_id`` is the smallest id in the row's group (null if all its ids
+    are), and ``kept`` says that the row has that id.  Null and blank texts have
+    no shingles, are linked with nothing and are kept.  ``k1`` and ``k2`` are
+    content hashes of the text.  Other columns are ignored.
+    """
+    return _members(documents, doc_id, text, similarity, shingle).drop("group")
 
 
 def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75, shingle: int = SHINGLE) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest id.
 
     Among equal ids the smaller content hash wins, and of repeated rows one
-    stays.  Null and blank texts all stay.
+    stays.  Null and blank texts all stay.  Ids may be null or shared by
+    different texts: each group keeps a document of its own.
     """
-    found = near_duplicates(documents, doc_id, text, similarity, shingle).where("n_shingles > 0 AND kept")
-    winners = found.groupBy("component_id").agg(F.min(F.struct("k1", "k2")).alias("_of")).select(F.col("component_id").alias("_id"), "_of")
+    found = _members(documents, doc_id, text, similarity, shingle).where("n_shingles > 0 AND kept")
+    winners = found.groupBy("group").agg(F.min(F.struct("k1", "k2")).alias("_of"), F.first("component_id").alias("_id")).drop("group")
     key = F.struct(F.xxhash64(F.col(text).cast("string")).alias("k1"), F.hash(F.col(text).cast("string")).alias("k2"))
     worded = F.coalesce(F.col(text).cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     first = (documents.where(worded).withColumn("_of", key).join(winners, "_of").where(F.col(doc_id).eqNullSafe(F.col("_id")))

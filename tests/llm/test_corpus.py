@@ -71,6 +71,13 @@ def test_near_duplicates_match_all_pairs(docs):
     assert kept.count() == len({root(k) for k in range(len(rows)) if sets[k]}) + sum(not s for s in sets)
 
 
+def test_groups_without_ids_of_their_own_keep_a_document_each(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(12)) for name in "abcdefgh"]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(None, texts[0]), (9, texts[4])]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:8], key=str)
+
+
 def test_common_lines(docs):
     rows = made_up()
     key = lambda line: line.strip(" \t\n\v\f\r").translate(LOW)
