@@ -184,6 +184,19 @@ def test_personal_data_patterns(spark):
     assert got[10].added == "key:9:21" and got[11].added == ""
 
 
+@pytest.mark.parametrize("more", [0, 600])
+def test_judged_candidates_in_small_and_larger_tables(spark, more):
+    # all numbers and names are made up for the test
+    private = ["he typed 4111 1111 1111 1112 twice", "it was 5500-0000-0000-0006 then"]
+    harmless = ["at 2024-01-15 12:30:45 it began", "file 20240115123046 is", "see 550e8400-e29b-41d4-a716-446655440000 there", "order 4500123456789 came",
+                "made from 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b again"]
+    rnd = random.Random(2)
+    others = ["".join(rnd.choices("abcdefghij", k=24)) + f" password={rnd.getrandbits(60):x}" for _ in range(more)]
+    rows = spark.createDataFrame(list(enumerate(private + harmless + others)), "doc_id bigint, text string")
+    got = {r.doc_id: r.added for r in personal_data.find_personal_data(rows).where(f"doc_id < {len(private + harmless)}").collect()}
+    assert [bool(got[k]) for k in range(len(got))] == [True] * len(private) + [False] * len(harmless)
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|>\\<|turn|>", "\\", "", None, "<\\|end|>", "plain é"]
     rows = [(c, t, role, text) for c, text in enumerate(texts) for t, role in ((1, "assistant"), (0, "user"))] + [(None, None, None, "lost")]
