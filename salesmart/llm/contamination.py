@@ -3,10 +3,12 @@
 1. Every run of three words of an item is looked up in the corpus, to learn how
    many documents hold it.
 2. An item's seeds are the rarer half of its runs.  Frequent phrases start no
-   comparison, yet an item that leaked into many documents still has seeds.
+   comparison, yet an item that leaked into many documents still has seeds.  So
+   has each short stretch of it, as a passage may be a small part of an item.
 3. Where a seed occurs, the words around it are aligned with the item
    (Smith-Waterman: a match gives 2, a replaced, added or missing word costs 1).
-   The score is the share of what a verbatim copy would reach.
+   The score is the share of what a verbatim copy would reach.  A passage counts
+   if it reaches half of that, or as much as 13 verbatim words.
 
 The benchmark is broadcast in blocks of bounded size, each of which is compared
 with every document; the documents are never shuffled.
@@ -27,6 +29,7 @@ from salesmart.llm.textarrays import ngrams, text_slices, words
 
 SEED = 3
 LEAST_SCORE = 0.5
+LEAST_WORDS = 13
 #: Words of one broadcast block (8 MB of hashes); a longer item is a block of its own.
 BLOCK_WORDS = 1_000_000
 _TABLE_BITS = 22
@@ -108,15 +111,23 @@ def _document_frequency(documents: DataFrame, block: Block) -> np.ndarray:
     return out
 
 
-def _rare(block: Block, frequency: np.ndarray) -> Block:
-    """The block with the rarer half of each item's runs as seeds (all that are as rare as the median)."""
+def _medians(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value the lower median of its group."""
+    _, place, count = np.unique(group, return_inverse=True, return_counts=True)
+    return values[np.lexsort((values, group))][np.cumsum(count) - count + (count - 1) // 2][place]
+
+
+def _rare(block: Block, frequency: np.ndarray, least_words: int) -> Block:
+    """The block with the rarer half of each item's runs as seeds (all that are as rare as the median).
+
+    Of the runs that occur at all, the rarer half of each stretch is added.
+    Stretches are so short that ``least_words`` verbatim words cover a whole one.
+    """
     f = frequency[block.gram]
-    order = np.lexsort((f, block.item))
-    begin = np.searchsorted(block.item[order], np.arange(len(block.ids) + 1))
-    middle = np.zeros(len(block.ids), np.int64)
-    some = np.flatnonzero(begin[1:] > begin[:-1])
-    middle[some] = f[order][(begin[some] + begin[some + 1] - 1) // 2]
-    keep = f <= middle[block.item]
+    keep = f <= _medians(block.item, f)
+    seen = np.flatnonzero(f)
+    stretch = block.at[seen] // max(1, (least_words - SEED + 2) // 2)
+    keep[seen] |= f[seen] <= _medians(block.item[seen] * (1 + stretch.max(initial=0)) + stretch, f[seen])
     used, gram = np.unique(block.gram[keep], return_inverse=True)
     return block._replace(grams=block.grams[used], gram=gram, item=block.item[keep], at=block.at[keep])
 
@@ -135,7 +146,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / (2 * max(1, len(item))), end
 
 
-def _passages(block: Block, find: Callable, data: np.ndarray, offsets: np.ndarray, least: float) -> dict[int, list[dict[str, Any]]]:
+def _passages(block: Block, find: Callable, data: np.ndarray, offsets: np.ndarray, least_score: float, least_words: int) -> dict[int, list[dict[str, Any]]]:
     """The items found in each text of a slice."""
     w = words(data, offsets, fold_case=True)
     first, hashes = ngrams(w, SEED)
@@ -159,7 +170,10 @@ def _passages(block: Block, find: Callable, data: np.ndarray, offsets: np.ndarra
             b = max(b, int(end[order[k]]))
             k += 1
         own, passage = block.words[i], w.hash[a:b]
-        if np.isin(own, passage).mean() < least:  # each word of the item counts once at most
+        least = min(least_score, least_words / len(own))
+        # no alignment is better than a stretch of the item whose known words all match and whose others cost 1 each
+        gain = np.cumsum(np.append(0, np.where(np.isin(own, passage), 2, -1)))
+        if (gain - np.minimum.accumulate(gain)).max() / (2 * len(own)) < least:
             continue
         score, stop = align(own, passage)
         if score >= least:
@@ -168,11 +182,12 @@ def _passages(block: Block, find: Callable, data: np.ndarray, offsets: np.ndarra
     return out
 
 
-def benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", least_score: float = LEAST_SCORE, block_words: int = BLOCK_WORDS) -> DataFrame:
+def benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", least_score: float = LEAST_SCORE, least_words: int = LEAST_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``documents`` with ``leaks``: the benchmark items found in each text.
 
     An entry has the ``item_id``, the ``score`` (1: verbatim) and the words
-    ``start`` to ``end`` of the text.  Null texts and clean ones have an empty
+    ``start`` to ``end`` of the text.  It reaches ``least_score`` or is worth
+    ``least_words`` verbatim words.  Null texts and clean ones have an empty
     list.  Items that are null or shorter than three words match nothing.  A
     column called ``leaks`` is replaced.
     """
@@ -185,12 +200,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "
     for block in _blocks(benchmark, item_id, item_text, block_words):
         if not len(block.grams):
             continue
-        seeds = documents.sparkSession.sparkContext.broadcast(_rare(block, _document_frequency(source, block)))
+        seeds = documents.sparkSession.sparkContext.broadcast(_rare(block, _document_frequency(source, block), least_words))
 
         def mark(batches: Iterable[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
             find = _finder(seeds.value.grams)
             for part in text_slices(batches, text):
-                found = _passages(seeds.value, find, part.data, part.offsets, least_score)
+                found = _passages(seeds.value, find, part.data, part.offsets, least_score, least_words)
                 column = part.rows.column(part.rows.num_columns - 1)
                 if found:
                     column = pa.array([[*old, *found.get(k, [])] for k, old in enumerate(column.to_pylist())], arrow)

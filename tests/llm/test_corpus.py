@@ -151,6 +151,15 @@ def test_benchmark_copies_and_edits(spark):
         assert all((leaks[k][0].start, leaks[k][0].end, leaks[k][0].score) == (50, 80, 1.0) for k in range(0, 10, 2))
 
 
+def test_passages_of_a_much_longer_item(spark):
+    rnd = random.Random(12)
+    some = lambda n: ["".join(rnd.choices("abcdefghij", k=5)) for _ in range(n)]
+    item = some(500)
+    docs = [(k, " ".join([*some(40), *item[a:b], *some(40)])) for k, (a, b) in enumerate([(100, 300), (100, 300), (407, 420), (30, 38)])]
+    found = contamination.benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id: [(x.score, x.start, x.end) for x in r.leaks] for r in found.collect()} == {0: [(0.4, 40, 240)], 1: [(0.4, 40, 240)], 2: [(0.026, 40, 53)], 3: []}
+
+
 def test_packing_round_trip(docs):
     pieces = packing.pack(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).collect()
     tokens = {}
