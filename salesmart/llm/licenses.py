@@ -4,14 +4,18 @@ Copies of a licence differ in case, punctuation, line breaks, spelling and the
 copyright line.  All of that is normalised away, and what remains is looked up by
 digest: once for a document's whole text and once for each of its lines, so a
 notice inside a document is found as well.  Known texts go through the same
-expressions as documents.
+expressions as documents; of long licences only the digests are kept, in
+``license_digests``.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.license_digests import DIGESTS
 from salesmart.llm.tables import read
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -72,8 +76,21 @@ def canonical(text: Column) -> Column:
     return F.regexp_replace(words, r"(?m)^ ?(?:copyright (?:c |[0-9])|all rights reserved).*+$", "")
 
 
+#: Where BSD licences name their holder or number their conditions, and what stands there for all of them.
+BSD_BLANKS = {
+    r"neither the names? of (?:\S+ ){1,20}?nor the names of (?:its|any|other) ": "neither the name of the holder nor the names of its ",
+    r"provided by (?:\S+ ){1,20}?as is ": "provided by the holder as is ",
+    r"in no event shall (?:\S+ ){1,20}?be liable ": "in no event shall the holder be liable ",
+    r" [0-9a-d] (?=redistributions (?:of|in) |neither the name )": " ",
+}
+
+
 def _whole(lines: Column) -> Column:
-    return F.trim(F.regexp_replace(lines, r"\s++", " "))
+    text = F.trim(F.regexp_replace(lines, r"\s++", " "))
+    bsd = text
+    for pattern, same in BSD_BLANKS.items():
+        bsd = F.regexp_replace(bsd, pattern, same)
+    return F.when(F.contains(text, F.lit("redistribution and use in source and binary forms")), bsd).otherwise(text)
 
 
 def known_digests(known: DataFrame) -> DataFrame:
@@ -92,7 +109,12 @@ def find_licenses(documents: DataFrame, known: DataFrame | None = None, doc_id:
     and blank texts have none.  ``known`` (license_id, text) replaces the built-in
     texts.
     """
-    digests = known_digests(known_texts(documents.sparkSession) if known is None else known)
+    spark = documents.sparkSession
+    if known is None:
+        long = F.explode(F.from_json(F.lit(json.dumps(DIGESTS)), "map<string, string>")).alias("digest", "license_id")
+        digests = known_digests(known_texts(spark)).unionByName(spark.range(1).select(long))
+    else:
+        digests = known_digests(known)
     lines = documents.select(F.col(doc_id), canonical(F.col(text).cast("string")).alias("_text")).where("_text IS NOT NULL")
     units = F.concat(F.array(F.struct(F.lit(None).cast("int").alias("line"), _whole(F.col("_text")).alias("text"))),
                      F.transform(F.split("_text", "\n"), lambda line, k: F.struct(k.alias("line"), F.trim(line).alias("text"))))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -233,6 +234,19 @@ def test_licences_in_other_spellings(spark):
     assert sorted(map(tuple, found), key=str) == [(0, None, "MIT"), (1, 1, "MIT")]
 
 
+def test_whole_long_licences(spark):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("this system has no folder of licence texts")
+    files = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0",
+             "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = {name: (folder / file).read_text() for file, name in files.items()}
+    bsd = texts["BSD-3-Clause"]
+    texts["BSD-2-Clause"] = bsd[: bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFTWARE") :].replace("THE REGENTS", "SOME BODY")
+    found = licenses.find_licenses(spark.createDataFrame(list(texts.items()), "name string, text string"), doc_id="name").where("line IS NULL")
+    assert sorted((r["name"], r.license_id) for r in found.collect()) == sorted((name, name) for name in texts)
+
+
 def test_shards_are_even_and_gapless(spark):
     rnd = random.Random(1)
     rows = [(k, "x" * rnd.randint(0, 200) if k % 50 else None) for k in range(4000)]
