@@ -151,8 +151,8 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
 
 
 def _least(similarity: float, registers: int = BUCKETS) -> float:
-    """The estimate from which a pair is looked at closely: four standard errors below the threshold."""
-    return max(0.0, similarity - 4 * (similarity * (1 - similarity) / registers) ** 0.5)
+    """The estimate from which a pair is looked at closely: five standard errors below the threshold."""
+    return max(0.0, similarity - 5 * (similarity * (1 - similarity) / registers) ** 0.5)
 
 
 def _likely(least: float):

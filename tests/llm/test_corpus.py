@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, on small rows with odd cases.  All texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -72,6 +73,13 @@ def test_near_duplicates_match_all_pairs(docs):
     assert kept.count() == len({root(k) for k in range(len(rows)) if sets[k]}) + sum(not s for s in sets)
 
 
+def test_first_comparisons_miss_fewer_pairs_than_bands():
+    p, missed = 0.75, 0.0
+    for n, least in ((near_duplicates.FIRST, int(near_duplicates._least(p, near_duplicates.FIRST) * near_duplicates.FIRST)), (near_duplicates.FINE, math.ceil(near_duplicates._least(p, near_duplicates.FINE) * near_duplicates.FINE))):
+        missed += sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(least))
+    assert missed < (1 - p**near_duplicates.BAND) ** near_duplicates.BANDS
+
+
 def test_groups_without_ids_of_their_own_keep_a_document_each(spark):
     texts = [" ".join(f"{name}{k}" for k in range(12)) for name in "abcdefgh"]
     rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(None, texts[0]), (9, texts[4])]
