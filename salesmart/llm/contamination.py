@@ -8,7 +8,9 @@
 3. Where a seed occurs, the words around it are aligned with the item
    (Smith-Waterman: a match gives 2, a replaced, added or missing word costs 1).
    The score is the share of what a verbatim copy would reach.  A passage counts
-   if it reaches half of that, or as much as 13 verbatim words.
+   if it reaches half of that, or as much as 13 verbatim words.  It is always
+   worth 8 verbatim words, or is a verbatim copy of an item that is shorter: half
+   of a short question is a common phrase.
 
 The benchmark is broadcast in blocks of bounded size, each of which is compared
 with every document; the documents are never shuffled.
@@ -30,6 +32,7 @@ from salesmart.llm.textarrays import ngrams, text_slices, words
 SEED = 3
 LEAST_SCORE = 0.5
 LEAST_WORDS = 13
+FEWEST_WORDS = 8
 #: Words of one broadcast block (8 MB of hashes); a longer item is a block of its own.
 BLOCK_WORDS = 1_000_000
 _TABLE_BITS = 22
@@ -170,7 +173,7 @@ def _passages(block: Block, find: Callable, data: np.ndarray, offsets: np.ndarra
             b = max(b, int(end[order[k]]))
             k += 1
         own, passage = block.words[i], w.hash[a:b]
-        least = min(least_score, least_words / len(own))
+        least = max(min(least_score, least_words / len(own)), min(1, FEWEST_WORDS / len(own)))
         # no alignment is better than a stretch of the item whose known words all match and whose others cost 1 each
         gain = np.cumsum(np.append(0, np.where(np.isin(own, passage), 2, -1)))
         if (gain - np.minimum.accumulate(gain)).max() / (2 * len(own)) < least:
@@ -187,7 +190,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "
 
     An entry has the ``item_id``, the ``score`` (1: verbatim) and the words
     ``start`` to ``end`` of the text.  It reaches ``least_score`` or is worth
-    ``least_words`` verbatim words.  Null texts and clean ones have an empty
+    ``least_words`` verbatim words, and is worth 8 of them or the whole of a
+    shorter item.  ``item_id`` may have any type.  Null texts and clean ones have an empty
     list.  Items that are null or shorter than three words match nothing.  A
     column called ``leaks`` is replaced.
     """
@@ -195,7 +199,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, text: str = "
     kind = benchmark.schema[item_id].dataType.simpleString()
     leak = f"array<struct<item_id: {kind}, score: double, start: bigint, end: bigint>>"
     result = documents.withColumn("leaks", F.expr(f"CAST(array() AS {leak})"))
-    arrow = pa.list_(pa.struct([("item_id", pa.from_numpy_dtype(np.int64) if kind in ("bigint", "int") else pa.string()), ("score", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
+    item_type = benchmark.select(item_id).where("false").toArrow().schema.field(0).type
+    arrow = pa.list_(pa.struct([("item_id", item_type), ("score", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
     source = documents.select(F.col(text).cast("string").alias("text"))
     for block in _blocks(benchmark, item_id, item_text, block_words):
         if not len(block.grams):

@@ -10,36 +10,17 @@ Tokenizing and cutting happen in one pass over the input, without a shuffle.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import read
+from salesmart.llm.tokens import END, encoder
 
 LONGEST = 1024
-END = 0  # closes every document
-#: How the byte-level vocabulary splits a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
-
-
-@lru_cache(maxsize=2)
-def tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of 50,257 tokens, from its rank file in ``folder``.
-
-    It gives the same ids as the JSON form of the vocabulary, about five times
-    as fast.
-    """
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
@@ -63,13 +44,13 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, doc_id: str = "
         raise ValueError("longest must be a power of two")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_dir or os.environ["TOKENIZER_DIR"]).encode
+        encode = encoder(tokenizer_dir)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 owner, start, length, total, ids = [], [], [], [], []
                 for k, body in enumerate(rows.column(1).to_pylist()):
-                    tokens = np.array([*encode(body or "", allowed_special="all"), END], "<u4")
+                    tokens = np.array([*encode(body), END], "<u4")
                     place = 0
                     for size in piece_lengths(len(tokens), longest):
                         owner.append(k)

@@ -169,6 +169,15 @@ def test_passages_of_a_much_longer_item(spark):
     assert {r.doc_id: [(x.score, x.start, x.end) for x in r.leaks] for r in found.collect()} == {0: [(0.4, 40, 240)], 1: [(0.4, 40, 240)], 2: [(0.026, 40, 53)], 3: []}
 
 
+@pytest.mark.parametrize("kind", ["smallint", "int", "string", "decimal(10,0)", "date"])
+def test_short_items_and_types_of_item_ids(spark, kind):
+    value = "date'2024-01-02'" if kind == "date" else f"CAST(7 AS {kind})"
+    benchmark = spark.sql(f"SELECT {value} AS item_id, 'Who is the president?' AS text")
+    texts = ["he knew who is the best cook in town", "they asked: who is the president? Nobody", "is the president here"]
+    found = contamination.benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark)
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {0: [], 1: [benchmark.first().item_id], 2: []}
+
+
 def test_packing_round_trip(docs):
     pieces = packing.pack(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).collect()
     tokens = {}
