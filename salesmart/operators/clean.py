@@ -55,17 +55,22 @@ def lookback_cutoff(as_of: dt.date | str, days: int) -> dt.datetime:
     return as_datetime(as_date(as_of) - dt.timedelta(days=days))
 
 
+def valid_sale(prefix: str = "") -> Column:
+    """Whether a sale is valid; NULL counts as false in a filter.  ``prefix`` stands before the three column names."""
+    return (
+        (F.col(f"{prefix}status") != F.lit("Cancelled"))
+        & (F.col(f"{prefix}quantity") > 0)
+        & (F.col(f"{prefix}total_amount") > 0)
+    )
+
+
 def filter_valid_sales(raw: DataFrame) -> DataFrame:
     """Not cancelled (exact, case-sensitive), positive quantity and total.
 
     A NULL in any of the three columns drops the row; ``unit_price`` is not
     tested.
     """
-    return raw.filter(
-        (F.col("status") != F.lit("Cancelled"))
-        & (F.col("quantity") > 0)
-        & (F.col("total_amount") > 0)
-    )
+    return raw.filter(valid_sale())
 
 
 def filter_lookback(df: DataFrame, column: str, cutoff: dt.datetime | dt.date | None) -> DataFrame:

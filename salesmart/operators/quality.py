@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart import schemas
+from salesmart.functions.text import strip_ws
 from salesmart.operators.clean import as_datetime, ts_literal
 
 MONEY_COLUMNS = ("quantity", "unit_price", "total_amount")
@@ -196,3 +197,14 @@ def customer_feed_report(feed: DataFrame) -> DataFrame:
         F.coalesce(F.sum("late"), F.lit(0)).cast("bigint").alias("registered_after_load"),
         F.coalesce(F.sum("country"), F.lit(0)).cast("bigint").alias("non_canonical_country"),
     )
+
+
+def spelling_audit(df: DataFrame, column: str) -> DataFrame:
+    """Per value as typed: its ``spelling`` without outer white space and in lower case, and how many rows that merges.
+
+    ``row_count`` has the value's own rows, ``merged_rows`` those of other values
+    with the same spelling; NULL has none.  The window runs over one row per value.
+    """
+    typed = df.groupBy(column).agg(F.count(F.lit(1)).alias("row_count")).withColumn("spelling", F.lower(strip_ws(column)))
+    same = F.sum("row_count").over(Window.partitionBy("spelling")) - F.col("row_count")
+    return typed.select(column, "spelling", "row_count", F.when(F.col("spelling").isNotNull(), same).otherwise(0).cast("bigint").alias("merged_rows"))

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import clean, dashboard, dimensions, facts, marts, quality, reports, segments
+from salesmart.operators import accounting, buyers, clean, dashboard, dimensions, facts, history, marts, quality, reports, segments
 from salesmart.operators.merge import insert_ignore, new_rows
 from salesmart.operators.star import sales_star as star_frame
-from salesmart.plans import pipeline
+from salesmart.plans import corrections, pipeline
 from salesmart.plans.scenarios import (
+    daily_warehouse,
     first_batch_warehouse,
     new_warehouse,
     read_input,
@@ -29,7 +30,7 @@ from salesmart.plans.scenarios import (
     two_batch_warehouse,
 )
 from salesmart.plans.warehouse import Warehouse, layer_counts, layer_sizes
-from salesmart.session import materialize
+from salesmart.session import materialize, scratch_path
 
 REPORT_DAYS = 30
 
@@ -150,19 +151,7 @@ def run_customer_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_scheduled_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Replay one load per day of December 2025 with the default lookbacks."""
-    wh = new_warehouse(spark, "daily")
-    sales = _sales(spark, folder)
-    loaded_until = None
-    day = dt.date(2025, 12, 1)
-    while day <= dt.date(2025, 12, 31):
-        now = dt.datetime(day.year, day.month, day.day, 12, 0, 0)
-        batch = sales.filter(F.col("created_at") < clean.ts_literal(now))
-        if loaded_until is not None:
-            batch = batch.filter(F.col("created_at") >= clean.ts_literal(loaded_until))
-        pipeline.run_sales_pipeline(wh, batch, day, now, staging_days=2, mart_days=1)
-        loaded_until = now
-        day += dt.timedelta(days=1)
-    return wh.read("analytics.daily_sales_summary")
+    return daily_warehouse(spark, folder).read("analytics.daily_sales_summary")
 
 
 # -- marts ------------------------------------------------------------------------
@@ -366,8 +355,6 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Layers and tables created around raw tables that already hold rows."""
-    from salesmart.session import scratch_path
-
     wh = Warehouse(spark, scratch_path(spark, "init"))
     wh.append("raw.sales_transactions", _sales(spark, folder))
     wh.append("raw.customer_data", read_input(spark, folder, "customer_feed"))
@@ -441,7 +428,6 @@ def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log (without load times) written as feed CSV and read back."""
-    from salesmart.session import scratch_path
     from salesmart.sources import files
 
     path = scratch_path(spark, "sales-csv")
@@ -451,7 +437,6 @@ def export_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_customers_json(spark: SparkSession, folder: str) -> DataFrame:
     """The customer feed (without load times) written as JSON records and read back."""
-    from salesmart.session import scratch_path
     from salesmart.sources import files
 
     path = scratch_path(spark, "customers-json")
@@ -515,3 +500,87 @@ def generate_products(spark: SparkSession, folder: str) -> DataFrame:
 def customer_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Findings over the raw customer log: duplicates, missing and malformed values."""
     return quality.customer_feed_report(read_input(spark, folder, "customer_feed"))
+
+
+# -- history and corrections ------------------------------------------------------------
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of each customer's record, written as a warehouse table."""
+    wh = new_warehouse(spark, "history")
+    wh.append("raw.customer_data", read_input(spark, folder, "customer_feed"))
+    wh.replace("processed.customer_history", history.customer_history(wh.read("raw.customer_data")))
+    return wh.read("processed.customer_history")
+
+
+def sales_by_state_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by the state where customers lived when they bought."""
+    wh = sales_warehouse(spark, folder)
+    dated = wh.read("staging.sales_clean").where("transaction_date IS NOT NULL").select("transaction_id", "transaction_date", "customer_id")
+    sales = wh.read("processed.fact_sales").select("transaction_id", "total_amount").join(dated, "transaction_id")
+    return history.sales_by_state_at_purchase(sales, customer_history(spark, folder))
+
+
+def restate_changed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the facts of two loads by the newest versions of their sales."""
+    wh = two_batch_warehouse(spark, folder).copied_to(scratch_path(spark, "restated"))
+    return corrections.restate_changed_sales(wh, run_time(spark))
+
+
+def late_sales_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the warehouse that the daily schedule leaves."""
+    wh = daily_warehouse(spark, folder).copied_to(scratch_path(spark, "backfilled"))
+    late = _sales(spark, folder).where(F.col("created_at") >= clean.ts_literal(dt.datetime(2025, 12, 31, 12)))
+    return corrections.backfill_late_sales(wh, late, run_day(spark), run_time(spark))
+
+
+def raw_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every raw row in a full load; rows that were not loaded go to the quarantine table."""
+    wh = new_warehouse(spark, "accounting")
+    outcomes = materialize(accounting.raw_outcomes(_sales(spark, folder)))
+    wh.replace("staging.sales_quarantine", accounting.quarantine(outcomes))
+    return accounting.outcome_totals(outcomes)
+
+
+def raw_status_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows a case- and space-insensitive reading of the status would merge."""
+    return quality.spelling_audit(_sales(spark, folder), "status")
+
+
+# -- buying behaviour -------------------------------------------------------------------
+
+def also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products that most buyers of a product also bought."""
+    return buyers.also_bought(pipeline.fact_rows_with_ids(sales_warehouse(spark, folder)))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again later."""
+    wh = sales_warehouse(spark, folder)
+    return buyers.cohort_retention(wh.read("processed.fact_sales"), wh.read("processed.dim_date"))
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days the catalogue's stock lasts at the rate of the last 30 days and today."""
+    wh = sales_warehouse(spark, folder)
+    since = clean.lookback_cutoff(run_day(spark), REPORT_DAYS).date()
+    recent = wh.read("processed.fact_sales", since).where(F.col("date_key") >= int(since.strftime("%Y%m%d")))
+    sold = recent.join(wh.read("processed.dim_products").select("product_key", "product_id"), "product_key")
+    return buyers.stock_cover(first_product_offers(spark, folder), sold, REPORT_DAYS + 1)
+
+
+# -- statements that change data ----------------------------------------------------------
+
+COPY_STATUS = "INSERT INTO raw.sales_transactions SELECT * FROM raw.sales_transactions WHERE status = :status"
+ADD_BUYERS = """INSERT INTO raw.customer_data (customer_id, created_at)
+SELECT DISTINCT customer_id, CAST(:now AS TIMESTAMP_NTZ) FROM raw.sales_transactions s
+WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw.customer_data c WHERE c.customer_id = s.customer_id)"""
+
+
+def sql_affected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Three statements that add rows to the raw tables, with the number of rows each one added."""
+    wh = _raw_only(spark, folder)
+    steps = [("copy_pending", COPY_STATUS, {"status": "Pending"}, "raw.sales_transactions"),
+             ("add_buyers", ADD_BUYERS, {"now": str(run_time(spark))}, "raw.customer_data"),
+             ("copy_null", COPY_STATUS, {"status": None}, "raw.sales_transactions")]
+    done = [(name, wh.execute(statement, params), wh.read(table).count()) for name, statement, params, table in steps]
+    return spark.createDataFrame(done, "statement string, affected_rows bigint, table_rows bigint")

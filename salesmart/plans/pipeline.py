@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators import dimensions, facts, marts
-from salesmart.operators.clean import as_datetime, clean_sales, conform_schema, ts_literal
+from salesmart.operators.clean import as_date, as_datetime, clean_sales, conform_schema, ts_literal
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import checkpoint_dir
 
@@ -75,21 +75,18 @@ def load_facts(wh: Warehouse, staging: DataFrame, now) -> None:
         wh.read("processed.fact_sales"),
         now,
     )
-    # Each appended file covers one contiguous range of sale dates, so the date cut-offs of
-    # marts and reports skip whole files and row groups by their statistics.  The id is a
-    # second range key, so a single busy day is still split across several files.  No
-    # partition count is fixed, so AQE merges the ranges of a small daily append into few files.
-    clustered = new.repartitionByRange("date_key", "transaction_id").sortWithinPartitions("date_key")
-    wh.append("processed.fact_sales", clustered)
+    wh.append("processed.fact_sales", new)
 
 
 def refresh_marts(wh: Warehouse, as_of, now, days: int | None = 1) -> None:
     """Upsert the daily and product marts for recent dates and the customer mart for all.
 
     The three marts read the same facts and write different tables, so they
-    are refreshed concurrently.
+    are refreshed concurrently.  With a lookback, only its months are read for the
+    first two, and only these months of the product mart are written.
     """
-    fact = wh.read("processed.fact_sales")
+    since = None if days is None else as_date(as_of) - dt.timedelta(days=days)
+    fact = wh.read("processed.fact_sales", since)
     dates = wh.read("processed.dim_date")
 
     def daily() -> None:
@@ -99,11 +96,11 @@ def refresh_marts(wh: Warehouse, as_of, now, days: int | None = 1) -> None:
 
     def products() -> None:
         new = marts.product_performance(fact, dates, wh.read("processed.dim_products"), as_of, days)
-        wh.replace("analytics.product_performance",
-                   marts.merge_product_performance(wh.read("analytics.product_performance"), new))
+        stored = wh.read("analytics.product_performance", since)
+        wh.replace_months("analytics.product_performance", marts.merge_product_performance(stored, new))
 
     def customers() -> None:
-        new = marts.customer_metrics(fact, dates, wh.read("processed.dim_customers"), now)
+        new = marts.customer_metrics(wh.read("processed.fact_sales"), dates, wh.read("processed.dim_customers"), now)
         wh.replace("analytics.customer_metrics",
                    marts.merge_customer_metrics(wh.read("analytics.customer_metrics"), new))
 

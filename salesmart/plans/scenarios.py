@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators.clean import conform_schema
+from salesmart.operators.clean import conform_schema, ts_literal
 from salesmart.plans import pipeline
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import scratch_path
@@ -109,6 +109,25 @@ def two_batch_warehouse(spark: SparkSession, folder: str, mart_days: int | None
     return _cached(spark, folder, f"two-batch-{mart_days}", build)
 
 
+def daily_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """One load for every day of December 2025, at noon, with the default lookbacks."""
+
+    def build() -> Warehouse:
+        wh = new_warehouse(spark, "daily")
+        sales = read_input(spark, folder, "sales_transactions")
+        loaded_until = None
+        for day in range(1, 32):
+            now = dt.datetime(2025, 12, day, 12)
+            batch = sales.filter(F.col("created_at") < ts_literal(now))
+            if loaded_until is not None:
+                batch = batch.filter(F.col("created_at") >= ts_literal(loaded_until))
+            pipeline.run_sales_pipeline(wh, batch, now.date(), now, staging_days=2, mart_days=1)
+            loaded_until = now
+        return wh
+
+    return _cached(spark, folder, "daily", build)
+
+
 def first_batch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Only the first of the two sales loads."""
 

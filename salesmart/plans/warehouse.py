@@ -9,12 +9,20 @@ registers them in the session catalog for ad hoc SQL.
 A table's rows lie in a numbered version folder, ``<root>/<layer>/<table>/v000001``.
 Replacing a table writes the next version, which becomes current by a marker file
 once it is complete: a write that fails half-way leaves the old rows readable, and
-a plan that reads the table while it is replaced keeps its files.  Older versions
+a plan that reads the table while it is replaced keeps its files.  Of the versions
+that one ``Warehouse`` object wrote, it removes those before the last two; others
 stay until someone removes them.  One writer at a time is assumed.
+
+The large tables that grow with time have such versions for every month of sale,
+``<root>/<layer>/<table>/sale_month=202512/v000001``.  So a load that touches one
+day reads and rewrites one month, and the files of all other months stay as they are.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -27,6 +35,19 @@ from salesmart.operators.clean import conform_schema
 
 COMPLETE = "_complete-"  # with a version: its marker, beside the folder, so that overwriting the rows by SQL keeps it
 COMMENT = "salesmart warehouse table"
+KEPT_VERSIONS = 2
+
+MONTH = "sale_month"
+#: Tables kept by month: the month of a row, and the columns its files are ordered by.
+MONTHLY = {
+    "processed.fact_sales": ("date_key DIV 100", ("date_key", "transaction_id")),
+    "analytics.product_performance": ("year(summary_date) * 100 + month(summary_date)", ("summary_date", "product_id")),
+}
+CREATED = "_created"  # marks a table kept by month, which may have no month yet
+
+
+def _folder_name(month: int | None) -> str:
+    return f"{MONTH}={month or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 def hadoop_files(spark: SparkSession, path: str):
@@ -39,6 +60,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[int]] = defaultdict(list)
 
     # -- naming -------------------------------------------------------------
     @staticmethod
@@ -52,12 +74,19 @@ class Warehouse:
     def _files(self, path: str):
         return hadoop_files(self.spark, path)
 
-    def _versions(self, table: str) -> tuple[list[int], int | None]:
-        """(all version numbers, the newest complete one)."""
+    def _months(self, table: str, since: dt.date | None = None) -> dict[str, str]:
+        """Folder of each month of a table kept by month, or of those from ``since`` on (without rows that have no date)."""
         fs, base = self._files(self._base(table))
-        if not fs.exists(base):
+        names = sorted(f.getPath().getName() for f in fs.listStatus(base)) if fs.exists(base) else []
+        first = f"{MONTH}={since:%Y%m}" if since else ""
+        return {n: f"{self._base(table)}/{n}" for n in names if n.startswith(MONTH) and n >= first and not (since and not n[-1].isdigit())}
+
+    def _versions(self, base: str) -> tuple[list[int], int | None]:
+        """(all version numbers in a folder, the newest complete one)."""
+        fs, at = self._files(base)
+        if not fs.exists(at):
             return [], None
-        names = [f.getPath().getName() for f in fs.listStatus(base)]
+        names = [f.getPath().getName() for f in fs.listStatus(at)]
         found = sorted(int(n[1:]) for n in names if n[0] == "v" and n[1:].isdigit())
         complete = [v for v in found if f"{COMPLETE}{v:06d}" in names]
         if complete:
@@ -65,43 +94,107 @@ class Warehouse:
         # files put there by hand are version 0
         return found, 0 if not found and any(n[0] not in "_." for n in names) else None
 
-    def path(self, table: str) -> str:
-        """The folder with the table's current rows."""
-        version = self._versions(table)[1]
-        return f"{self._base(table)}/v{version:06d}" if version else self._base(table)
+    def _current(self, base: str) -> str:
+        version = self._versions(base)[1]
+        return f"{base}/v{version:06d}" if version else base
+
+    def paths(self, table: str, since: dt.date | None = None, months: Iterable[int | None] | None = None) -> list[str]:
+        """The folders with the table's current rows, of tables kept by month only those from the month of ``since`` on, or of the given months."""
+        if table in MONTHLY:
+            chosen = None if months is None else {_folder_name(m) for m in months}
+            return [self._current(folder) for name, folder in self._months(table, since).items() if (chosen is None or name in chosen) and self._versions(folder)[1]]
+        return [self._current(self._base(table))]
 
     # -- reading ------------------------------------------------------------
     def exists(self, table: str) -> bool:
-        return self._versions(table)[1] is not None
+        if table in MONTHLY:
+            fs, marker = self._files(f"{self._base(table)}/{CREATED}")
+            return fs.exists(marker)
+        return self._versions(self._base(table))[1] is not None
+
+    def read(self, table: str, since: dt.date | None = None, months: Iterable[int | None] | None = None) -> DataFrame:
+        """The table with its declared schema; one that was never created reads as empty.
 
-    def read(self, table: str) -> DataFrame:
-        """The table with its declared schema; one that was never created reads as empty."""
-        schema = schemas.WAREHOUSE_TABLES.get(table)
+        Of a table kept by month, ``since`` leaves out the months before that date
+        (its rows still have to be filtered), and ``months`` (202512, None: no date)
+        all but the ones named.
+        """
+        schema = schemas.TABLES.get(table)
         if schema is None:
-            return self.spark.read.parquet(self.path(table))
-        if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+            return self.spark.read.parquet(*self.paths(table))
+        paths = self.paths(table, since, months) if self.exists(table) else []
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     # -- writing ------------------------------------------------------------
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
-        if table in schemas.WAREHOUSE_TABLES:
-            return conform_schema(df, self.schema_of(table))
-        return df
+        return conform_schema(df, schemas.TABLES[table]) if table in schemas.TABLES else df
 
     def append(self, table: str, df: DataFrame) -> None:
-        if self.exists(table):
-            self._conform(table, df).write.mode("append").parquet(self.path(table))
+        if table in MONTHLY:
+            self._write_months(table, df, None)
+        elif self.exists(table):
+            self._conform(table, df).write.mode("append").parquet(*self.paths(table))
         else:
             self.replace(table, df)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write the new contents beside the old ones and switch over once they are complete."""
-        version = max(self._versions(table)[0], default=0) + 1
-        folder = f"{self._base(table)}/v{version:06d}"
-        self._conform(table, df).write.parquet(folder)
-        fs, marker = self._files(f"{self._base(table)}/{COMPLETE}{version:06d}")
+        if table in MONTHLY:
+            self._write_months(table, df, self._months(table))
+            return
+        base = self._base(table)
+        version = max(self._versions(base)[0], default=0) + 1
+        self._conform(table, df).write.parquet(f"{base}/v{version:06d}")
+        self._switch(base, version)
+
+    def replace_months(self, table: str, df: DataFrame, months: Iterable[int | None] = ()) -> None:
+        """Replace the months that ``df`` has rows of, and those in ``months``, which may end up empty.
+
+        Other months keep their files.  Each month switches over by itself, so after
+        a stop in between some are new and some old, and doing it again completes it.
+        """
+        self._write_months(table, df, [_folder_name(m) for m in months])
+
+    def _switch(self, base: str, version: int) -> None:
+        """Make a version current; of those written by this object keep only the last ones."""
+        fs, marker = self._files(f"{base}/{COMPLETE}{version:06d}")
         fs.createNewFile(marker)
+        own = self._written[base]
+        own.append(version)
+        while len(own) > KEPT_VERSIONS:
+            old = own.pop(0)
+            for name in (f"{COMPLETE}{old:06d}", f"v{old:06d}"):
+                fs.delete(self._files(f"{base}/{name}")[1], True)
+
+    def _write_months(self, table: str, df: DataFrame, replaced: Iterable[str] | None) -> None:
+        """Write all rows in one job, then put each month's files in place; ``None`` adds to what is there."""
+        base, (month, order) = self._base(table), MONTHLY[table]
+        staged = f"{base}/_staged-{uuid.uuid4().hex[:12]}"
+        rows = self._conform(table, df).withColumn(MONTH, F.expr(month))
+        # by ranges, so a task writes few months and a busy day is still several files
+        rows.repartitionByRange(*order).sortWithinPartitions(MONTH, *order).write.partitionBy(MONTH).parquet(staged)
+        fs, source = self._files(staged)
+        new = {f.getPath().getName() for f in fs.listStatus(source)} - {"_SUCCESS"}
+        for name in sorted(new.union(replaced or ())):
+            folder = f"{base}/{name}"
+            versions, current = self._versions(folder)
+            if replaced is None and current:
+                for file in fs.listStatus(self._files(f"{staged}/{name}")[1]):
+                    self._move(file.getPath(), f"{folder}/v{current:06d}/{file.getPath().getName()}")
+                continue
+            version = max(versions, default=0) + 1
+            target = f"{folder}/v{version:06d}"
+            fs.mkdirs(self._files(folder if name in new else target)[1])
+            if name in new:
+                self._move(self._files(f"{staged}/{name}")[1], target)
+            self._switch(folder, version)
+        fs.delete(source, True)
+        fs.createNewFile(self._files(f"{base}/{CREATED}")[1])
+
+    def _move(self, source, target: str) -> None:
+        fs, to = self._files(target)
+        if not fs.rename(source, to):
+            raise OSError(f"could not move {source.toString()} to {target}")
 
     def take_in(self, table: str, folder: str) -> None:
         """Move the data files of ``folder`` into the table.
@@ -111,9 +204,10 @@ class Warehouse:
         """
         self.create_if_absent(table)
         fs, source = self._files(folder)
+        (folder,) = self.paths(table)
         for path in [f.getPath() for f in fs.listStatus(source)]:
-            if path.getName().startswith("part-") and not fs.rename(path, self._files(f"{self.path(table)}/{path.getName()}")[1]):
-                raise OSError(f"could not move {path.toString()} into {table}")
+            if path.getName().startswith("part-"):
+                self._move(path, f"{folder}/{path.getName()}")
 
     def create_if_absent(self, table: str) -> bool:
         """Create an empty table with its declared schema; True if it was created."""
@@ -126,6 +220,14 @@ class Warehouse:
         """Create every absent layer table; existing tables keep columns and rows."""
         return [t for t in schemas.WAREHOUSE_TABLES if self.create_if_absent(t)]
 
+    def copied_to(self, root: str) -> Warehouse:
+        """A warehouse below ``root`` with the same tables."""
+        other = Warehouse(self.spark, root)
+        for table in schemas.TABLES:
+            if self.exists(table):
+                other.replace(table, self.read(table))
+        return other
+
     def truncate(self, tables: Iterable[str]) -> None:
         """Empty the tables, keeping their schemas."""
         for t in tables:
@@ -136,7 +238,8 @@ class Warehouse:
         """Register the layer tables in the session catalog as ``layer.table``.
 
         The catalog entries are external tables over this warehouse's folders;
-        attaching another warehouse re-points them.  A table of the same name that
+        attaching another warehouse re-points them.  Tables kept by month have one more
+        column there, ``sale_month``, by which a query can leave out months.  A table of the same name that
         no warehouse registered is left alone, and raises an error.
         """
         catalog = self.spark.catalog
@@ -148,7 +251,17 @@ class Warehouse:
         for table in schemas.WAREHOUSE_TABLES:
             self.create_if_absent(table)
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            catalog.createTable(table, path=self.path(table), source="parquet", schema=self.schema_of(table), description=COMMENT)
+            if table in MONTHLY:
+                self._attach_months(table)
+            else:
+                catalog.createTable(table, path=self.paths(table)[0], source="parquet", schema=self.schema_of(table), description=COMMENT)
+
+    def _attach_months(self, table: str) -> None:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema_of(table).fields)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}, {MONTH} INT) USING parquet PARTITIONED BY ({MONTH}) LOCATION '{self._base(table)}' COMMENT '{COMMENT}'")
+        parts = [(n.split("=")[1], self._current(folder)) for n, folder in self._months(table).items() if self._versions(folder)[1]]
+        if parts:
+            self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"PARTITION ({MONTH}={m if m.isdigit() else 'null'}) LOCATION '{path}'" for m, path in parts))
 
     def sql(self, query: str, params: Mapping[str, Any] | None = None) -> DataFrame:
         """Run parameterised Spark SQL over the attached layers (``:name`` markers)."""
@@ -163,7 +276,10 @@ class Warehouse:
         done = self.sql(statement, params)._jdf.queryExecution().commandExecuted()
         if done.nodeName() != "CommandResult":
             raise ValueError("the statement is a query; use sql() for its rows")
-        metrics = done.commandPhysicalPlan().metrics()
+        plan = done.commandPhysicalPlan()
+        if plan.nodeName() == "AdaptiveSparkPlan":  # a statement that shuffles; the command is inside
+            plan = plan.inputPlan()
+        metrics = plan.metrics()
         return metrics.apply("numOutputRows").value() if metrics.contains("numOutputRows") else None
 
     # -- sizes --------------------------------------------------------------
@@ -177,10 +293,10 @@ class Warehouse:
 
         frames = []
         for t in tables or schemas.WAREHOUSE_TABLES:
-            if not self.exists(t):
+            if not self.exists(t) or not self.paths(t):
                 continue
             frames.append(
-                file_sizes(self.spark, self.path(t)).agg(F.sum("size_bytes").alias("size_bytes"))
+                file_sizes(self.spark, self.paths(t)).agg(F.sum("size_bytes").alias("size_bytes"))
                 .select(F.lit(t).alias("layer"), F.coalesce(F.col("size_bytes"), F.lit(0)).cast("bigint").alias("size_bytes"))
             )
         if not frames:

@@ -130,6 +130,20 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
     "analytics.customer_metrics": CUSTOMER_METRICS,
 }
 
+CUSTOMER_HISTORY = schema_of(
+    "customer_id STRING, version INT, customer_name STRING, email STRING, phone STRING, city STRING, state STRING, "
+    "country STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, is_current BOOLEAN"
+)
+
+SALES_QUARANTINE = T.StructType([*RAW_SALES.fields, T.StructField("outcome", STR)])
+
+# All tables with a declared schema: the ten above and those that single jobs add.
+TABLES: dict[str, T.StructType] = {
+    **WAREHOUSE_TABLES,
+    "processed.customer_history": CUSTOMER_HISTORY,
+    "staging.sales_quarantine": SALES_QUARANTINE,
+}
+
 LAYERS = ("raw", "staging", "processed", "analytics")
 
 # Primary keys and unique natural ids of the warehouse tables.

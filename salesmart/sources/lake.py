@@ -73,8 +73,8 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", True).csv(root)  # names may hold line breaks
 
 
-def file_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """``path, size_bytes`` of every non-empty, non-hidden file below ``root``."""
+def file_sizes(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """``path, size_bytes`` of every non-empty, non-hidden file below one or more folders."""
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
         .select(F.col("path"), F.col("length").alias("size_bytes"))

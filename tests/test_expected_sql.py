@@ -2,7 +2,7 @@
 
 import pytest
 
-from salesmart.plans import expected_sql, jobs
+from salesmart.plans import expected_changes, expected_sql, jobs
 from tests.helpers import duck, same_multiset
 
 ORDERED = {
@@ -13,6 +13,9 @@ ORDERED = {
 }
 
 
+STATEMENTS = expected_sql.BY_JOB | expected_changes.BY_JOB
+
+
 def _norm(v):
     return round(v, 6) if isinstance(v, float) else v
 
@@ -20,7 +23,7 @@ def _norm(v):
 def check(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
     got = [tuple(_norm(x) for x in r) for r in df.collect()]
-    rel = duck(folder).execute(expected_sql.BY_JOB[name])
+    rel = duck(folder).execute(STATEMENTS[name])
     exp = [tuple(_norm(x) for x in r) for r in rel.fetchall()]
     assert df.columns == [c[0] for c in rel.description]
     assert same_multiset(got, exp)
@@ -29,11 +32,11 @@ def check(spark, folder, name):
         assert got == exp
 
 
-@pytest.mark.parametrize("name", sorted(expected_sql.BY_JOB))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement_small(spark, sf_small, name):
     check(spark, sf_small, name)
 
 
-@pytest.mark.parametrize("name", sorted(expected_sql.BY_JOB))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement_odd_rows(spark, odd_dir, name):
     check(spark, odd_dir, name)

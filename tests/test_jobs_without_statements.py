@@ -72,11 +72,11 @@ def test_layer_sizes_equal_stored_bytes(spark, sf_small):
 
     wh = jobs.standard_warehouse(spark, sf_small)
     for r in jobs.layer_sizes_job(spark, sf_small).collect():
-        path = wh.path(r.layer).replace("file:", "")
         total = 0
-        for base, dirs, files in os.walk(path):
-            dirs[:] = [x for x in dirs if not x.startswith((".", "_"))]
-            total += sum(os.path.getsize(os.path.join(base, x)) for x in files if not x.startswith((".", "_")))
+        for path in wh.paths(r.layer):
+            for base, dirs, files in os.walk(path.replace("file:", "")):
+                dirs[:] = [x for x in dirs if not x.startswith((".", "_"))]
+                total += sum(os.path.getsize(os.path.join(base, x)) for x in files if not x.startswith((".", "_")))
         assert r.size_bytes == total, r.layer
 
 

@@ -1,13 +1,14 @@
 """A stopped write keeps the old rows, foreign tables stay, and new input files give new results."""
 
 import datetime as dt
+import glob
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import dashboard, dimensions, merge
-from salesmart.plans import scenarios
+from salesmart.plans import pipeline, scenarios
 from salesmart.plans.warehouse import Warehouse, layer_counts
 
 NOW = dt.datetime(2025, 12, 31, 12)
@@ -59,7 +60,9 @@ def test_counts_of_other_tables(spark, scratch):
 
 
 def test_new_input_gives_new_warehouse(spark, sf_small, tmp_path):
-    shutil.copytree(sf_small, tmp_path / "in", copy_function=shutil.copyfile)
+    (tmp_path / "in").mkdir()  # not copied as a whole: the input folder may be read-only
+    for name in ("sales_transactions", "customer_feed"):
+        shutil.copyfile(f"{sf_small}/{name}.parquet", tmp_path / "in" / f"{name}.parquet")
     folder = str(tmp_path / "in")
     before = scenarios.sales_warehouse(spark, folder)
     assert scenarios.sales_warehouse(spark, folder) is before
@@ -98,3 +101,33 @@ def test_statements_report_the_rows_they_write(spark, scratch):
     assert wh.execute("CREATE DATABASE IF NOT EXISTS raw") is None
     with pytest.raises(ValueError, match="query"):
         wh.execute("SELECT 1")
+
+
+def test_one_day_touches_one_month(spark, scratch):
+    """Loads of single days: other months keep their files, and old versions do not pile up."""
+    wh = Warehouse(spark, scratch)
+    sale = "SELECT concat('T', {k}) AS transaction_id, timestamp_ntz'{day} 10:00:00' AS transaction_date, 'C' AS customer_id, 'P' AS product_id, 'X' AS product_name, 'Y' AS category, 1 AS quantity, 2.00 AS unit_price, 2.00 AS total_amount, 'Cash' AS payment_method, 'Completed' AS status"
+    files = lambda table: {f for p in wh.paths(table) for f in glob.glob(f"{p}/*.parquet")}
+    pipeline.run_sales_pipeline(wh, spark.sql(" UNION ALL ".join(sale.format(k=k, day=f"2025-{k:02d}-15") for k in range(1, 12))), "2025-11-15", "2025-11-15 12:00:00", None, None)
+    monthly = ("processed.fact_sales", "analytics.product_performance")
+    before = {t: files(t) for t in monthly}
+    for day in range(20, 25):
+        pipeline.run_sales_pipeline(wh, spark.sql(sale.format(k=day, day=f"2025-11-{day}")), f"2025-11-{day}", f"2025-11-{day} 12:00:00")
+    for table in monthly:
+        untouched = {f for f in before[table] if "202511" not in f}
+        assert len(untouched) == 10 and untouched <= files(table)
+        assert wh.read(table).count() == 16 and wh.read(table, dt.date(2025, 11, 3)).count() == 6
+    assert len(glob.glob(f"{scratch}/staging/sales_clean/v*")) == 2 == len(glob.glob(f"{scratch}/analytics/product_performance/sale_month=202511/v*"))
+    assert wh.sql("SELECT count(*), count_if(sale_month = 202511) FROM processed.fact_sales").first()[:] == (16, 6)
+
+
+def test_months_without_rows_and_without_dates(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    facts = spark.createDataFrame([("a", 20250101), ("b", 20250102), ("c", 20250301), ("d", None)], "transaction_id string, date_key int")
+    wh.replace("processed.fact_sales", facts)
+    wh.replace_months("processed.fact_sales", facts.where("transaction_id = 'a'"), [202503, None])
+    assert sorted(r.transaction_id for r in wh.read("processed.fact_sales").collect()) == ["a"]
+    wh.append("processed.fact_sales", facts.where("transaction_id IN ('c', 'd')"))
+    assert wh.sql("SELECT count(*), count(sale_month) FROM processed.fact_sales").first()[:] == (3, 2)
+    wh.truncate(["processed.fact_sales"])
+    assert wh.exists("processed.fact_sales") and wh.read("processed.fact_sales").count() == 0
