@@ -482,6 +482,19 @@ def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
     return generate.generate_sales(spark, n, GENERATOR_SEED, run_time(spark) - dt.timedelta(days=1), run_time(spark), "daily")
 
 
+def generate_form_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """As many sales of this month as the raw log has rows, appended to it."""
+    from salesmart.sources import generate
+
+    wh = new_warehouse(spark, "form-sales")
+    wh.append("raw.sales_transactions", _sales(spark, folder))
+    month = dt.datetime.combine(run_day(spark).replace(day=1), dt.time())
+    last = dt.datetime.combine(run_day(spark), dt.time(23, 59, 59))
+    new = generate.generate_form_sales(spark, wh.read("raw.sales_transactions").count(), GENERATOR_SEED, month, last, run_time(spark))
+    wh.append("raw.sales_transactions", new)
+    return new
+
+
 def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """A customer feed as large as the received one."""
     from salesmart.sources import generate

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators.clean import conform_schema
+from salesmart.session import hadoop_files
 
 
 COMPLETE = "_complete-"  # with a version: its marker, beside the folder, so that overwriting the rows by SQL keeps it
@@ -50,12 +51,6 @@ def _folder_name(month: int | None) -> str:
     return f"{MONTH}={month or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def hadoop_files(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` and the path as it names it."""
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
-
-
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -278,7 +273,7 @@ class Warehouse:
             raise ValueError("the statement is a query; use sql() for its rows")
         plan = done.commandPhysicalPlan()
         if plan.nodeName() == "AdaptiveSparkPlan":  # a statement that shuffles; the command is inside
-            plan = plan.inputPlan()
+            plan = plan.executedPlan().plan()
         metrics = plan.metrics()
         return metrics.apply("numOutputRows").value() if metrics.contains("numOutputRows") else None
 

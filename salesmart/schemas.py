@@ -137,11 +137,14 @@ CUSTOMER_HISTORY = schema_of(
 
 SALES_QUARANTINE = T.StructType([*RAW_SALES.fields, T.StructField("outcome", STR)])
 
+REJECTED_FILES = schema_of("file_name STRING, created_at TIMESTAMP_NTZ")
+
 # All tables with a declared schema: the ten above and those that single jobs add.
 TABLES: dict[str, T.StructType] = {
     **WAREHOUSE_TABLES,
     "processed.customer_history": CUSTOMER_HISTORY,
     "staging.sales_quarantine": SALES_QUARANTINE,
+    "raw.rejected_files": REJECTED_FILES,
 }
 
 LAYERS = ("raw", "staging", "processed", "analytics")

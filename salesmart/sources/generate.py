@@ -35,6 +35,16 @@ SYLLABLES = ["la", "mo", "ri", "ta", "ne", "so", "vi", "ca", "du", "pe", "zo", "
 CITIES = ["Porto Verde", "Vila Nova", "Campo Alto", "Rio Claro", "Serra Azul", "Lagoa Funda"]
 STATES = ["Norte", "Sul", "Leste", "Oeste", "Centro"]
 
+# Invented product words that suit one category each.
+CATEGORY_NOUNS = {
+    "Electronics": ["Metronome", "Dictaphone", "Amplifier", "Oscilloscope", "Doorbell"],
+    "Clothing": ["Cardigan", "Poncho", "Waistcoat", "Beret", "Kimono"],
+    "Books": ["Almanac", "Anthology", "Lexicon", "Novella", "Songbook"],
+    "Home & Garden": ["Trellis", "Teapot", "Birdbath", "Wheelbarrow", "Doormat"],
+    "Sports": ["Kayak", "Shuttlecock", "Javelin", "Snorkel", "Crampon"],
+    "Toys": ["Marionette", "Yo-yo", "Kaleidoscope", "Hobbyhorse", "Pinwheel"],
+}
+
 GOLDEN = Decimal("0.618033988749894848")
 MICROS_PER_SECOND = 1_000_000
 
@@ -154,6 +164,15 @@ def generate_sales(
     )
 
 
+def generate_form_sales(spark: SparkSession, n: int, seed: int, start: dt.datetime | str, end: dt.datetime | str, now: dt.datetime | str) -> DataFrame:
+    """n completed sales as raw rows loaded at ``now``, with product names that suit their category."""
+    sales = generate_sales(spark, n, seed, start, end, "interactive", list(CATEGORY_NOUNS), ALL_PAYMENT_METHODS)
+    row = F.col("transaction_id")
+    noun = F.coalesce(*(F.when(F.col("category") == c, _pick(nouns, _h(seed, "noun", row))) for c, nouns in CATEGORY_NOUNS.items()))
+    named = sales.withColumns({"product_name": F.concat_ws(" ", noun, _pick(MODEL_SUFFIXES, _h(seed, "model", row))), "created_at": ts_literal(as_datetime(now))})
+    return named.select(*schemas.column_names(schemas.RAW_SALES))
+
+
 def _word(seed: int, field: str, row: Column, syllables: int) -> Column:
     parts = [_pick(SYLLABLES, _h(seed, f"{field}{i}", row)) for i in range(syllables)]
     return F.initcap(F.concat(*parts))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from fnmatch import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from pyspark.sql import types as T
 
 from salesmart import schemas
 from salesmart.operators.clean import as_datetime, ts_literal
-from salesmart.session import local_path
+from salesmart.session import hadoop_files, local_path
 
 SALES_COLUMNS = schemas.column_names(schemas.SALES_FEED)
 SALES_HEADER = ",".join(SALES_COLUMNS)
 _CORRUPT = "_corrupt_line"
+_BLOCK = "_block_start"  # where the part of the file begins that a task reads
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -60,18 +62,18 @@ LINE_OPTIONS = {
 
 
 def sales_lines(df: DataFrame, root: str) -> DataFrame:
-    """``file_name`` plus the string fields of every text line in ``value``."""
+    """``file_name``, the start of the file's block and the string fields of every text line in ``value``."""
     fields = F.from_csv("value", LINE_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " "), LINE_OPTIONS)
-    parsed = df.select(_rel(F.col("_metadata.file_path"), root).alias("file_name"), "value", fields.alias("f"))
+    parsed = df.select(_rel(F.col("_metadata.file_path"), root).alias("file_name"), F.col("_metadata.file_block_start").alias(_BLOCK), "value", fields.alias("f"))
     # a blank line has no fields, which the parser does not report
     corrupt = F.when(F.trim("value") == "", F.col("value")).otherwise(F.col(f"f.{_CORRUPT}"))
-    return parsed.select("file_name", *[F.col(f"f.{c}").alias(c) for c in SALES_COLUMNS], corrupt.alias(_CORRUPT))
+    return parsed.select("file_name", _BLOCK, *[F.col(f"f.{c}").alias(c) for c in SALES_COLUMNS], corrupt.alias(_CORRUPT))
 
 
 def read_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the CSV files below ``root`` as 11 string fields.
 
-    Columns: ``file_name``, the 11 feed columns as strings, ``_corrupt_line``
+    Columns: ``file_name``, ``_block_start``, the 11 feed columns as strings, ``_corrupt_line``
     (the raw line when its field count is not 11).  Values are kept verbatim:
     no trimming, and an empty field is NULL.
     """
@@ -103,18 +105,20 @@ def sales_line_checks(lines: DataFrame) -> DataFrame:
 def validate_sales_lines(lines: DataFrame) -> DataFrame:
     """Per file: ``file_name, data_lines, bad_lines, accepted``.
 
-    The header is the line equal to the declared column names; without it
-    every data line counts as bad, and a second copy of it counts as a bad
-    line.  One aggregate per file, computed with map-side partial counts.
+    The header is the file's first line, equal to the declared column names;
+    without it every data line counts as bad, and a second copy of it counts as a
+    bad line.  One aggregate per file, computed with map-side partial counts.
+    ``lines`` must come from the reader directly, as rows are in file order there.
     """
-    checked = sales_line_checks(lines)
+    checked = sales_line_checks(lines).withColumn("_line", F.monotonically_increasing_id())
     per_file = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("is_header").alias("headers"),
+        F.min_by("is_header", F.struct(_BLOCK, "_line")).alias("begins"),
         F.count_if(F.col("bad") & ~F.col("is_header")).alias("bad_data"),
     )
     data_lines = (F.col("lines") - 1).cast("bigint")
-    bad = F.when(F.col("headers") == 0, data_lines).otherwise(F.col("headers") - 1 + F.col("bad_data")).cast("bigint")
+    bad = F.when(~F.col("begins"), data_lines).otherwise(F.col("headers") - 1 + F.col("bad_data")).cast("bigint")
     return per_file.select(
         "file_name", data_lines.alias("data_lines"), bad.alias("bad_lines"), (bad == 0).alias("accepted")
     )
@@ -172,7 +176,20 @@ _CUSTOMER_STRINGS = T.ArrayType(
 def read_json_documents(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """One row per file below ``root``: ``file_name, content`` (the whole document)."""
     df = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-    return df.select(_rel(F.col("_metadata.file_path"), root).alias("file_name"), F.col("value").alias("content"))
+    docs = df.select(_rel(F.col("_metadata.file_path"), root).alias("file_name"), F.col("value").alias("content"))
+    return docs.unionByName(spark.createDataFrame([(name, "") for name in _empty_files(spark, root, glob)], docs.schema))
+
+
+def _empty_files(spark: SparkSession, root: str, glob: str) -> list[str]:
+    """Names of the files without content below ``root``, which Spark's readers leave out."""
+    fs, at = hadoop_files(spark, root)
+    top, found = fs.getFileStatus(at).getPath().toUri().getPath().rstrip("/") + "/", []
+    files = fs.listFiles(at, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getLen() and fnmatch(file.getPath().getName(), glob):
+            found.append(file.getPath().toUri().getPath().removeprefix(top))
+    return found
 
 
 def _bad_date(d: Column) -> Column:
@@ -183,7 +200,9 @@ def _checked(docs: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``check_customer_documents``."""
     wrapped = F.from_json(F.concat(F.lit('{"document": '), "content", F.lit(', "ended": true}')), _WRAPPED, _STRICT)
     objects = wrapped["document"]
-    valid = F.coalesce(wrapped["ended"], F.lit(False)) & objects.isNotNull() & ~F.exists(objects, lambda o: o.isNull())
+    # content that closes the array and goes on with fields of its own adds keys
+    alone = F.size(F.json_object_keys(F.concat(F.lit('{"document": '), "content", F.lit(', "ended": true}')))) == 2
+    valid = F.coalesce(wrapped["ended"] & alone, F.lit(False)) & objects.isNotNull() & ~F.exists(objects, lambda o: o.isNull())
     parsed = F.from_json("content", _CUSTOMER_STRINGS)
     bad_dates = F.aggregate(
         parsed, F.lit(0).cast("bigint"),

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salesmart.plans.warehouse import hadoop_files
+from salesmart.session import hadoop_files
 
 WRITTEN = "_COMPLETE"  # marks a finished folder
 

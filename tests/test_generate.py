@@ -1,5 +1,6 @@
 import datetime as dt
 import re
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -48,3 +49,17 @@ def test_customers_and_products(spark):
     assert set(p) == {"PROD_1", "PROD_2"} and p["PROD_1"].name == "Product PROD_1"
     again = {r.product_id: r for r in generate.generate_products(ids.filter(F.col("product_id") == "PROD_1"), 9).collect()}
     assert again["PROD_1"] == p["PROD_1"]
+
+
+def test_form_sales_have_names_of_their_category(spark):
+    make = lambda: generate.generate_form_sales(spark, 12_000, 5, "2025-12-01", "2025-12-31T23:59:59", "2025-12-31T12:00:00")
+    rows = make().collect()
+    assert Counter(rows) == Counter(make().repartition(3).collect()) and len({r.transaction_id for r in rows}) == 12_000
+    names = {}
+    for r in rows:
+        names.setdefault(r.product_name, set()).add(r.category)
+        assert r.total_amount == r.quantity * r.unit_price and r.status == "Completed" and None not in tuple(r)
+    assert all(len(c) == 1 for c in names.values()) and len(names) == 150
+    for column, kinds in (("category", 6), ("payment_method", 5)):
+        shares = Counter(r[column] for r in rows)
+        assert len(shares) == kinds and max(shares.values()) - min(shares.values()) < 0.02 * len(rows)

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from salesmart.plans import landed_history
+from salesmart.plans.warehouse import Warehouse
 from salesmart.sources import landing
 
 HEADER = landing.SALES_HEADER
@@ -29,6 +31,7 @@ def test_sales_files_accepted_or_rejected_whole(spark, scratch):
     write(scratch, "sales/2025/12/31/word.csv", "\n".join([HEADER, GOOD.replace(",2,10.50,", ",two,10.50,")]) + "\n")
     write(scratch, "sales/2025/12/31/comma.csv", "\n".join([HEADER, GOOD.replace(",21.00", ',"21,00"')]) + "\n")
     write(scratch, "sales/2025/12/31/header.csv", "\n".join([HEADER.replace("status,total_amount", "total_amount,status"), GOOD2]) + "\n")
+    write(scratch, "sales/2025/12/31/header last.csv", "\n".join([GOOD, GOOD2, HEADER]) + "\n")
     write(scratch, "sales/2025/12/31/blank line.csv", "\n".join([HEADER, GOOD, "", GOOD2]) + "\n")
     val = {r.file_name: (r.data_lines, r.bad_lines, r.accepted) for r in landing.validate_sales_files(spark, scratch).collect()}
     assert val == {
@@ -38,6 +41,7 @@ def test_sales_files_accepted_or_rejected_whole(spark, scratch):
         "sales/2025/12/31/word.csv": (1, 1, False),
         "sales/2025/12/31/comma.csv": (1, 1, False),
         "sales/2025/12/31/header.csv": (1, 1, False),
+        "sales/2025/12/31/header last.csv": (2, 2, False),
         "sales/2025/12/31/blank line.csv": (3, 1, False),
     }
     result = landing.load_sales_files(spark, scratch, NOW)
@@ -63,6 +67,8 @@ def test_customer_files(spark, scratch):
     write(scratch, "customers/scalars.json", "[1, 2]")
     write(scratch, "customers/text.json", f"[{CUSTOMER}] and more")
     write(scratch, "customers/two.json", f"[{CUSTOMER}]\n[{CUSTOMER}]")
+    write(scratch, "customers/more keys.json", f'[{CUSTOMER}], "document": [{CUSTOMER}]')
+    write(scratch, "customers/nothing.json", "")
     write(scratch, "customers/quotes.json", "[{'customer_id': 'CUST_3'}]")
     write(scratch, "customers/object.json", CUSTOMER)
     val = {r.file_name: tuple(r)[1:] for r in landing.validate_customer_files(spark, scratch).collect()}
@@ -74,6 +80,8 @@ def test_customer_files(spark, scratch):
         "customers/scalars.json": (False, None, None, False),
         "customers/text.json": (False, None, None, False),
         "customers/two.json": (False, None, None, False),
+        "customers/more keys.json": (False, None, None, False),
+        "customers/nothing.json": (False, None, None, False),
         "customers/quotes.json": (False, None, None, False),
         "customers/object.json": (False, None, None, False),
     }
@@ -83,3 +91,34 @@ def test_customer_files(spark, scratch):
     assert names == ["Nação", "Nação", "Nação"]
     two = [r for r in rows if r.customer_id == "CUST_2"][0]
     assert two.phone is None and two.registration_date is None and two.created_at == NOW
+
+
+def test_header_of_a_file_read_in_blocks(spark, scratch):
+    write(scratch, "good.csv", "\n".join([HEADER, *[GOOD2] * 400]) + "\n")
+    write(scratch, "late.csv", "\n".join([*[GOOD2] * 400, HEADER]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {r.file_name: (r.data_lines, r.bad_lines) for r in landing.validate_sales_files(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {"good.csv": (400, 0), "late.csv": (400, 400)}
+
+
+def test_first_load_from_files(spark, scratch):
+    """Arrival times come from the file names: the newer version of a sale and of a customer counts."""
+    again = GOOD2.replace(",1,5.00,", ",3,5.00,")
+    write(scratch, "s/sales/2025/12/30/transactions_a_1.csv", "\n".join([HEADER, again.replace("Completed,5.00", "Completed,15.00")]) + "\n")
+    write(scratch, "s/sales/2025/12/29/transactions_b_9.csv", "\n".join([HEADER, GOOD2, GOOD.replace(",Cash,,", ",Cash,Pending,")]) + "\n")
+    write(scratch, "s/sales/2025/12/31/transactions_c_1.csv", "\n".join([HEADER, GOOD2.replace("a2", "a9").replace("Books,1", "Books,x")]) + "\n")
+    moved = LITERAL.replace('"state": "s"', '"state": "x"').replace('"city": "c"', '"city": "c", "state": "new"')
+    write(scratch, "c/customers/2025/12/30/customers_api_1200_a_1.json", f"[{moved}]")
+    write(scratch, "c/customers/2025/12/30/customers_api_0600_b_2.json", f"[{LITERAL}]")
+    write(scratch, "c/customers/2025/12/30/customers_api_1800_c_3.json", "[")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    got = {r.transaction_id: r for r in landed_history.load_landed_history(wh, f"{scratch}/s", f"{scratch}/c", NOW.date(), NOW).collect()}
+    assert set(got) == {"a1", "a2"}
+    assert (got["a2"].quantity, got["a2"].total_amount, got["a2"].customer_name, got["a2"].state) == (3, Decimal("15.00"), "Nação", "new")
+    assert (got["a1"].customer_name, got["a1"].sale_date) == ("Customer CUST_1", dt.date(2025, 12, 30))
+    assert sorted(tuple(r) for r in wh.read("raw.rejected_files").collect()) == [
+        ("customers/2025/12/30/customers_api_1800_c_3.json", NOW), ("sales/2025/12/31/transactions_c_1.csv", NOW)]
