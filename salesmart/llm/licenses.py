@@ -1,7 +1,7 @@
 """Licence texts and notices, recognised by the digest of their canonical form.
 
 Copies of a licence differ in case, punctuation, line breaks, spelling and the
-copyright line.  All of that is normalised away, and what remains is looked up by
+copyright notices.  All of that is normalised away, and what remains is looked up by
 digest: once for a document's whole text and once for each of its lines, so a
 notice inside a document is found as well.  Known texts go through the same
 expressions as documents; of long licences only the digests are kept, in
@@ -68,12 +68,22 @@ KNOWN = [
 SAME_WORD = {"licence": "license", "sub license": "sublicense", "non infringement": "noninfringement", "copyright owner": "copyright holder", "merchantibility": "merchantability", "and or": "and"}
 
 
+#: What follows the copyright notices of a licence.
+GRANTS = ("permission is hereby granted", "permission to use copy", "redistribution and use in source", "everyone is permitted to copy")
+#: The notices in front of it: from the first one, near the start of the text, up to the grant.
+NOTICES = rf"^(.{{0,200}}?)(?:portions )?copyright .{{0,2000}}?(?={'|'.join(GRANTS)})"
+
+
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces; line breaks stay, copyright lines are blank."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]++", " ")
+    """Lower-case words with single spaces; line breaks stay, and copyright signs are the word."""
+    signs = F.regexp_replace(text, r"(?i)©|\(c\)", " copyright ")
+    return F.regexp_replace(F.lower(signs), r"[^\p{L}\p{N}\n]++", " ")
+
+
+def _spelled(words: Column) -> Column:
     for other, word in SAME_WORD.items():
         words = F.replace(words, F.lit(other), F.lit(word))
-    return F.regexp_replace(words, r"(?m)^ ?(?:copyright (?:c |[0-9])|all rights reserved).*+$", "")
+    return words
 
 
 #: Where BSD licences name their holder or number their conditions, and what stands there for all of them.
@@ -85,8 +95,9 @@ BSD_BLANKS = {
 }
 
 
-def _whole(lines: Column) -> Column:
-    text = F.trim(F.regexp_replace(lines, r"\s++", " "))
+def _whole(words: Column) -> Column:
+    """A whole text as it is compared: lines are joined first, so it does not matter where they break."""
+    text = F.regexp_replace(_spelled(F.trim(F.regexp_replace(words, r"\s++", " "))), NOTICES, "$1")
     bsd = text
     for pattern, same in BSD_BLANKS.items():
         bsd = F.regexp_replace(bsd, pattern, same)
@@ -117,7 +128,7 @@ def find_licenses(documents: DataFrame, known: DataFrame | None = None, doc_id:
         digests = known_digests(known)
     lines = documents.select(F.col(doc_id), canonical(F.col(text).cast("string")).alias("_text")).where("_text IS NOT NULL")
     units = F.concat(F.array(F.struct(F.lit(None).cast("int").alias("line"), _whole(F.col("_text")).alias("text"))),
-                     F.transform(F.split("_text", "\n"), lambda line, k: F.struct(k.alias("line"), F.trim(line).alias("text"))))
+                     F.transform(F.split("_text", "\n"), lambda line, k: F.struct(k.alias("line"), F.trim(_spelled(line)).alias("text"))))
     found = lines.select(doc_id, F.inline(units)).where("text <> ''").select(doc_id, "line", F.sha2("text", 256).alias("digest"))
     return found.join(digests, "digest").select(doc_id, "line", "license_id")
 

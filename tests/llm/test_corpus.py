@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 from pathlib import Path
 
@@ -260,8 +261,18 @@ def test_whole_long_licences(spark):
     texts = {name: (folder / file).read_text() for file, name in files.items()}
     bsd = texts["BSD-3-Clause"]
     texts["BSD-2-Clause"] = bsd[: bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFTWARE") :].replace("THE REGENTS", "SOME BODY")
-    found = licenses.find_licenses(spark.createDataFrame(list(texts.items()), "name string, text string"), doc_id="name").where("line IS NULL")
-    assert sorted((r["name"], r.license_id) for r in found.collect()) == sorted((name, name) for name in texts)
+    wrapped = [(name, width, "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n")) if width else text) for name, text in texts.items() for width in (None, 60, 72, 80, 100)]
+    found = licenses.find_licenses(spark.createDataFrame(wrapped, "name string, width int, text string").withColumn("id", F.struct("name", "width")), doc_id="id").where("line IS NULL")
+    assert Counter((r.id["name"], r.id.width, r.license_id) for r in found.collect()) == Counter((name, width, name) for name, width, _ in wrapped)
+
+
+def test_copyright_notices_of_all_forms(spark):
+    # the holders are made up for the test
+    notices = ["© 2020 Jane Doe", "Copyright Jane Doe 2020", "Copyright © Jane Doe", "Copyright (c) 2019 X\nPortions copyright (c) 2021 Y", "(C) 1999, Z. All rights reserved."]
+    grant = licenses.KNOWN[0][1]
+    rows = list(enumerate([*(f"{n}\n\n{grant}" for n in notices), *(f"The MIT License (MIT)\n{n} {grant}" for n in notices), "copyright 2020 somebody, and nothing else", grant.replace("free of charge", "for a fee")]))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).where("line IS NULL")
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == [(k, "MIT") for k in range(10)]
 
 
 def test_shards_are_even_and_gapless(spark):
