@@ -1,7 +1,7 @@
 """Conversations with typed content parts as one training text each.
 
-A message is a list of parts: text, image, audio or document.  Each part becomes
-a segment, in order: text as it is, the others as a placeholder.  Attachments are
+A message is a list of parts: text, image, audio or document.  Neighbouring texts
+are one part.  Each part becomes a segment, in order: text as it is, the others as a placeholder.  Attachments are
 listed with their reference, the segment that stands for them and the number of
 tokens that the model will put there.  A segment also says whether the loss
 counts it; it does for text that the assistant wrote.
@@ -53,6 +53,17 @@ def _segment(text: Column, loss: Column, reference: Column | None = None, kind:
                     (nothing.cast("string") if reference is None else reference).alias("reference"), (nothing.cast("bigint") if tokens is None else tokens).alias("tokens"))
 
 
+def _merged(parts: Column) -> Column:
+    """Parts with neighbouring texts joined: escaped one by one, they could make up a control string together."""
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        text = last.withField("text", F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit(""))))
+        joins = (F.size(done) > 0) & (last["kind"] == "text") & (part["kind"] == "text")
+        return F.when(joins, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(text))).otherwise(F.concat(done, F.array(part)))
+
+    return F.when(F.size(parts) > 1, F.aggregate(parts, F.array().cast(PARTS), add)).otherwise(parts)
+
+
 def format_conversations(messages: DataFrame) -> DataFrame:
     """One row for each conversation: conv_id, n_turns, segments (text, loss), attachments (segment, kind, reference, tokens).
 
@@ -70,7 +81,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
         text = _segment(escaped(F.coalesce(part["text"], F.lit(""))), role == "assistant")
         return F.when(part["kind"] == "text", text).otherwise(_segment(F.concat(F.lit("<|"), kind, F.lit("|>")), no, F.coalesce(part["reference"], F.lit("")), kind, _tokens(part)))
 
-    parts = F.transform(F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS)), visit)
+    parts = F.transform(_merged(F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS))), visit)
     turn = F.concat(F.array(_segment(F.concat(F.lit("<|turn|>"), escaped(role), F.lit("<|text|>")), no)), parts, F.array(_segment(F.lit("<|end|>"), no)))
     turns = messages.select("conv_id", F.struct("turn", "role", turn.alias("segments")).alias("turn")).groupBy("conv_id").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
     flat = turns.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.flatten("turns.segments").alias("segments"))

@@ -29,6 +29,7 @@ from salesmart.llm.tables import read
 DIMENSIONS = 1024
 NGRAM = 3
 ALPHABET = 128
+BLOCK = 8192  # n-grams whose vectors are held at once
 UNDETERMINED = "und"
 
 
@@ -81,8 +82,17 @@ def _text_vectors(texts: pa.Array, group: np.ndarray | None = None, groups: int
     distinct = np.flatnonzero(present)
     place = np.zeros(ALPHABET**NGRAM, np.int32)
     place[distinct] = np.arange(len(distinct))
-    counts = np.bincount(owner * len(distinct) + place[key], minlength=rows * len(distinct))
-    return counts.reshape(rows, -1).astype(np.float32) @ _ngram_vectors(distinct), has
+    at = place[key]
+    if len(distinct) > BLOCK:
+        order = np.argsort(at, kind="stable")
+        at, owner = at[order], owner[order]
+    out = np.zeros((rows, DIMENSIONS), np.float32)
+    for low in range(0, len(distinct), BLOCK):
+        some = distinct[low : low + BLOCK]
+        part = slice(*np.searchsorted(at, [low, low + len(some)])) if len(distinct) > BLOCK else slice(None)
+        counts = np.bincount(owner[part] * len(some) + at[part] - low, minlength=rows * len(some))
+        out += counts.reshape(rows, -1).astype(np.float32) @ _ngram_vectors(some)
+    return out, has
 
 
 def _small_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
