@@ -96,7 +96,78 @@ WITH counts AS (
 SELECT unnest(['copy_pending', 'add_buyers', 'copy_null']) AS statement, unnest([pending, buyers, 0]) AS affected_rows,
        unnest([sales + pending, customers + buyers, sales + pending]) AS table_rows FROM counts"""
 
+_NEWEST = sql._newest_first(sql.SALES_COLS, "transaction_id")
+
+REVENUE_AS_KNOWN = f"""
+WITH valid AS (SELECT * FROM sales_transactions WHERE transaction_id IS NOT NULL AND status <> 'Cancelled' AND quantity > 0 AND total_amount > 0),
+ends AS (SELECT DISTINCT CAST(date_trunc('month', created_at) AS DATE) AS known_month FROM sales_transactions),
+known AS (
+  SELECT known_month, CAST(date_trunc('month', transaction_date) AS DATE) AS sale_month, total_amount
+  FROM (SELECT known_month, valid.*, row_number() OVER (PARTITION BY known_month, transaction_id ORDER BY {_NEWEST}) AS n
+        FROM ends JOIN valid ON created_at < known_month + INTERVAL 1 MONTH) WHERE n = 1 AND transaction_date IS NOT NULL),
+figures AS (
+  SELECT m.sale_month, e.known_month, count(k.sale_month) AS transactions, coalesce(sum(k.total_amount), 0) AS revenue
+  FROM (SELECT DISTINCT sale_month FROM known) m CROSS JOIN ends e LEFT JOIN known k ON k.sale_month = m.sale_month AND k.known_month = e.known_month GROUP BY 1, 2),
+compared AS (
+  SELECT *, coalesce(lag(transactions) OVER w, 0) AS transactions_before, coalesce(lag(revenue) OVER w, 0) AS revenue_before
+  FROM figures WINDOW w AS (PARTITION BY sale_month ORDER BY known_month))
+SELECT sale_month, known_month, CAST(transactions AS BIGINT) AS transactions, CAST(revenue AS DECIMAL(20,2)) AS revenue, CAST(revenue - revenue_before AS DECIMAL(20,2)) AS revenue_change
+FROM compared WHERE transactions <> transactions_before OR revenue <> revenue_before"""
+
+
+STATUS_CHANGES = f"""
+WITH counted AS (
+  SELECT * FROM sales_transactions WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id, created_at ORDER BY {", ".join(f"{c} ASC NULLS LAST" for c in sql.SALES_COLS)}) = 1),
+followed AS (SELECT *, lag(status) OVER w AS old_status, row_number() OVER w AS n FROM counted WINDOW w AS (PARTITION BY transaction_id ORDER BY created_at))
+SELECT transaction_id, created_at AS changed_at, old_status, status AS new_status FROM followed WHERE n > 1 AND status IS DISTINCT FROM old_status"""
+
+
+def _facts_received(until: str) -> str:
+    """Sales that a load of all rows received before a time finds, in their newest version."""
+    return f"""
+  SELECT transaction_id, CAST(date_trunc('month', transaction_date) AS DATE) AS sale_month, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_NEWEST}) AS n FROM sales_transactions
+    WHERE transaction_id IS NOT NULL AND status <> 'Cancelled' AND quantity > 0 AND total_amount > 0 AND created_at < {until})
+  WHERE n = 1 AND customer_id IS NOT NULL AND product_id IS NOT NULL"""
+
+
+PUBLISH_CHANGED_MONTHS = f"""
+WITH first AS ({_facts_received("TIMESTAMP '2025-12-24 12:00:00'")}),
+both_loads AS (
+  SELECT *, false AS added FROM first UNION ALL
+  SELECT *, true FROM ({_facts_received(sql.NOW)}) WHERE transaction_id NOT IN (SELECT transaction_id FROM first))
+SELECT sale_month, CAST(count(*) AS BIGINT) AS total_transactions, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue, bool_or(added) AS changed
+FROM both_loads GROUP BY sale_month"""
+
+
+def _table_rows(raw: str, feed: str, staging: str, customers: str, products: str, fact: str) -> dict[str, str]:
+    dated = f"{fact} WHERE date_key IS NOT NULL"
+    return {
+        "raw.sales_transactions": f"SELECT count(*) FROM {raw}",
+        "raw.customer_data": f"SELECT count(*) FROM {feed}",
+        "staging.sales_clean": f"SELECT count(*) FROM {staging}",
+        "processed.dim_customers": f"SELECT count(*) FROM (SELECT customer_id FROM {customers} UNION SELECT customer_id FROM {feed} WHERE customer_id IS NOT NULL)",
+        "processed.dim_products": f"SELECT count(*) FROM {products}",
+        "processed.dim_date": f"SELECT 1 + greatest(DATE '2025-12-31', max(CAST(transaction_date AS DATE))) - least(DATE '2024-01-01', min(CAST(transaction_date AS DATE))) FROM {staging}",
+        "processed.fact_sales": f"SELECT count(*) FROM {fact}",
+        "analytics.daily_sales_summary": f"SELECT count(DISTINCT date_key) FROM {dated}",
+        "analytics.product_performance": f"SELECT count(*) FROM (SELECT DISTINCT date_key, product_key FROM {dated})",
+        "analytics.customer_metrics": f"SELECT count(DISTINCT customer_key) FROM {dated}",
+    }
+
+
+_AT_BACKUP = _table_rows("raw1", "no_feed", "staging1", "customers1", "products1", "fact1")
+_AFTER_LOADS = _table_rows("sales_transactions", "customer_feed", "staging", "dim_customers", "dim_products", "fact")
+
+RESTORE_WAREHOUSE_BACKUP = sql._TWO_LOADS + ", no_feed AS (SELECT * FROM customer_feed WHERE false), counts AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(({q}) AS BIGINT) AS backup_rows, CAST(({_AFTER_LOADS[t]}) AS BIGINT) AS loaded_rows" for t, q in _AT_BACKUP.items()
+) + ") SELECT *, backup_rows AS restored_rows FROM counts"
+
 BY_JOB: dict[str, str] = {
+    "revenue_as_known": REVENUE_AS_KNOWN,
+    "publish_changed_months": PUBLISH_CHANGED_MONTHS,
+    "restore_warehouse_backup": RESTORE_WAREHOUSE_BACKUP,
     "customer_history": CUSTOMER_HISTORY,
     "sales_by_state_at_purchase": SALES_BY_STATE_AT_PURCHASE,
     "restate_changed_sales": RESTATE_CHANGED_SALES,

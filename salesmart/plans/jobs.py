@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import accounting, buyers, clean, dashboard, dimensions, facts, history, marts, quality, reports, segments
+from salesmart.operators import accounting, as_known, buyers, clean, dashboard, dimensions, facts, forecast, history, marts, quality, reports, segments
 from salesmart.operators.merge import insert_ignore, new_rows
 from salesmart.operators.star import sales_star as star_frame
-from salesmart.plans import corrections, pipeline
+from salesmart.plans import backups, corrections, pipeline
 from salesmart.plans.scenarios import (
+    SPLIT_AT,
     daily_warehouse,
     first_batch_warehouse,
     new_warehouse,
@@ -559,6 +560,50 @@ def raw_status_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.spelling_audit(_sales(spark, folder), "status")
 
 
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """What each sales month's revenue was known to be at later month-ends."""
+    return as_known.revenue_as_known(_sales(spark, folder))
+
+
+# -- copies in the data lake --------------------------------------------------------------
+
+def _row_counts(wh: Warehouse) -> dict[str, int]:
+    return {r["layer"]: r["count"] for r in layer_counts(wh, schemas.WAREHOUSE_TABLES).collect()}
+
+
+def restore_warehouse_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the warehouse between two loads, then undo the second one and a customer load."""
+    wh = first_batch_warehouse(spark, folder).copied_to(scratch_path(spark, "undone"))
+    wh.init()
+    backup = f"{scratch_path(spark, 'lake')}/backups/first-load"
+    backups.back_up(wh, backup)
+    counts = [_row_counts(wh)]
+    later = pipeline.raw_batch_before(_sales(spark, folder), SPLIT_AT)[1]
+    pipeline.run_sales_pipeline(wh, later, run_day(spark), run_time(spark), staging_days=None, mart_days=None)
+    pipeline.run_customer_pipeline(wh, read_input(spark, folder, "customer_feed"), run_time(spark), hours=None)
+    counts.append(_row_counts(wh))
+    backups.restore(wh, backup)
+    counts.append(_row_counts(wh))
+    return spark.createDataFrame([(t, *(c[t] for c in counts)) for t in schemas.WAREHOUSE_TABLES],
+                                 "table_name string, backup_rows bigint, loaded_rows bigint, restored_rows bigint")
+
+
+def publish_changed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the facts after a first load and after one of the week that follows; the second writes few months."""
+    wh, lake = new_warehouse(spark, "published"), Warehouse(spark, f"{scratch_path(spark, 'lake')}/published")
+    changed: list[int | None] = []
+    week_before = run_time(spark) - dt.timedelta(days=7)
+    first, later = pipeline.raw_batch_before(_sales(spark, folder), week_before)
+    for batch, now in ((first, week_before), (pipeline.raw_batch_before(later, run_time(spark))[0], run_time(spark))):
+        pipeline.run_sales_pipeline(wh, batch, now.date(), now, staging_days=None, mart_days=None)
+        changed = backups.publish_facts(wh, lake)
+    month = F.expr("date_key DIV 100")
+    parts = lake.read("processed.fact_sales").groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("total_transactions"), F.sum("total_amount").cast(schemas.REPORT_SUM).alias("total_revenue"))
+    return parts.select(F.to_date(F.col("month").cast("string"), "yyyyMM").alias("sale_month"), "total_transactions", "total_revenue",
+                        F.coalesce("month", F.lit(0)).isin([m or 0 for m in changed]).alias("changed"))
+
+
 # -- buying behaviour -------------------------------------------------------------------
 
 def also_bought(spark: SparkSession, folder: str) -> DataFrame:
@@ -581,6 +626,17 @@ def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
     return buyers.stock_cover(first_product_offers(spark, folder), sold, REPORT_DAYS + 1)
 
 
+FORECAST_FROM = dt.date(2025, 12, 1)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly units of every product for the four weeks from 1 December 2025 on, beside what was sold."""
+    wh = sales_warehouse(spark, folder)
+    dates, products = wh.read("processed.dim_date").select("date_key", F.col("full_date").alias("sale_date")), wh.read("processed.dim_products").select("product_key", "product_id")
+    sold = wh.read("processed.fact_sales").groupBy("product_key", "date_key").agg(F.sum("quantity").alias("quantity"))
+    return forecast.weekly_forecast(sold.join(dates, "date_key").join(products, "product_key"), FORECAST_FROM)
+
+
 # -- statements that change data ----------------------------------------------------------
 
 COPY_STATUS = "INSERT INTO raw.sales_transactions SELECT * FROM raw.sales_transactions WHERE status = :status"

@@ -83,7 +83,8 @@ def refresh_marts(wh: Warehouse, as_of, now, days: int | None = 1) -> None:
 
     The three marts read the same facts and write different tables, so they
     are refreshed concurrently.  With a lookback, only its months are read for the
-    first two, and only these months of the product mart are written.
+    first two, and only these months of the product mart are written.  Without one,
+    the product mart is written for the months whose facts have changed.
     """
     since = None if days is None else as_date(as_of) - dt.timedelta(days=days)
     fact = wh.read("processed.fact_sales", since)
@@ -94,10 +95,16 @@ def refresh_marts(wh: Warehouse, as_of, now, days: int | None = 1) -> None:
         wh.replace("analytics.daily_sales_summary",
                    marts.merge_daily_summary(wh.read("analytics.daily_sales_summary"), new))
 
+    def performance(facts_read: DataFrame, stored: DataFrame) -> DataFrame:
+        new = marts.product_performance(facts_read, dates, wh.read("processed.dim_products"), as_of, days)
+        return marts.merge_product_performance(stored, new)
+
     def products() -> None:
-        new = marts.product_performance(fact, dates, wh.read("processed.dim_products"), as_of, days)
-        stored = wh.read("analytics.product_performance", since)
-        wh.replace_months("analytics.product_performance", marts.merge_product_performance(stored, new))
+        mart = "analytics.product_performance"
+        if days is None:
+            wh.follow_months(mart, wh, "processed.fact_sales", lambda changed, months: performance(changed, wh.read(mart, months=months)))
+        else:
+            wh.replace_months(mart, performance(fact, wh.read(mart, since)))
 
     def customers() -> None:
         new = marts.customer_metrics(wh.read("processed.fact_sales"), dates, wh.read("processed.dim_customers"), now)

@@ -21,9 +21,10 @@ day reads and rewrites one month, and the files of all other months stay as they
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ MONTHLY = {
     "processed.fact_sales": ("date_key DIV 100", ("date_key", "transaction_id")),
     "analytics.product_performance": ("year(summary_date) * 100 + month(summary_date)", ("summary_date", "product_id")),
 }
+FOLLOWED = "_followed"  # notes of follow_months
 CREATED = "_created"  # marks a table kept by month, which may have no month yet
 
 
@@ -150,6 +152,42 @@ class Warehouse:
         """
         self._write_months(table, df, [_folder_name(m) for m in months])
 
+    def _month_files(self, table: str) -> dict[str, str]:
+        """The current files of each month by name and size; any change of a month's rows changes them."""
+        found = {}
+        for name, folder in self._months(table).items():
+            if self._versions(folder)[1]:
+                fs, at = self._files(self._current(folder))
+                found[name] = " ".join(sorted(f"{f.getPath().getName()}:{f.getLen()}" for f in fs.listStatus(at)))
+        return found
+
+    def follow_months(self, table: str, source: Warehouse, source_table: str, derive: Callable[[DataFrame, list[int | None]], DataFrame]) -> list[int | None]:
+        """Derive the months of ``table`` anew whose source has changed; returns them.
+
+        ``derive`` gets the source rows of these months, and the months.  For each month
+        a small file notes which source files its present rows come from.  It is written last, so
+        months of a run that stopped are derived again, as are months that something else wrote to.
+        """
+        notes = f"{self._base(table)}/{FOLLOWED}"
+
+        def states() -> dict[str, str]:
+            given, own = source._month_files(source_table), self._month_files(table)
+            return {n: hashlib.sha256(f"{given.get(n)}|{own.get(n)}".encode()).hexdigest() for n in given.keys() | own.keys()}
+
+        fs, at = self._files(notes)
+        noted = {f.getPath().getName() for f in fs.listStatus(at)} if fs.exists(at) else set()
+        changed = sorted(n for n, state in states().items() if f"{n}.{state}" not in noted)
+        months = [int(n[-6:]) if n[-1].isdigit() else None for n in changed]
+        if changed:
+            stored = self._months(table)
+            rows = derive(source.read(source_table, months=months), months)
+            self.replace_months(table, rows, [m for n, m in zip(changed, months) if n in stored])
+            for n, state in states().items():
+                if n in changed:
+                    fs.mkdirs(at)
+                    fs.createNewFile(self._files(f"{notes}/{n}.{state}")[1])
+        return months
+
     def _switch(self, base: str, version: int) -> None:
         """Make a version current; of those written by this object keep only the last ones."""
         fs, marker = self._files(f"{base}/{COMPLETE}{version:06d}")

@@ -8,7 +8,8 @@ batch), plus one row of batch totals per micro-batch id.
 day and customer, the changes each micro-batch made: a retraction of the old
 version plus an insertion of the new one.  Late rows and newer versions therefore
 correct the summary as they arrive.  A batch writes only its own changes, to
-folders of its own, so a stop at any point loses and doubles nothing.
+folders of its own, so a stop at any point loses and doubles nothing; folders of
+earlier batches are merged.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from salesmart import schemas
 from salesmart.functions.money import half_up_mean
 from salesmart.operators.clean import filter_valid_sales, tie_break_order
 from salesmart.operators.dashboard import COMPLETED
-from salesmart.streaming.state import batch_done, mark_batch, read_batches, read_or_empty, write_batch
+from salesmart.streaming.state import batch_done, mark_batch, merge_batches, read_batches, read_or_empty, write_batch
 
 _ID_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
 _TOTALS_SCHEMA = schemas.schema_of("batch_id BIGINT, n BIGINT, completed_revenue DECIMAL(20,2)")
 
 
-def _run(stream: DataFrame, fn, checkpoint: str) -> None:
+def run_available(stream: DataFrame, fn, checkpoint: str) -> None:
+    """Give ``fn`` every micro-batch that has arrived since the checkpoint, then stop."""
     q = (
         stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
@@ -58,7 +60,7 @@ def update_raw_kpis(spark: SparkSession, stream: DataFrame, state: str, checkpoi
         batch.unpersist()
         mark_batch(spark, f"{state}/_done", batch_id)
 
-    _run(stream, fold, checkpoint)
+    run_available(stream, fold, checkpoint)
 
 
 def current_raw_kpis(spark: SparkSession, state: str) -> DataFrame:
@@ -103,17 +105,23 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _last_stored(versions: DataFrame) -> DataFrame:
+    """The version of each transaction that the latest batch stored."""
+    return versions.groupBy("transaction_id").agg(F.max_by(F.struct(*VERSION_COLUMNS), "batch").alias("v")).select("v.*")
+
+
 def update_daily_summary(spark: SparkSession, stream: DataFrame, state: str, checkpoint: str) -> None:
     """Fold every available micro-batch of raw sales into the daily-summary state."""
     versions, changes = f"{state.rstrip('/')}/versions", f"{state.rstrip('/')}/changes"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        merge_batches(spark, versions, schemas.RAW_SALES, batch_id, _last_stored)
+        merge_batches(spark, changes, _CHANGES, batch_id, lambda df: _summed(df, "summary_date", "customer_id"))
         new = filter_valid_sales(batch.filter(F.col("transaction_id").isNotNull())).select(*VERSION_COLUMNS)
         # What this batch itself stored before a stop is not part of the old state.
         stored = read_batches(spark, versions, schemas.RAW_SALES, before=batch_id)
         stored = stored.join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        old = stored.groupBy("transaction_id").agg(
-            F.max_by(F.struct(*VERSION_COLUMNS), "batch").alias("v")).select("v.*")
+        old = _last_stored(stored)
         both = old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
         order = tie_break_order(old, [F.col("created_at").desc_nulls_last()],
                                 ["transaction_id", "created_at"]) + [F.col("_src").asc()]
@@ -125,7 +133,7 @@ def update_daily_summary(spark: SparkSession, stream: DataFrame, state: str, che
         change = _contribution(replaced, -1).unionByName(_contribution(added, 1))
         write_batch(_summed(change, "summary_date", "customer_id"), changes, batch_id)
 
-    _run(stream, fold, checkpoint)
+    run_available(stream, fold, checkpoint)
 
 
 def _summed(changes: DataFrame, *keys: str) -> DataFrame:
