@@ -164,7 +164,16 @@ RESTORE_WAREHOUSE_BACKUP = sql._TWO_LOADS + ", no_feed AS (SELECT * FROM custome
     f"SELECT '{t}' AS table_name, CAST(({q}) AS BIGINT) AS backup_rows, CAST(({_AFTER_LOADS[t]}) AS BIGINT) AS loaded_rows" for t, q in _AT_BACKUP.items()
 ) + ") SELECT *, backup_rows AS restored_rows FROM counts"
 
+ANONYMIZE_INACTIVE_CUSTOMERS = sql.STANDARD_WAREHOUSE + f""", active AS (
+  SELECT customer_id FROM sales_transactions WHERE transaction_date >= TIMESTAMP '2024-12-31 00:00:00' AND customer_id IS NOT NULL UNION
+  SELECT customer_id FROM customer_feed WHERE created_at >= TIMESTAMP '2024-12-31 00:00:00' AND customer_id IS NOT NULL)
+SELECT customer_key, d.customer_id, {", ".join(f"CASE WHEN a.customer_id IS NOT NULL THEN {c} END AS {c}" for c in ("customer_name", "email", "phone"))},
+       city, state, country, registration_date, is_active AND a.customer_id IS NOT NULL AS is_active, created_at,
+       CASE WHEN a.customer_id IS NULL THEN {sql.NOW} ELSE updated_at END AS updated_at
+FROM dim_customers d LEFT JOIN active a ON a.customer_id = d.customer_id"""
+
 BY_JOB: dict[str, str] = {
+    "anonymize_inactive_customers": ANONYMIZE_INACTIVE_CUSTOMERS,
     "revenue_as_known": REVENUE_AS_KNOWN,
     "publish_changed_months": PUBLISH_CHANGED_MONTHS,
     "restore_warehouse_backup": RESTORE_WAREHOUSE_BACKUP,

@@ -17,7 +17,7 @@ from salesmart import schemas
 from salesmart.operators import accounting, as_known, buyers, clean, dashboard, dimensions, facts, forecast, history, marts, quality, reports, segments
 from salesmart.operators.merge import insert_ignore, new_rows
 from salesmart.operators.star import sales_star as star_frame
-from salesmart.plans import backups, corrections, pipeline
+from salesmart.plans import backups, corrections, pipeline, upkeep
 from salesmart.plans.scenarios import (
     SPLIT_AT,
     daily_warehouse,
@@ -604,6 +604,28 @@ def publish_changed_months(spark: SparkSession, folder: str) -> DataFrame:
                         F.coalesce("month", F.lit(0)).isin([m or 0 for m in changed]).alias("changed"))
 
 
+# -- upkeep -------------------------------------------------------------------------------
+
+def maintain_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the small files that a month of daily loads leaves, and remove superseded ones."""
+    wh = daily_warehouse(spark, folder)
+    wh.init()
+    before = {t: wh.count_files(t) for t in schemas.WAREHOUSE_TABLES}
+    upkeep.compact(wh)
+    counts = _row_counts(wh)
+    return spark.createDataFrame([(t, counts[t], n, wh.count_files(t)) for t, n in before.items()],
+                                 "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
+def anonymize_inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension without the personal data of customers inactive for a year."""
+    wh = standard_warehouse(spark, folder).copied_to(scratch_path(spark, "anonymized"))
+    left = upkeep.anonymize_inactive_customers(wh, clean.lookback_cutoff(run_day(spark), 365), run_time(spark))
+    if left:
+        raise RuntimeError(f"earlier versions still hold personal data: {left}")
+    return wh.read("processed.dim_customers")
+
+
 # -- buying behaviour -------------------------------------------------------------------
 
 def also_bought(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,7 @@ from salesmart.session import hadoop_files
 COMPLETE = "_complete-"  # with a version: its marker, beside the folder, so that overwriting the rows by SQL keeps it
 COMMENT = "salesmart warehouse table"
 KEPT_VERSIONS = 2
+SMALL_FILE = 32 << 20  # bytes
 
 MONTH = "sale_month"
 #: Tables kept by month: the month of a row, and the columns its files are ordered by.
@@ -152,6 +153,43 @@ class Warehouse:
         """
         self._write_months(table, df, [_folder_name(m) for m in months])
 
+    def remove_old_versions(self, table: str) -> list[str]:
+        """Remove the versions before the current one that this object wrote; returns the folders of others, which stay."""
+        left = []
+        for base in self._months(table).values() if table in MONTHLY else [self._base(table)]:
+            found, current = self._versions(base)
+            for version in found:
+                if version == current:
+                    continue
+                if version in self._written[base]:
+                    self._written[base].remove(version)
+                    self._remove_version(base, version)
+                else:
+                    left.append(f"{base}/v{version:06d}")
+        return left
+
+    def _remove_version(self, base: str, version: int) -> None:
+        fs, _ = self._files(base)
+        for name in (f"{COMPLETE}{version:06d}", f"v{version:06d}"):
+            fs.delete(self._files(f"{base}/{name}")[1], True)
+
+    def _many_small_files(self, base: str) -> int | None:
+        """How many files would do for a folder's current rows, if it has many more."""
+        fs, at = self._files(self._current(base))
+        sizes = [f.getLen() for f in fs.listStatus(at) if f.isFile() and f.getLen() and f.getPath().getName()[0] not in "_."]
+        needed = -(-sum(sizes) // SMALL_FILE)
+        return max(1, sum(sizes) // (4 * SMALL_FILE)) if len(sizes) > 2 * needed else None
+
+    def merge_files(self, table: str) -> None:
+        """Write the table, or those of its months, that consist of many small files as few large ones."""
+        if table in MONTHLY:
+            scattered = [n for n, folder in self._months(table).items() if self._versions(folder)[1] and self._many_small_files(folder)]
+            months = [int(n[-6:]) if n[-1].isdigit() else None for n in scattered]
+            if months:
+                self.replace_months(table, self.read(table, months=months), months)
+        elif files := self._many_small_files(self._base(table)):
+            self.replace(table, self.read(table).coalesce(files))
+
     def _month_files(self, table: str) -> dict[str, str]:
         """The current files of each month by name and size; any change of a month's rows changes them."""
         found = {}
@@ -195,9 +233,7 @@ class Warehouse:
         own = self._written[base]
         own.append(version)
         while len(own) > KEPT_VERSIONS:
-            old = own.pop(0)
-            for name in (f"{COMPLETE}{old:06d}", f"v{old:06d}"):
-                fs.delete(self._files(f"{base}/{name}")[1], True)
+            self._remove_version(base, own.pop(0))
 
     def _write_months(self, table: str, df: DataFrame, replaced: Iterable[str] | None) -> None:
         """Write all rows in one job, then put each month's files in place; ``None`` adds to what is there."""
@@ -315,6 +351,12 @@ class Warehouse:
         metrics = plan.metrics()
         return metrics.apply("numOutputRows").value() if metrics.contains("numOutputRows") else None
 
+    def count_files(self, table: str) -> int:
+        """Non-empty data files stored for the table, those of superseded versions included."""
+        from salesmart.sources.lake import file_sizes
+
+        return file_sizes(self.spark, self._base(table)).count()
+
     # -- sizes --------------------------------------------------------------
     def stored_bytes(self, tables: Iterable[str] | None = None) -> DataFrame:
         """``layer, size_bytes`` summed over the data files of each table.
