@@ -44,3 +44,13 @@ def brute_force_schedule(folder: str) -> dict:
 def test_daily_schedule_matches_replay(spark, sf_small):
     got = {r.summary_date: tuple(r)[1:] for r in jobs.daily_scheduled_loads(spark, sf_small).collect()}
     assert got == brute_force_schedule(sf_small)
+
+
+def test_upkeep_after_a_month_of_loads(spark, sf_small):
+    before = {r.summary_date: tuple(r)[1:] for r in jobs.daily_scheduled_loads(spark, sf_small).collect()}
+    first = {r.table_name: r for r in jobs.maintain_warehouse(spark, sf_small).collect()}
+    assert len(first) == 10 and all(r.files_after <= min(r.files_before, 64) for r in first.values())
+    assert first["raw.sales_transactions"].files_before >= 31 > first["raw.sales_transactions"].files_after
+    assert first["analytics.daily_sales_summary"].row_count == len(before)
+    assert {r.summary_date: tuple(r)[1:] for r in jobs.daily_scheduled_loads(spark, sf_small).collect()} == before
+    assert all(r.files_before == r.files_after == first[r.table_name].files_after for r in jobs.maintain_warehouse(spark, sf_small).collect())
