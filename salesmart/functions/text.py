@@ -3,9 +3,10 @@
 ``strip_ws`` removes outer Unicode white space (``trim`` removes only spaces).
 ``title_case`` upper-cases the first letter of every run of letters and
 lower-cases the rest, so ``t-shirt pro`` becomes ``T-Shirt Pro`` and
-``o'neil 3rd`` becomes ``O'Neil 3Rd`` (``initcap`` would give ``T-shirt``).  Only
-one-to-one case pairs are used, so a second pass changes nothing: ``ß``, whose capital
-is two letters, stays, and ``İ`` becomes ``i`` without a combining dot.
+``o'neil 3rd`` becomes ``O'Neil 3Rd`` (``initcap`` would give ``T-shirt``).  What is
+not a letter stays as it is.  Only one-to-one pairs of letters are used, so a second
+pass changes nothing: ``ß``, whose capital is two letters, and ``µ``, whose capital
+belongs to another letter, stay, and ``İ`` becomes ``i`` without a combining dot.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ def title_case(c: Column | str) -> Column:
 
     def cased_run(p: Column) -> Column:
         first = F.substring(p, 1, 1)
-        capital = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
-        return F.concat(capital, F.lower(F.translate(F.substring(p, 2, 1 << 30), "İ", "i")))
+        capital = F.upper(first)
+        paired = capital.rlike(r"^\p{L}$") & (F.lower(capital) == F.lower(first))
+        cased = F.concat(F.when(paired, capital).otherwise(first), F.lower(F.translate(F.substring(p, 2, 1 << 30), "İ", "i")))
+        return F.when(first.rlike(r"\p{L}"), cased).otherwise(p)
 
     cased = F.transform(pieces, cased_run)
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))

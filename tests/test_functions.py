@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from salesmart.functions import calendar_columns, half_up_mean, half_up_percent, strip_ws, title_case
@@ -26,6 +27,16 @@ def test_title_case_is_idempotent(spark):
     assert once.collect() == twice.collect()
 
 
+def test_title_case_of_every_character(spark):
+    characters = [chr(k) for k in range(1, 0x20000) if not 0xD800 <= k < 0xE000]
+    df = spark.createDataFrame(pd.DataFrame({"c": characters})).select("c", F.concat(F.lit("a"), "c", F.lit(" "), "c", F.lit("b")).alias("s"))
+    once = df.select("c", "s", title_case("s").alias("once")).withColumn("twice", title_case("once"))
+    assert once.where("once != twice").collect() == []
+    others = once.where(~F.col("c").rlike(r"\p{L}"))
+    assert others.count() > 10_000
+    assert others.where(F.col("once") != F.concat(F.lit("A"), "c", F.lit(" "), "c", F.lit("B"))).collect() == []
+
+
 def test_calendar_columns(spark):
     df = spark.createDataFrame([(dt.date(2024, 12, 30),), (dt.date(2024, 3, 10),), (dt.date(2024, 5, 1),)], "d date")
     r = {row["full_date"]: row for row in df.select(*calendar_columns("d")).collect()}
