@@ -11,6 +11,10 @@ count, which never changes a result.
 A line that very many documents hold would put all its rows into one task of a
 join.  Lines with more than a thousandth of the counted rows are fewer than a
 thousand, so those are broadcast, and only the others are joined by a shuffle.
+
+Most documents lose no line, and their texts never move.  A third filter of the same
+greatest size knows the documents that lose one; only those, and the few that
+it mistakes for them, are shuffled to meet the list of their dropped lines.
 """
 
 from __future__ import annotations
@@ -19,10 +23,11 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import read, saved
@@ -87,11 +92,18 @@ def _combined(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, by
     return (once_a | once_b).tobytes(), (twice_a | twice_b | (once_a & once_b)).tobytes()
 
 
+def _bits(entries: int) -> int:
+    """The size of a filter for so many entries, as a power of two."""
+    return min(MOST_BITS, max(LEAST_BITS, (8 * entries).bit_length()))
+
+
+def _line_count(text: str) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1).cast("bigint")
+
+
 def repeat_filter(texts: DataFrame) -> tuple[int, bytes]:
     """(size in bits as a power of two, filter) of the lines that may stand in several rows of ``texts``."""
-    newlines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
-    lines = texts.agg(F.sum(newlines)).first()[0] or 0
-    bits = min(MOST_BITS, max(LEAST_BITS, (8 * lines).bit_length()))
+    bits = _bits(texts.agg(F.sum(_line_count("text"))).first()[0] or 0)
     segments = texts.mapInArrow(_filters(bits), "segment bigint, once binary, twice binary").rdd
     merged = segments.map(lambda r: (r[0], (bytes(r[1]), bytes(r[2])))).reduceByKey(_combined)
     whole = bytearray(1 << (bits - 3))
@@ -100,6 +112,25 @@ def repeat_filter(texts: DataFrame) -> tuple[int, bytes]:
     return bits, bytes(whole)
 
 
+def _membership(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test for 64-bit hashes that is true for all in the column ``hash`` and for few others."""
+    bits = _bits(keys.count())
+    step = F.shiftrightunsigned("hash", 32).bitwiseOR(F.lit(1))
+    places = [(F.col("hash").bitwiseAND(F.lit((1 << bits) - 1)) + step * k).bitwiseAND(F.lit((1 << bits) - 1)) for k in range(PROBES)]
+    spread = keys.select(F.explode(F.array(*places)).alias("place"))
+    packed = spread.groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS int)))").alias("bits")).toArrow()
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    table[packed["at"].to_numpy()] = packed["bits"].to_numpy().view(np.uint64)
+    known = keys.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def held(hashes: pd.Series) -> pd.Series:
+        at = _places(hashes.to_numpy().view(np.uint64), bits)
+        return pd.Series((known.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).all(axis=1))
+
+    return held
+
+
 def without_common_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
     """``documents`` without the lines found in at least ``min_documents`` of its rows.
 
@@ -137,7 +168,8 @@ def without_common_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     drops = found.join(frequent, "line").unionByName(found.join(frequent, "line", "left_anti").join(others, "line"))
     if keep_first:
         drops = drops.where(~F.col("of").eqNullSafe(F.col("first")))
-    drops = drops.groupBy("of").agg(F.collect_set("line").alias("_drop"))
+    drops = saved(drops.groupBy("of").agg(F.collect_set("line").alias("_drop")), "dropped-lines")
+    loses_lines = _membership(drops.select(F.xxhash64("of").alias("hash")))
 
     names = [*documents.columns, "n_lines", "n_dropped"]
 
@@ -158,9 +190,10 @@ def without_common_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
             columns = [pa.array(out, pa.string()) if n == "text" else c for n, c in zip(rows.schema.names, rows.columns, strict=True)][:-1]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], names=names)
 
-    joined = documents.withColumn("_of", key).join(drops.withColumnRenamed("of", "_of"), "_of", "left").select(*documents.columns, "_drop")
-    schema = documents.select("*", F.lit(0).cast("bigint").alias("n_lines"), F.lit(0).cast("bigint").alias("n_dropped")).schema
-    return joined.mapInArrow(remove, schema)
+    marked = documents.withColumn("_of", key).withColumn("_loses", loses_lines(F.xxhash64("_of")))
+    whole = marked.where("NOT _loses").select(*documents.columns, _line_count(text).alias("n_lines"), F.lit(0).cast("bigint").alias("n_dropped"))
+    joined = marked.where("_loses").join(drops.withColumnRenamed("of", "_of"), "_of", "left").select(*documents.columns, "_drop")
+    return whole.unionByName(joined.mapInArrow(remove, whole.schema))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,10 +95,21 @@ def test_common_lines(docs):
     held = Counter(k for r in rows for k in {key(x) for x in (r[1] or "").split("\n")} if k)
     expected = Counter((r[0], "\n".join(x for x in (r[1] or "").split("\n") if held[key(x)] < 10)) for r in rows)
     assert Counter(tuple(r) for r in lines.without_common_lines(docs).select("doc_id", "text").collect()) == expected
+    counts = Counter((r[0], (r[1] or "").count("\n") + 1, sum(held[key(x)] >= 10 for x in (r[1] or "").split("\n"))) for r in rows)
+    assert Counter(tuple(r) for r in lines.without_common_lines(docs).select("doc_id", "n_lines", "n_dropped").collect()) == counts
     first = lines.without_common_lines(docs, keep_first=True).where(F.lower("text").contains("shared line"))
     assert first.count() == 1
 
 
+def test_filter_holds_all_its_hashes(spark):
+    hashes = spark.range(20_000).select("id", F.xxhash64("id").alias("hash"))
+    held = lines._membership(hashes.where("id < 10000").select("hash"))
+    found = {r["id"] for r in hashes.where(held(F.col("hash"))).select("id").collect()}
+    assert found >= set(range(10_000)) and len(found) < 10_100
+    none = lines._membership(hashes.where("id < 0").select("hash"))
+    assert hashes.where(none(F.col("hash"))).count() == 0
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_frequent_and_rare_common_lines(spark, monkeypatch, keep_first):
     monkeypatch.setattr(lines, "FREQUENT", 10)  # so that 300 rows hold lines of both kinds
