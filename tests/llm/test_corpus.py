@@ -241,6 +241,24 @@ def test_judged_candidates_in_small_and_larger_tables(spark, more):
     assert [bool(got[k]) for k in range(len(got))] == [True] * len(private) + [False] * len(harmless)
 
 
+def test_recall_and_precision_of_judged_candidates(spark):
+    # every value is drawn at random and made up for the test
+    rnd = random.Random(77)
+    d = lambda n: "".join(rnd.choices("0123456789", k=n))
+    h = lambda n: "".join(rnd.choices("0123456789abcdef", k=n))
+    private = {
+        "social": lambda: f"Her number is {d(3)}-{d(2)}-{d(4)}.", "phone": lambda: f"please call ({d(3)}) {d(3)}-{d(4)} today", "password": lambda: f"login bob, password: hunter{d(1)}",
+        "account": lambda: f"transfer it to DE{d(2)} {d(4)} {d(4)} {d(4)} {d(4)} {d(2)} now", "address": lambda: f"it came from 2001:db8:{h(4)}::{h(4)} at night",
+        "street": lambda: f"we live at {rnd.randint(1, 999)} Maple Grove Road in town", "token": lambda: f'api_key = "{h(8)}{d(4)}{h(20)}"', "card": lambda: f"charged {d(4)} {d(4)} {d(4)} {d(4)} twice"}
+    harmless = [lambda: f"it began at {rnd.randint(10, 23)}:{rnd.randint(10, 59)}:{rnd.randint(10, 59)} sharp", lambda: f"on 20{rnd.randint(10, 29)}-0{rnd.randint(1, 9)}-1{d(1)} 12 people came", lambda: f"invoice {d(12)} is paid",
+                lambda: "the password is required here", lambda: f"see {h(8)}-{h(4)}-{h(4)}-{h(4)}-{h(12)}", lambda: f"built from commit {h(40)}", lambda: "call std::sort on 5 Big Things"]
+    rows = [(name, make()) for name, make in private.items() for _ in range(25)] + [("none", make()) for make in harmless for _ in range(25)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "name string, text string"), doc_id="name")
+    caught = {r.name: r.share for r in found.groupBy("name").agg(F.avg(((F.size("base") > 0) | (F.size("added") > 0)).cast("int")).alias("share")).collect()}
+    wrong = caught.pop("none")
+    assert wrong <= 0.05 and min(caught.values()) >= 0.9, (wrong, caught)
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|>\\<|turn|>", "\\", "", None, "<\\|end|>", "plain é"]
     rows = [(c, t, role, text) for c, text in enumerate(texts) for t, role in ((1, "assistant"), (0, "user"))] + [(None, None, None, "lost")]
