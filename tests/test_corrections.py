@@ -106,6 +106,16 @@ def test_no_task_has_the_pairs_of_a_buyer_of_everything(spark):
     assert small < 30_000 < 3000**2
 
 
+def test_pairs_of_products_are_never_shuffled(spark):
+    """Twenty customers with 400 products each have 1.6 million pairs; only the best partners leave the tasks that count them."""
+    sales = spark.range(8000).selectExpr("concat('C', id DIV 400) AS customer_id", "concat('P', id % 400 + id DIV 400) AS product_id")
+    plan = buyers.also_bought(sales)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert joins and not any("customer_id" in line for line in joins)
+    best = buyers.also_bought(sales).where("product_id = 'P100'").orderBy("rank").collect()
+    assert [(r.other_product_id, r.shared_buyers) for r in best] == [("P101", 20), ("P102", 20), ("P103", 20), ("P104", 20), ("P105", 20)]
+
+
 def test_sales_meet_the_version_of_their_time(spark):
     feed = spark.sql("""SELECT customer_id, customer_name, NULL AS email, NULL AS phone, NULL AS city, state, NULL AS country, NULL AS registration_date, created_at FROM VALUES
         ('A', 'x', 'N', timestamp_ntz'2024-03-10 06:00:00'), ('A', 'x', 'N', timestamp_ntz'2024-03-11 06:00:00'), ('A', 'x', 'S', timestamp_ntz'2024-03-20 06:00:00'),
