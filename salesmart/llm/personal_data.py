@@ -55,8 +55,7 @@ CANDIDATES = {
 NEEDED = {"email": "@", "ipv6": ":"}
 KINDS = [*BASE, *CANDIDATES]
 CONTEXT = 24  # characters before a candidate
-#: Labelled candidates that the trees are fitted on, at most; the rest only get scores.
-TRAINING_ROWS = 20_000
+LABEL_WEIGHT = 10_000  # of all the corpus's candidates of one label together, at most
 EXAMPLE_WEIGHT = 10.0  # of a made-up candidate, against one of the corpus
 PRECISION = 0.98
 FEATURES = ["length", "digits", "upper", "lower", "switches", "pieces", "assigned", "quoted", "sentence", "private", "numbered", "kind", "valid", "harmless", "named"]
@@ -198,20 +197,26 @@ def _examples(spark: SparkSession) -> DataFrame:
     return _features(texts.select("row", "given", F.inline(F.concat(*CANDIDATES)))).withColumn("label", F.col("given"))
 
 
-def train(candidates: DataFrame, max_rows: int = TRAINING_ROWS, precision: float = PRECISION) -> tuple[GBTClassificationModel, float]:
-    """(trees, threshold) from the labelled rows and the made-up examples.
+def training_rows(candidates: DataFrame, label_weight: float = LABEL_WEIGHT) -> DataFrame:
+    """All labelled rows and the made-up examples: each different row once, with the weight of all that equal it.
 
-    About ``max_rows`` labelled rows are used, chosen by hash, and all examples; a
-    quarter of them only sets the threshold.
+    A corpus repeats its formats, so there are far fewer different rows than candidates.
+    The rows of one label weigh at most about ``label_weight`` together, so the rarer one
+    and the examples are learned as well.  A quarter of the rows is marked as held out.
     """
     columns = ["row", "start", "label", *FEATURES]
     labelled = candidates.where("label IS NOT NULL").select(columns).unionByName(_examples(candidates.sparkSession).select(columns))
     counts = dict(labelled.groupBy("label").count().collect())
-    draw = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1_000_000))
-    # half of the rows for each label, so the rarer one is learned as well
-    share = F.when(F.col("label") == 1, max_rows / 2 / counts[1.0]).otherwise(max_rows / 2 / counts[0.0])
-    sample = saved(labelled.where((draw < share * 1_000_000) | (F.col("row") < 0)).select("label", *FEATURES, F.when(F.col("row") < 0, EXAMPLE_WEIGHT).otherwise(1.0).alias("weight"), (draw % 4 == 0).alias("held_out")).coalesce(4), "candidates")
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
+    of_label = F.when(F.col("label") == 1, min(1.0, label_weight / counts[1.0])).otherwise(min(1.0, label_weight / counts[0.0]))
+    weight = F.when(F.col("row") < 0, EXAMPLE_WEIGHT).otherwise(of_label)
+    held_out = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(4)) == 0
+    return labelled.groupBy("label", *FEATURES, held_out.alias("held_out")).agg(F.sum(weight).alias("weight"))
+
+
+def train(candidates: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, float]:
+    """(trees, threshold) from all labelled rows and the made-up examples; the held-out ones only set the threshold."""
+    rows = saved(training_rows(candidates).sortWithinPartitions("held_out", "label", *FEATURES), "candidates")
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     fitting = assembled.where("NOT held_out")
     model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1, weightCol="weight").fit(fitting)
     scores = model.transform(assembled.where("held_out")).groupBy(F.round(vector_to_array("probability")[1], 2).alias("score")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))

@@ -210,6 +210,17 @@ def test_packing_round_trip(docs):
     assert all(set(b) == {1 << bucket} and sum(b) <= packing.BATCH_TOKENS for (bucket, _), b in batches.items()) and len(batches) < len(pieces) / 4
 
 
+def test_every_labelled_candidate_counts_in_training(spark):
+    """Equal rows are one row with their number as weight; none is left out, however many there are."""
+    # made-up passwords, of three lengths
+    found = spark.range(30_000).selectExpr("id AS row", "0 AS start", f"{personal_data.KINDS.index('key')} AS kind", "repeat('ab1cd2ef3g', 1 + id % 3) AS value", "'password: ' AS before")
+    candidates = personal_data._features(found)
+    examples = personal_data._examples(spark).count()
+    rows = personal_data.training_rows(candidates, label_weight=1e9)
+    assert rows.agg(F.sum("weight")).first()[0] == 30_000 + personal_data.EXAMPLE_WEIGHT * examples
+    assert rows.count() <= examples + 6
+
+
 def test_personal_data_patterns(spark):
     texts = ["mail a.b+c@d-e.org, x@y z@w.", "a@b.c_d@e.f@g.h", "1.2.3.4 999.1.2.3.4.5.6 010.0.0.255", "é 4111 1111 1111 1111 and 4111-1111-1111-1112", "call +1 (415) 555-0100 or +12 3",
              "x" * 5000 + "@", "9" * 3000, None, "", "+1+2+49 30 1234567-", "password=abc123def456 next", "an ordinary sentence with nothing in it", "1 2 3 4 5 6 7 8 9 0 1 2 3"]
