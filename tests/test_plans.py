@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from salesmart.operators import clean, reports
+from salesmart.operators import clean, merge, reports
 from salesmart.plans import pipeline
 from salesmart.plans.warehouse import Warehouse
+from salesmart.session import materialize
 
 
 def plan(df) -> str:
@@ -61,3 +63,18 @@ def test_new_rows_reduces_the_target_before_the_anti_join(wh):
     fact = wh.read("processed.fact_sales")
     p = new_rows(staging, fact, ["transaction_id"])._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in p and "LeftAnti" in p
+
+
+def test_an_absent_table_costs_no_join(spark, tmp_path):
+    """A first load compares its rows with tables that are still empty; the planner sees that and drops the joins."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    fresh = merge.new_rows(spark.range(5).selectExpr("CAST(id AS string) AS transaction_id"), wh.read("processed.fact_sales"), ["transaction_id"])
+    assert "Join" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert fresh.count() == 5
+
+
+def test_saved_frames_are_read_from_files(spark):
+    """Nothing of them stays in memory, and drawn numbers never change."""
+    saved = materialize(spark.range(100, numPartitions=4).withColumn("drawn", F.rand()))
+    assert "parquet" in saved._jdf.queryExecution().optimizedPlan().toString()
+    assert saved.orderBy("id").collect() == saved.orderBy("id").collect()
