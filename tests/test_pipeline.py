@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import schemas
+from salesmart.operators.clean import ts_literal
 from salesmart.plans import pipeline
 from salesmart.plans.scenarios import read_input
 from salesmart.plans.warehouse import Warehouse
+from salesmart.sources import generate
 from tests.helpers import rows, same_multiset
 
 AS_OF = dt.date(2025, 12, 31)
@@ -93,3 +95,19 @@ def test_results_do_not_depend_on_partition_count(spark, sales, tmp_path_factory
     a = rows(reports.monthly_trend(fact, dates))
     b = rows(reports.monthly_trend(fact.repartition(7), dates))
     assert a == b
+
+
+def test_successive_loads_leave_the_tables_of_single_loads(spark, tmp_path):
+    """The next batch is staged while the marts of the last one are refreshed; no table may notice."""
+    sales = generate.generate_sales(spark, 400, 5, dt.datetime(2025, 11, 29), dt.datetime(2025, 12, 3)).withColumn("created_at", F.col("transaction_date"))
+    times = [dt.datetime(2025, 12, day, 12) for day in (1, 2, 3)]
+    loads = [(sales.where((F.col("created_at") < ts_literal(now)) & (F.col("created_at") >= ts_literal(now - dt.timedelta(days=days)))), now)
+             for now, days in zip(times, (9, 1, 1))]
+    single, successive = Warehouse(spark, f"{tmp_path}/single"), Warehouse(spark, f"{tmp_path}/successive")
+    for batch, now in loads:
+        pipeline.run_sales_pipeline(single, batch, now.date(), now)
+    pipeline.run_successive_loads(successive, loads)
+    expected, got = snapshot(single), snapshot(successive)
+    assert len(expected["processed.fact_sales"]) > 100
+    for t in DERIVED:
+        assert same_multiset(expected[t], got[t]), t
