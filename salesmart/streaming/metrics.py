@@ -56,13 +56,18 @@ def update_raw_kpis(spark: SparkSession, stream: DataFrame, state: str, checkpoi
         for name, col in (("customers", "customer_id"), ("products", "product_id")):
             seen = read_or_empty(spark, f"{state}/{name}", _ID_SCHEMA)
             new = batch.select(F.col(col).alias("id")).filter(F.col("id").isNotNull()).distinct()
-            new.join(seen, "id", "left_anti").write.mode("append").parquet(f"{state}/{name}")
+            _unseen(new, seen).write.mode("append").parquet(f"{state}/{name}")
         batch.unpersist()
         mark_batch(spark, f"{state}/_done", batch_id)
 
     run_available(stream, fold, checkpoint)
 
 
+def _unseen(ids: DataFrame, seen: DataFrame) -> DataFrame:
+    """Ids not seen before; sorted on the executors, as a broadcast would collect all seen ids anew for every batch."""
+    return ids.join(seen.hint("merge"), "id", "left_anti")
+
+
 def current_raw_kpis(spark: SparkSession, state: str) -> DataFrame:
     """The KPI row from the state: totals over batches and the sizes of the id sets."""
     state = state.rstrip("/")

@@ -159,3 +159,10 @@ def test_file_ingest_is_exact_after_a_stop(spark, scratch, monkeypatch, step):
             ingest.ingest_landed_sales(spark, scratch + "/landing", wh, scratch + "/ck", NOW)
     ingest.ingest_landed_sales(spark, scratch + "/landing", wh, scratch + "/ck", NOW)
     assert [r.transaction_id for r in wh.read("raw.sales_transactions").collect()] == ["id1"]
+
+
+def test_seen_ids_are_not_collected_for_every_batch(spark):
+    ids = spark.createDataFrame([("a",), ("b",)], "id string")
+    unseen = metrics._unseen(ids, ids.where("id = 'a'"))
+    assert rows(unseen) == [("b",)]
+    assert "Broadcast" not in unseen._jdf.queryExecution().executedPlan().toString()
