@@ -63,3 +63,11 @@ def test_half_up_percent(spark):
     df = spark.createDataFrame([(1, 8), (2, 3), (0, 5)], "p bigint, w bigint")
     got = [r[0] for r in df.select(half_up_percent(F.col("p"), F.col("w"))).collect()]
     assert got == [Decimal("12.50"), Decimal("66.67"), Decimal("0.00")]
+
+
+def test_title_case_of_plain_texts_is_that_of_others(spark):
+    texts = [f"{a}{b}{c}" for a in ("aB", "3", "", " ") for b in map(chr, range(128)) for c in ("xY", "7z", " qR-s")]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select(title_case("s").alias("plain"), title_case(F.concat("s", F.lit(" é"))).alias("other"))
+    assert [r.plain + " É" for r in df.collect()] == [r.other for r in df.collect()]
+    plan = df.select("plain")._jdf.queryExecution().optimizedPlan().toString()
+    assert "initcap" in plan
