@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salesmart.session import hadoop_files
+from salesmart.session import COMPRESSION, hadoop_files
 
 WRITTEN = "_COMPLETE"  # marks a finished folder
 
@@ -57,7 +57,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
 
 
 def _write(df: DataFrame, folder: str) -> str:
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=COMPRESSION)
     fs, marker = hadoop_files(df.sparkSession, f"{folder}/{WRITTEN}")
     fs.createNewFile(marker)
     _WRITTEN_HERE.add(fs.makeQualified(marker.getParent()).toString())

@@ -131,3 +131,33 @@ def test_months_without_rows_and_without_dates(spark, scratch):
     assert wh.sql("SELECT count(*), count(sale_month) FROM processed.fact_sales").first()[:] == (3, 2)
     wh.truncate(["processed.fact_sales"])
     assert wh.exists("processed.fact_sales") and wh.read("processed.fact_sales").count() == 0
+
+
+def test_branch_copies_only_tables_that_change_in_part(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/main")
+    sale = "SELECT {} AS sale_key, concat('T', {}) AS transaction_id, {} AS date_key"
+    wh.replace("processed.dim_customers", customers(spark, 2))
+    wh.replace("raw.customer_data", customers(spark, 2))
+    wh.replace("staging.sales_clean", spark.sql("SELECT 'T1' AS transaction_id"))
+    wh.replace("processed.fact_sales", spark.sql(sale.format(1, 1, 20251130)).unionByName(spark.sql(sale.format(2, 2, 20251201))))
+    branch = wh.branched_to(f"{scratch}/branch")
+    assert not glob.glob(f"{scratch}/branch/*")
+    branch.append("raw.customer_data", customers(spark, 1))
+    branch.replace("processed.dim_customers", customers(spark, 5))
+    branch.replace_months("processed.fact_sales", spark.sql(sale.format(3, 3, 20251202)), [202512])
+
+    def found(w):
+        facts = sorted(r.sale_key for r in w.read("processed.fact_sales").collect())
+        return [w.read(t).count() for t in ("raw.customer_data", "processed.dim_customers", "staging.sales_clean")], facts
+
+    assert found(branch) == ([3, 5, 1], [1, 3])
+    assert found(wh) == ([2, 2, 1], [1, 2])
+    assert not glob.glob(f"{scratch}/branch/staging/*")
+
+
+def test_tables_are_stored_with_the_denser_codec(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.append("processed.dim_customers", customers(spark, 2))
+    wh.append("processed.dim_customers", customers(spark, 2))
+    files = glob.glob(f"{scratch}/processed/dim_customers/v*/part-*")
+    assert len(files) > 1 and all(f.endswith(".zstd.parquet") for f in files)
