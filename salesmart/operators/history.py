@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators.clean import dedup_latest, tie_break_order
 
 TRACKED = ("customer_name", "email", "phone", "city", "state", "country")
+FEW_VERSIONS = 50
 
 
 def _changes(records: DataFrame, within: Sequence[str], values: Sequence[str], at: str) -> DataFrame:
@@ -53,23 +54,29 @@ def with_record_at_sale(sales: DataFrame, history: DataFrame, columns: Sequence[
     """``sales`` with ``columns`` of the customer's version that was valid at the time ``at``.
 
     Sales before a customer's first version take that one; customers without any
-    have NULLs.  Every version is listed once for each month it was valid in, so
-    sales and versions meet by customer and month, which are equal, and the period
-    is only compared within a month.  That also spreads a customer with very many
-    sales over its months.  Sales need a date.
+    have NULLs.  Sales meet all versions of their customer, which are few, and the period
+    picks one.  Only the versions of customers with more than ``FEW_VERSIONS`` are listed once for
+    each month they were valid in, and meet the sales of that month.  Sales need a date.
     """
-    first, last = sales.agg(F.min(F.trunc(at, "month")), F.max(F.trunc(at, "month"))).first()
+    # No version begins outside these months, so earlier and later sales count as theirs.
+    first, last = history.agg(F.min(F.trunc("valid_from", "month")), F.max(F.trunc("valid_from", "month"))).first()
     if first is None:
         return sales.select("*", *(F.lit(None).cast(history.schema[c].dataType).alias(c) for c in columns))
+
+    def month(time: Column) -> Column:
+        return F.least(F.greatest(F.trunc(time, "month"), F.lit(first)), F.lit(last))
+
     opened = F.when(F.col("version") > 1, F.col("valid_from"))  # the first version reaches back to the beginning
-    months = F.sequence(F.greatest(F.trunc(F.coalesce(opened, F.lit(first)), "month"), F.lit(first)),
-                        F.least(F.trunc(F.coalesce("valid_to", F.lit(last)), "month"), F.lit(last)), F.expr("INTERVAL 1 MONTH"))
-    inside = (F.coalesce(F.trunc(opened, "month"), F.lit(first)) <= F.lit(last)) & (F.coalesce(F.trunc("valid_to", "month"), F.lit(last)) >= F.lit(first))
-    valid = history.where(inside).select(F.col("customer_id").alias("_id"), opened.alias("_from"), F.col("valid_to").alias("_to"), F.explode(months).alias("_month"), *(F.col(c).alias(f"_{c}") for c in columns))
+    number = F.max("version").over(Window.partitionBy("customer_id"))
+    versions = history.select(F.col("customer_id").alias("_id"), opened.alias("_from"), F.col("valid_to").alias("_to"), number.alias("_number"), F.struct(*columns).alias("_record"))
+    months = F.sequence(month(F.coalesce("_from", F.lit(first))), month(F.coalesce("_to", F.lit(last))), F.expr("INTERVAL 1 MONTH"))
+    few = versions.where(F.col("_number") <= FEW_VERSIONS)
+    many = versions.where(F.col("_number") > FEW_VERSIONS).withColumn("_month", F.explode(months)).withColumnRenamed("_record", "_monthly")
     time = F.col(at)
-    match = ((F.col("customer_id") == F.col("_id")) & (F.trunc(time, "month") == F.col("_month"))
-             & (F.col("_from").isNull() | (time >= F.col("_from"))) & (F.col("_to").isNull() | (time < F.col("_to"))))
-    return sales.join(valid, match, "left").select(*sales.columns, *(F.col(f"_{c}").alias(c) for c in columns))
+    match = (F.col("customer_id") == F.col("_id")) & (F.col("_from").isNull() | (time >= F.col("_from"))) & (F.col("_to").isNull() | (time < F.col("_to")))
+    placed = sales.join(few, match, "left").select(*sales.columns, "_record")
+    placed = placed.join(many, match & (month(time) == F.col("_month")), "left")
+    return placed.select(*sales.columns, *(F.coalesce(F.col("_record"), F.col("_monthly"))[c].alias(c) for c in columns))
 
 
 def sales_by_state_at_purchase(sales: DataFrame, history: DataFrame) -> DataFrame:

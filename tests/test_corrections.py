@@ -129,3 +129,18 @@ def test_sales_meet_the_version_of_their_time(spark):
     got = {r.n: (r.state, r.version) for r in history.with_record_at_sale(sales, versions, ["state", "version"]).collect()}
     assert got == {1: ("N", 1), 2: ("N", 1), 3: ("S", 2), 4: ("S", 2), 5: ("N", 3), 6: (None, 1), 7: (None, None), 8: ("N", 3)}
     assert history.with_record_at_sale(sales.where("false"), versions, ["state"]).count() == 0
+
+
+def test_sales_are_matched_in_one_pass_and_customers_of_many_versions_by_month(spark, monkeypatch):
+    feed = spark.sql("""SELECT customer_id, 'x' AS customer_name, NULL AS email, NULL AS phone, NULL AS city, concat('S', n) AS state, NULL AS country, NULL AS registration_date,
+        timestamp_ntz'2024-01-15 00:00:00' + make_interval(0, n * step) AS created_at FROM VALUES ('A', 9, 1), ('B', 1, 3) AS t(customer_id, versions, step) LATERAL VIEW explode(sequence(0, versions - 1)) AS n""")
+    versions = history.customer_history(feed)
+    computed = spark.range(1).select(F.lit("A").alias("customer_id"), F.raise_error(F.lit("computed")).cast("timestamp_ntz").alias("transaction_date"))
+    history.with_record_at_sale(computed, versions, ["state"])
+    sales = spark.sql("""SELECT customer_id, timestamp_ntz'2023-11-14 23:59:59' + make_interval(0, n) AS transaction_date, n FROM VALUES ('A'), ('B'), ('C') AS t(customer_id)
+        LATERAL VIEW explode(sequence(0, 14)) AS n""")
+    expected = {("A", n): f"S{min(max(n - 3, 0), 8)}" for n in range(15)} | {("B", n): "S0" for n in range(15)} | {("C", n): None for n in range(15)}
+    for few in (50, 5):
+        monkeypatch.setattr(history, "FEW_VERSIONS", few)
+        got = history.with_record_at_sale(sales, versions, ["state"]).collect()
+        assert len(got) == 45 and {(r.customer_id, r.n): r.state for r in got} == expected
