@@ -22,6 +22,7 @@ from salesmart import schemas
 from salesmart.functions.money import half_up_mean
 from salesmart.operators.clean import filter_valid_sales, tie_break_order
 from salesmart.operators.dashboard import COMPLETED
+from salesmart.operators.merge import possible_matches
 from salesmart.streaming.state import batch_done, mark_batch, merge_batches, read_batches, read_or_empty, write_batch
 
 _ID_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
@@ -125,8 +126,8 @@ def update_daily_summary(spark: SparkSession, stream: DataFrame, state: str, che
         new = filter_valid_sales(batch.filter(F.col("transaction_id").isNotNull())).select(*VERSION_COLUMNS)
         # What this batch itself stored before a stop is not part of the old state.
         stored = read_batches(spark, versions, schemas.RAW_SALES, before=batch_id)
-        stored = stored.join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        old = _last_stored(stored)
+        # Few of them have a newer version in this batch; only these are shuffled, however many are stored.
+        old = _last_stored(possible_matches(stored, new, "transaction_id")).persist()
         both = old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
         order = tie_break_order(old, [F.col("created_at").desc_nulls_last()],
                                 ["transaction_id", "created_at"]) + [F.col("_src").asc()]
@@ -134,9 +135,10 @@ def update_daily_summary(spark: SparkSession, stream: DataFrame, state: str, che
         newest = write_batch(ranked.filter("_rn = 1 AND _src = 1").select(*VERSION_COLUMNS), versions, batch_id)
 
         added = spark.read.schema(schemas.RAW_SALES).parquet(newest)
-        replaced = old.join(added.select("transaction_id"), "transaction_id", "left_semi")
+        replaced = old.join(added.select("transaction_id"), "transaction_id")  # one row each; unlike a semi-join it can broadcast the old ones
         change = _contribution(replaced, -1).unionByName(_contribution(added, 1))
         write_batch(_summed(change, "summary_date", "customer_id"), changes, batch_id)
+        old.unpersist()
 
     run_available(stream, fold, checkpoint)
 

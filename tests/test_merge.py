@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from salesmart.operators.merge import assign_keys, new_rows, upsert
+from salesmart.operators.merge import assign_keys, new_rows, possible_matches, upsert
 
 
 def test_assign_keys_dense_ordered_and_partition_independent(spark):
@@ -27,3 +27,13 @@ def test_upsert_overwrites_update_columns_even_with_null(spark):
     src = spark.createDataFrame([("a", None, 9), ("c", "z", 3)], "k string, v string, keep int")
     got = {r.k: (r.v, r.keep) for r in upsert(tgt, src, ["k"], ["v"]).collect()}
     assert got == {"a": (None, 1), "b": ("y", 2), "c": ("z", 3)}
+
+
+def test_matches_are_found_without_shuffling_the_large_side(spark):
+    stored = spark.range(200_000).select(F.concat(F.lit("T"), "id").alias("transaction_id"), "id")
+    batch = spark.range(0, 400_000, 1000).select(F.concat(F.lit("T"), "id").alias("transaction_id")).union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    found = possible_matches(stored, batch, "transaction_id")
+    ids = {r.id for r in found.select("id").collect()}
+    assert ids >= set(range(0, 200_000, 1000)) and len(ids) < 400
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
